@@ -10,8 +10,12 @@ from pyspark.sql import DataFrame, Window, functions as F
 
 from barsmith.functions.timeparse import midnight
 
-_ORDER = F.struct("ts", "id")
-_LAST = F.struct("close", "open")
+def _order() -> F.Column:
+    return F.struct("ts", "id")
+
+
+def _last() -> F.Column:
+    return F.struct("close", "open")
 
 
 def summarize(bars: DataFrame) -> DataFrame:
@@ -22,7 +26,7 @@ def summarize(bars: DataFrame) -> DataFrame:
     """
     agg = bars.groupBy("symbol").agg(
         F.count(F.lit(1)).alias("bars"),
-        F.max_by(_LAST, _ORDER).alias("last"),
+        F.max_by(_last(), _order()).alias("last"),
         F.max("high").alias("period_high"),
         F.min("low").alias("period_low"),
     )
@@ -47,11 +51,11 @@ def summarize_default_range(bars: DataFrame) -> DataFrame:
     mid = F.col("at_midnight")
     daily = day.groupBy("symbol", "day").agg(
         F.count(F.lit(1)).alias("n_all"),
-        F.max_by(F.struct(_ORDER.alias("k"), _LAST.alias("v")), _ORDER).alias("last_all"),
+        F.max_by(F.struct(_order().alias("k"), _last().alias("v")), _order()).alias("last_all"),
         F.max("high").alias("hi_all"),
         F.min("low").alias("lo_all"),
         F.count(F.when(mid, F.lit(1))).alias("n_mid"),
-        F.max_by(F.when(mid, F.struct(_ORDER.alias("k"), _LAST.alias("v"))), F.when(mid, _ORDER)).alias("last_mid"),
+        F.max_by(F.when(mid, F.struct(_order().alias("k"), _last().alias("v"))), F.when(mid, _order())).alias("last_mid"),
         F.max(F.when(mid, F.col("high"))).alias("hi_mid"),
         F.min(F.when(mid, F.col("low"))).alias("lo_mid"),
     )
@@ -80,7 +84,7 @@ def summarize_default_range(bars: DataFrame) -> DataFrame:
 def latest_bars(bars: DataFrame) -> DataFrame:
     """The last bar of every symbol's whole history, with its close and change."""
     agg = bars.groupBy("symbol").agg(
-        F.max_by(F.struct("id", "ts", "close", "open"), _ORDER).alias("last"),
+        F.max_by(F.struct("id", "ts", "close", "open"), _order()).alias("last"),
         F.count(F.lit(1)).alias("bars"),
     )
     return agg.select(
