@@ -143,13 +143,31 @@ def full_store_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored_bars(spark, f"{run}/store")
 
 
+def catalog_identifier(table_name: str) -> str:
+    """A catalog-safe identifier for a table name, reversible and free of collisions.
+
+    Catalog names allow only letters, digits and ``_``; any other character
+    (such as the ``.`` of a venue suffix) is written ``_xHH_`` with its code
+    point in hex, and ``_x`` itself is escaped the same way.
+    """
+    out = []
+    for i, ch in enumerate(table_name):
+        if (ch.isascii() and (ch.isalnum() or ch == "_")) and not (ch == "_" and table_name[i + 1:i + 2] == "x"):
+            out.append(ch)
+        else:
+            out.append(f"_x{ord(ch):x}_")
+    return "".join(out)
+
+
 def symbol_tables(spark: SparkSession, data_dir: str, namespace: str = "barsmith",
                   location: str | None = None) -> DataFrame:
     """Create the bar namespace and one empty bar table per declared symbol, if absent.
 
     Table creation is a catalog operation issued from the driver, one
     statement per distinct table name; existing tables and their rows are
-    left as they are. Returns each declared symbol with its table name.
+    left as they are. Each table lives in the folder ``<location>/<table_name>``
+    and records its name in the ``bar_table`` property. Returns each declared
+    symbol with its table name.
     """
     from barsmith.session import shared_work_root
 
@@ -158,16 +176,25 @@ def symbol_tables(spark: SparkSession, data_dir: str, namespace: str = "barsmith
     wl = tables.watchlist(spark, data_dir)
     names = wl.select(table_name_for("symbol").alias("table_name")).where(F.col("table_name").isNotNull()).distinct()
     for row in names.toLocalIterator():
-        name = row["table_name"].replace("`", "``")
+        name = row["table_name"]
+        folder = f"{location}/{name}".replace("'", "\\'")
+        prop = name.replace("'", "\\'")
         spark.sql(
-            f"CREATE TABLE IF NOT EXISTS `{namespace}`.`{name}` (id STRING, ts TIMESTAMP_NTZ, symbol STRING, "
-            "time_zone STRING, open DOUBLE, high DOUBLE, low DOUBLE, close DOUBLE, volume DOUBLE, month STRING) "
-            "USING parquet PARTITIONED BY (month)")
+            f"CREATE TABLE IF NOT EXISTS `{namespace}`.`{catalog_identifier(name)}` (id STRING, ts TIMESTAMP_NTZ, "
+            "symbol STRING, time_zone STRING, open DOUBLE, high DOUBLE, low DOUBLE, close DOUBLE, volume DOUBLE, "
+            f"month STRING) USING parquet PARTITIONED BY (month) LOCATION '{folder}' "
+            f"TBLPROPERTIES ('bar_table' = '{prop}')")
     existing = spark.createDataFrame(
-        [(t.name,) for t in spark.catalog.listTables(namespace)], "table_name string")
-    return wl.select("symbol", table_name_for("symbol").alias("table_name")).join(existing, "table_name",
-                                                                                  "left_semi").select(
-        "symbol", "table_name")
+        [(table_name_from_identifier(t.name),) for t in spark.catalog.listTables(namespace)], "table_name string")
+    wanted = wl.select("symbol", table_name_for("symbol").alias("table_name"))
+    return wanted.join(existing, "table_name", "left_semi").select("symbol", "table_name")
+
+
+def table_name_from_identifier(identifier: str) -> str:
+    """Inverse of ``catalog_identifier``."""
+    import re
+
+    return re.sub(r"_x([0-9a-f]+)_", lambda m: chr(int(m.group(1), 16)), identifier)
 
 
 __all__ = ["stream_ingest", "stream_start_mode", "stream_resume", "stream_batch_metrics", "topic_subscribe",
