@@ -16,11 +16,22 @@ def is_finite(value: Column | str) -> Column:
     return v.isNotNull() & ~F.isnan(v) & (F.abs(v) != F.lit(float("inf")))
 
 
+# White space removed around number texts: space, tab, line feed, vertical tab,
+# form feed and carriage return.
+WHITESPACE = " \t\n\u000b\f\r"
+
+
+def trimmed(text: Column | str) -> Column:
+    """Text with surrounding white space removed."""
+    return F.trim(_col(text), F.lit(WHITESPACE))
+
+
 def parse_number_text(text: Column | str) -> Column:
     """Double from a number text, or null when the trimmed text is no finite number."""
-    t = F.regexp_replace(_col(text), r"^\s+|\s+$", "")
+    t = trimmed(text)
     parsed = F.when(t.rlike(NUMBER_PATTERN), t.try_cast("double"))
-    return F.when(is_finite(parsed), parsed)
+    # Texts matching the pattern are never NaN; only overflow can be infinite.
+    return F.when(F.abs(parsed) < F.lit(float("inf")), parsed)
 
 
 def coerce_number(text: Column | str) -> Column:
@@ -30,3 +41,22 @@ def coerce_number(text: Column | str) -> Column:
     """
     t = _col(text)
     return F.when(t.isNull() | (t == ""), F.lit(0.0)).otherwise(parse_number_text(t))
+
+
+def with_coerced_numbers(df, names) -> "DataFrame":
+    """Replace each named text column by its ``coerce_number`` value, keeping ``<name>_text``.
+
+    Each step is its own column so that trimming, matching and casting run
+    once per value.
+    """
+    out = df
+    for name in names:
+        out = out.withColumn(f"{name}_text", F.col(name)).withColumn(f"_t_{name}", trimmed(name))
+    for name in names:
+        t = F.col(f"_t_{name}")
+        out = out.withColumn(f"_d_{name}", F.when(t.rlike(NUMBER_PATTERN), t.try_cast("double")))
+    for name in names:
+        raw, parsed = F.col(f"{name}_text"), F.col(f"_d_{name}")
+        value = F.when(raw.isNull() | (raw == ""), F.lit(0.0)).when(F.abs(parsed) < F.lit(float("inf")), parsed)
+        out = out.withColumn(name, value)
+    return out.drop(*[f"_t_{n}" for n in names], *[f"_d_{n}" for n in names])

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, functions as F
 
 from barsmith.functions.names import symbol_from_topic
-from barsmith.functions.numbers import coerce_number
+from barsmith.functions.numbers import with_coerced_numbers
 from barsmith.functions.timeparse import bar_month, parse_bar_time
 from barsmith.operators.joins import declared_symbols, declared_topics
 from barsmith.schemas import NUMBER_FIELDS, STORED_BAR_COLUMNS, VERSION_COLUMNS, WIRE_FIELDS, WIRE_SCHEMA
@@ -44,9 +44,7 @@ def decode(messages: DataFrame) -> DataFrame:
 
 def coerce(decoded: DataFrame) -> DataFrame:
     """Replace the five number texts with doubles (empty or null -> 0.0, bad -> null)."""
-    out = decoded
-    for name in NUMBER_FIELDS:
-        out = out.withColumn(f"{name}_text", F.col(name)).withColumn(name, coerce_number(F.col(name)))
+    out = with_coerced_numbers(decoded, NUMBER_FIELDS)
     bad = None
     for name in NUMBER_FIELDS:
         check = F.col(name).isNull()

@@ -25,8 +25,9 @@ VALUE_KEYS = {"open": "1. open", "high": "2. high", "low": "3. low", "close": "4
 _TEXT_MAP = "map<string,string>"
 
 
-def _is_object(text: F.Column) -> F.Column:
-    return F.json_object_keys(text).isNotNull()
+def _members(text: F.Column) -> F.Column:
+    """Members of a JSON object as a text map; null when the text is not a JSON object."""
+    return F.from_json(text, _TEXT_MAP)
 
 
 def series_key(interval: F.Column) -> F.Column:
@@ -34,59 +35,65 @@ def series_key(interval: F.Column) -> F.Column:
     return F.concat(F.lit("Time Series ("), interval, F.lit(")"))
 
 
+def _parsed(payloads: DataFrame) -> DataFrame:
+    # Each level is parsed once into its own column: the body, then the series
+    # and metadata members of it.
+    top = payloads.withColumn("_top", _members(F.col("body")))
+    levels = top.withColumn(
+        "_series", _members(F.try_element_at(F.col("_top"), series_key(F.col("bar_interval"))))
+    ).withColumn("_meta", _members(F.try_element_at(F.col("_top"), F.lit(META_KEY))))
+    status = (F.when(F.col("_top").isNull(), F.lit("bad_json"))
+              .when(F.col("_series").isNull(), F.lit("missing_series"))
+              .when(F.col("_meta").isNull(), F.lit("missing_meta"))
+              .otherwise(F.lit("ok")))
+    return levels.withColumn("status", status).drop("_top")
+
+
 def validate(payloads: DataFrame) -> DataFrame:
-    """Add ``status`` (first that applies) and the parsed members for later steps.
+    """Add ``status``, the first that applies.
 
     ``bad_json``: body null, empty or not a JSON object; ``missing_series``: no
     series object for the requested interval; ``missing_meta``: no metadata
     object; else ``ok``. An empty series is ok.
     """
-    body = F.col("body")
-    top = F.when(_is_object(body), F.from_json(body, _TEXT_MAP))
-    out = payloads.withColumn("_top", top)
-    series = F.try_element_at(F.col("_top"), series_key(F.col("bar_interval")))
-    meta = F.try_element_at(F.col("_top"), F.lit(META_KEY))
-    out = out.withColumn("_series", F.when(_is_object(series), series)).withColumn(
-        "_meta", F.when(_is_object(meta), meta))
-    status = (F.when(F.col("_top").isNull(), F.lit("bad_json"))
-              .when(F.col("_series").isNull(), F.lit("missing_series"))
-              .when(F.col("_meta").isNull(), F.lit("missing_meta"))
-              .otherwise(F.lit("ok")))
-    return out.withColumn("status", status).drop("_top")
+    return _parsed(payloads).drop("_series", "_meta")
+
+
+def _with_meta(parsed: DataFrame) -> DataFrame:
+    meta = F.col("_meta")
+    return parsed.withColumn("meta_symbol", meta.getItem(SYMBOL_KEY)).withColumn(
+        "meta_time_zone", meta.getItem(ZONE_KEY)).withColumn(
+        "meta_complete", F.map_contains_key(meta, SYMBOL_KEY) & F.map_contains_key(meta, ZONE_KEY))
 
 
 def usable(payloads: DataFrame) -> DataFrame:
-    """Ok documents with their series map and metadata fields.
+    """Ok documents with ``series`` (bar time -> entry text) and the metadata fields."""
+    ok = _with_meta(_parsed(payloads)).where(F.col("status") == "ok")
+    return ok.select(*payloads.columns, F.col("_series").alias("series"), "meta_symbol", "meta_time_zone",
+                     "meta_complete")
 
-    Adds ``series`` (bar time -> entry text), ``meta_symbol``,
-    ``meta_time_zone`` and ``meta_complete`` (both metadata keys present).
-    """
-    ok = validate(payloads).where(F.col("status") == "ok")
-    meta = F.from_json(F.col("_meta"), _TEXT_MAP)
-    return ok.select(
-        *payloads.columns,
-        F.from_json(F.col("_series"), _TEXT_MAP).alias("series"),
-        meta.getItem(SYMBOL_KEY).alias("meta_symbol"),
-        meta.getItem(ZONE_KEY).alias("meta_time_zone"),
-        (F.map_contains_key(meta, SYMBOL_KEY) & F.map_contains_key(meta, ZONE_KEY)).alias("meta_complete"),
-    )
+
+def _has_value_keys(values: F.Column) -> F.Column:
+    ok = values.isNotNull()
+    for key in VALUE_KEYS.values():
+        ok = ok & F.coalesce(F.map_contains_key(values, key), F.lit(False))
+    return ok
 
 
 def entries(payloads: DataFrame) -> DataFrame:
-    """One row per series member of every ok document, with ``kept``.
+    """One row per series member of every ok document, with ``is_object`` and ``kept``.
 
     An entry is kept when it is an object with all five value keys (a null
     value still counts) and the metadata has both symbol and zone keys.
+    Documents that are not ok explode to no rows.
     """
-    docs = usable(payloads)
-    exploded = docs.select("*", F.explode("series").alias("bar_time", "entry")).drop("series")
-    is_object = _is_object(F.col("entry"))
-    values = F.when(is_object, F.from_json(F.col("entry"), _TEXT_MAP))
-    exploded = exploded.withColumn("is_object", is_object).withColumn("_values", values)
-    has_keys = F.lit(True)
-    for key in VALUE_KEYS.values():
-        has_keys = has_keys & F.coalesce(F.map_contains_key("_values", key), F.lit(False))
-    return exploded.withColumn("kept", F.col("is_object") & has_keys & F.col("meta_complete"))
+    docs = _with_meta(_parsed(payloads))
+    series = F.when(F.col("status") == "ok", F.col("_series"))
+    exploded = docs.select(*payloads.columns, "meta_symbol", "meta_time_zone", "meta_complete",
+                           F.explode(series).alias("bar_time", "entry"))
+    exploded = exploded.withColumn("_values", _members(F.col("entry")))
+    return (exploded.withColumn("is_object", F.col("_values").isNotNull())
+            .withColumn("kept", _has_value_keys(F.col("_values")) & F.col("meta_complete")))
 
 
 def flatten(payloads: DataFrame) -> DataFrame:
@@ -98,23 +105,10 @@ def flatten(payloads: DataFrame) -> DataFrame:
 def entry_counts(payloads: DataFrame) -> DataFrame:
     """Per ok document: series members, members kept and members skipped."""
     docs = usable(payloads)
-    counted = docs.select(
-        *payloads.columns,
-        F.size("series").cast("bigint").alias("entries"),
-        F.size(F.filter(F.map_values("series"), lambda e: _entry_kept(e))).cast("bigint").alias("kept_raw"),
-        "meta_complete",
-    )
-    kept = F.when(F.col("meta_complete"), F.col("kept_raw")).otherwise(F.lit(0)).cast("bigint")
-    return counted.select(*payloads.columns, "entries", kept.alias("kept"),
-                          (F.col("entries") - kept).alias("skipped"))
-
-
-def _entry_kept(entry: F.Column) -> F.Column:
-    values = F.from_json(entry, _TEXT_MAP)
-    ok = _is_object(entry)
-    for key in VALUE_KEYS.values():
-        ok = ok & F.coalesce(F.map_contains_key(values, key), F.lit(False))
-    return ok
+    kept_raw = F.size(F.filter(F.map_values("series"), lambda e: _has_value_keys(_members(e))))
+    kept = F.when(F.col("meta_complete"), kept_raw).otherwise(F.lit(0)).cast("bigint")
+    counted = docs.select(*payloads.columns, F.size("series").cast("bigint").alias("entries"), kept.alias("kept"))
+    return counted.withColumn("skipped", F.col("entries") - F.col("kept"))
 
 
 def record_counts(payloads: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
-from barsmith.functions.numbers import coerce_number
+from barsmith.functions.numbers import with_coerced_numbers
 from barsmith.functions.timeparse import bar_month, parse_bar_time
 from barsmith.operators import payloads as PL
 from barsmith.operators.joins import declared_symbols
@@ -19,7 +19,7 @@ from barsmith.sources.topics import publish_to_folders
 
 def _payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     apply_runtime_conf(spark)
-    return tables.feed_payloads(spark, data_dir)
+    return tables.spread(tables.feed_payloads(spark, data_dir))
 
 
 def months_between(first: str, last: str) -> F.Column:
@@ -142,12 +142,14 @@ def payload_bars(payloads: DataFrame, watchlist: DataFrame) -> DataFrame:
     the larger body text; documents are ranked once so bodies never travel
     with their entries.
     """
+    # The rank's shuffle by landing time also spreads the documents over tasks
+    # before they are parsed.
     ranked = payloads.withColumn(
         "_tie", F.dense_rank().over(Window.partitionBy("fetched_at").orderBy("body")))
-    recs = PL.format_bars(ranked, keep=("fetched_at", "_tie"))
+    recs = with_coerced_numbers(PL.format_bars(ranked, keep=("fetched_at", "_tie")), NUMBER_FIELDS)
     bars = recs.select(
         F.upper("symbol").alias("symbol"), "id", parse_bar_time("timestamp").alias("ts"), "time_zone",
-        *[coerce_number(F.col(n)).alias(n) for n in NUMBER_FIELDS], "fetched_at", "_tie")
+        *NUMBER_FIELDS, "fetched_at", "_tie")
     good = F.col("ts").isNotNull()
     for n in NUMBER_FIELDS:
         good = good & F.col(n).isNotNull()
@@ -163,6 +165,7 @@ def payload_bars(payloads: DataFrame, watchlist: DataFrame) -> DataFrame:
 def backfill_payloads_to_store(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Load landed documents straight into the bar store (partitioned by symbol and month)."""
     store_dir = store_dir or new_run_folder(spark, "backfill") + "/store"
-    bars = payload_bars(_payloads(spark, data_dir), tables.watchlist(spark, data_dir))
+    apply_runtime_conf(spark)
+    bars = payload_bars(tables.feed_payloads(spark, data_dir), tables.watchlist(spark, data_dir))
     write_partitions(bars, store_dir)
     return stored_bars(spark, store_dir).select(*STORED_BAR_COLUMNS)

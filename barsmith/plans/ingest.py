@@ -114,7 +114,8 @@ def upsert_by_id(spark: SparkSession, data_dir: str) -> DataFrame:
     run = new_run_folder(spark, "upsert_by_id")
     store = f"{run}/store"
     write_partitions(_initial_store(spark, data_dir), store)
-    upsert(spark, store, M.ingest_batch(tables.bar_messages(spark, data_dir), tables.watchlist(spark, data_dir)))
+    upsert(spark, store, M.ingest_batch(tables.spread(tables.bar_messages(spark, data_dir)),
+                                        tables.watchlist(spark, data_dir)))
     return stored_bars(spark, store)
 
 
@@ -138,7 +139,7 @@ def full_store_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     wl = tables.watchlist(spark, data_dir)
     old = _initial_store(spark, data_dir)
     docs = payload_bars(tables.feed_payloads(spark, data_dir), wl)
-    msgs = M.ingest_batch(tables.bar_messages(spark, data_dir), wl)
+    msgs = M.ingest_batch(tables.spread(tables.bar_messages(spark, data_dir)), wl)
     write_partitions(keep_newer(keep_newer(old, docs), msgs), f"{run}/store")
     return stored_bars(spark, f"{run}/store")
 
