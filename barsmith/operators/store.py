@@ -70,17 +70,18 @@ def upsert(spark: SparkSession, path: str, incoming: DataFrame) -> None:
     A repeated (symbol, id) keeps the version with the greatest
     (v_time, v_partition, v_offset); rows without a version (loaded from an
     older store) lose to any versioned row. New ids are added; untouched
-    partitions are neither read nor written. The merged partitions are
-    checkpointed before the overwrite, so the write never reads the files it
-    replaces.
+    partitions are neither read nor written.
+
+    The merge reads the touched partitions and overwrites them in one job:
+    dynamic partition overwrite writes the new files to a staging area and
+    swaps the partitions only when the job commits, after every read has
+    finished, so a failed or retried task still sees the old files.
     """
     incoming = with_versions(incoming)
     existing = read_store(spark, path)
     touched = incoming.select(*PARTITION_COLUMNS).distinct()
     current = existing.join(touched, PARTITION_COLUMNS, "left_semi")
-    merged = latest_versions(current.unionByName(incoming))
-    merged = merged.checkpoint(eager=True)
-    write_partitions(merged, path)
+    write_partitions(latest_versions(current.unionByName(incoming)), path)
 
 
 def keep_newer(old: DataFrame, new: DataFrame) -> DataFrame:
