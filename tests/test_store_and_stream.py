@@ -122,3 +122,31 @@ def test_write_partitions_routes_by_symbol_and_month(spark):
     assert sorted(os.listdir(store + "/symbol=IBM")) == ["month=2024-05", "month=2024-06"]
     assert os.path.isdir(store + "/symbol=BRK.L/month=2024-06")
     assert _rows(stored_bars(spark, store)) == sorted(tuple(r) for r in rows)
+
+
+def test_daily_publish_stream_publishes_every_kept_entry(spark, small_dir):
+    from barsmith.operators import payloads as PL
+    from barsmith.streaming.publish import start_daily_publish
+
+    root = _folder()
+    docs = tables.feed_payloads(spark, small_dir)
+    docs.write.parquet(root + "/landing")
+    start_daily_publish(spark, root + "/landing", root + "/topics", root + "/work",
+                        available_now=True).awaitTermination()
+    published = spark.read.parquet(root + "/topics")
+    expected = PL.encode(PL.format_bars(docs))
+    assert published.count() == expected.count()
+    assert sorted(r[0] for r in published.select(F.col("key").cast("string")).collect()) == sorted(
+        r[0] for r in expected.select("key_text").collect())
+    audit = spark.read.parquet(root + "/work/audit")
+    assert audit.count() == PL.record_counts(docs).count()
+
+
+def test_command_line_ingest_once(spark, small_dir):
+    from barsmith.__main__ import main
+
+    root = _folder()
+    land_topic_log(tables.bar_messages(spark, small_dir), root + "/topics")
+    main(["ingest", "--topics", root + "/topics", "--watchlist", os.path.join(small_dir, "watchlist.parquet"),
+          "--work", root + "/work", "--once"])
+    assert _rows(stored_bars(spark, root + "/work/store")) == _batch_result(spark, small_dir)
