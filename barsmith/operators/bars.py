@@ -78,6 +78,23 @@ def time_range(bars: DataFrame, start: str, end: str, include_end_day: bool = Fa
     return bars.where(cond)
 
 
+def store_text_range(store: DataFrame, start: str, end: str, include_end_day: bool = False) -> DataFrame:
+    """Store rows whose bar-time text lies in the range, as a filter the Parquet scan can use.
+
+    Texts written ``yyyy-MM-dd HH:mm:ss`` sort like the times they name, so
+    this text comparison keeps exactly the well-formed rows of the range and
+    lets the scan skip row groups by their statistics. Apply ``time_range``
+    afterwards on parsed bars for the exact result.
+    """
+    import datetime as dt
+
+    lo = f"{start} 00:00:00"
+    if include_end_day:
+        hi_day = dt.date.fromisoformat(end) + dt.timedelta(days=1)
+        return store.where((F.col("timestamp") >= lo) & (F.col("timestamp") < f"{hi_day.isoformat()} 00:00:00"))
+    return store.where((F.col("timestamp") >= lo) & (F.col("timestamp") <= f"{end} 00:00:00"))
+
+
 def bar_id_check(store: DataFrame) -> DataFrame:
     """Each stored row's id against the key made from its symbol and timestamp texts."""
     expected = bar_id("symbol", "timestamp")

@@ -23,6 +23,12 @@ def _bars(spark: SparkSession, data_dir: str) -> DataFrame:
     return B.usable_bars(tables.bar_store(spark, data_dir))
 
 
+def _bars_between(spark: SparkSession, data_dir: str, start: str, end: str,
+                  include_end_day: bool = False) -> DataFrame:
+    store = B.store_text_range(tables.bar_store(spark, data_dir), start, end, include_end_day)
+    return B.time_range(B.usable_bars(store), start, end, include_end_day)
+
+
 def symbol_scan(spark: SparkSession, data_dir: str, symbol: str = P.SCAN_SYMBOL) -> DataFrame:
     """All stored bars of one symbol named in any letter case, ids kept for ordering."""
     return B.symbol_scan(_bars(spark, data_dir), symbol)
@@ -65,7 +71,7 @@ def date_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
 def time_range_filter(spark: SparkSession, data_dir: str, start: str = P.FILTER_RANGE[0],
                       end: str = P.FILTER_RANGE[1]) -> DataFrame:
     """Bars of all symbols between two dates, both bounds at midnight."""
-    return B.time_range(_bars(spark, data_dir), start, end).select(*BAR_COLUMNS)
+    return _bars_between(spark, data_dir, start, end).select(*BAR_COLUMNS)
 
 
 def dashboard_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,7 +117,7 @@ def summary_include_end_day(spark: SparkSession, data_dir: str) -> DataFrame:
 def range_summary(spark: SparkSession, data_dir: str, start: str = P.SUMMARY_RANGE[0],
                   end: str = P.SUMMARY_RANGE[1], include_end_day: bool = False) -> DataFrame:
     """Headline metrics over a picked date range, the end date counted at its midnight."""
-    return S.summarize(B.time_range(_bars(spark, data_dir), start, end, include_end_day))
+    return S.summarize(_bars_between(spark, data_dir, start, end, include_end_day))
 
 
 def latest_bars(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -148,7 +154,7 @@ def bars_with_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
 def range_indicators(spark: SparkSession, data_dir: str, start: str = P.INDICATOR_RANGE[0],
                      end: str = P.INDICATOR_RANGE[1]) -> DataFrame:
     """SMA-20 and EMA-20 over a picked range; both restart at the range's first bar."""
-    bars = B.time_range(_bars(spark, data_dir), start, end)
+    bars = _bars_between(spark, data_dir, start, end)
     out = with_indicators(bars, [P.DASHBOARD_WINDOW], [P.DASHBOARD_WINDOW], sma_names=["sma_20"],
                           ema_names=["ema_20"])
     return out.select("symbol", "id", "rn", "ts", "close", "sma_20", "ema_20")
