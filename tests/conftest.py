@@ -1,14 +1,10 @@
 import os
-import sys
 import tempfile
-from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
-sys.path.insert(0, str(Path(__file__).resolve().parents[1]))
-
-from barsmith.session import RECOMMENDED_CONF  # noqa: E402
+from barsmith.session import RECOMMENDED_CONF
 
 
 def data_root() -> str:
