@@ -91,3 +91,21 @@ def latest_bars(bars: DataFrame) -> DataFrame:
         "symbol", F.col("last.id").alias("id"), F.col("last.ts").alias("ts"),
         F.col("last.close").alias("close"),
         (F.col("last.close") - F.col("last.open")).alias("last_bar_change"), "bars")
+
+
+def daily_bars(bars: DataFrame) -> DataFrame:
+    """Intraday bars rolled up to one bar per (symbol, day).
+
+    Open is the first bar's open and close the last bar's close by (ts, id);
+    high and low are the extremes, volume the sum and ``bars`` the count.
+    A partial aggregation: a symbol's bars are reduced where they are read.
+    """
+    agg = bars.groupBy("symbol", F.to_date("ts").alias("day")).agg(
+        F.min_by("open", _order()).alias("open"),
+        F.max("high").alias("high"),
+        F.min("low").alias("low"),
+        F.max_by("close", _order()).alias("close"),
+        F.sum("volume").alias("volume"),
+        F.count(F.lit(1)).alias("bars"),
+    )
+    return agg.select("symbol", "day", "open", "high", "low", "close", "volume", "bars")

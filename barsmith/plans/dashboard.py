@@ -218,3 +218,8 @@ def moving_average_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Close, SMA-20 and EMA-20 as three named series per bar (moving-average chart)."""
     out = _default_range_indicators(_bars(spark, data_dir))
     return out.unpivot(["symbol", "id", "ts"], ["close", "sma_20", "ema_20"], "variable", "value")
+
+
+def daily_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each symbol's stored intraday bars rolled up to daily open, high, low, close and volume."""
+    return S.daily_bars(_bars(spark, data_dir))

@@ -160,6 +160,25 @@ def catalog_identifier(table_name: str) -> str:
     return "".join(out)
 
 
+def store_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored bars whose values differ from the latest accepted version in the topic log.
+
+    Compares usable store rows with the bars an ingest of the whole log would
+    store, on (symbol, id); ``fields`` names the differing values. Bars missing
+    on either side are not reported.
+    """
+    old = _initial_store(spark, data_dir)
+    new = M.ingest_batch(tables.spread(tables.bar_messages(spark, data_dir)), tables.watchlist(spark, data_dir))
+    cols = ["ts", "time_zone", "open", "high", "low", "close", "volume"]
+    joined = old.select("symbol", "id", *[F.col(c).alias(f"s_{c}") for c in cols]).join(
+        new.select("symbol", "id", *[F.col(c).alias(f"l_{c}") for c in cols]), ["symbol", "id"])
+    changed = F.array_compact(F.array(*[
+        F.when(~F.col(f"s_{c}").eqNullSafe(F.col(f"l_{c}")), F.lit(c)) for c in cols]))
+    out = joined.withColumn("fields", changed).where(F.size("fields") > 0)
+    return out.select("symbol", "id", F.col("s_ts").alias("ts"), F.col("s_close").alias("stored_close"),
+                      F.col("l_close").alias("latest_close"), F.array_join("fields", ",").alias("fields"))
+
+
 def symbol_tables(spark: SparkSession, data_dir: str, namespace: str = "barsmith",
                   location: str | None = None) -> DataFrame:
     """Create the bar namespace and one empty bar table per declared symbol, if absent.
