@@ -8,6 +8,7 @@ symbol and bar time, so a bar never changes month.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql import types as T
 
@@ -64,24 +65,50 @@ def write_partitions(bars: DataFrame, path: str) -> None:
      .partitionBy(*PARTITION_COLUMNS).parquet(path))
 
 
+# Largest number of (symbol, month) partitions named in a pruning filter; a
+# batch touching more reads the store through a semi-join instead.
+PRUNING_KEY_LIMIT = 20_000
+
+
+def touched_partitions(store: DataFrame, keys: list[tuple[str, str]]) -> DataFrame:
+    """Rows of the given (symbol, month) partitions, pruned when the store is listed."""
+    if not keys:
+        return store.limit(0)
+    wanted_symbols = sorted({s for s, _ in keys})
+    wanted = sorted(f"{s}\u0000{m}" for s, m in keys)
+    return store.where(F.col("symbol").isin(wanted_symbols)
+                       & F.concat(F.col("symbol"), F.lit("\u0000"), F.col("month")).isin(wanted))
+
+
 def upsert(spark: SparkSession, path: str, incoming: DataFrame) -> None:
     """Merge ``incoming`` bars into the store at ``path``.
 
     A repeated (symbol, id) keeps the version with the greatest
     (v_time, v_partition, v_offset); rows without a version (loaded from an
     older store) lose to any versioned row. New ids are added; untouched
-    partitions are neither read nor written.
+    partitions are neither read nor written: the touched (symbol, month)
+    keys, one per partition the batch writes, become a filter on the
+    partition columns so the store scan lists only those folders.
 
     The merge reads the touched partitions and overwrites them in one job:
     dynamic partition overwrite writes the new files to a staging area and
     swaps the partitions only when the job commits, after every read has
     finished, so a failed or retried task still sees the old files.
     """
-    incoming = with_versions(incoming)
-    existing = read_store(spark, path)
-    touched = incoming.select(*PARTITION_COLUMNS).distinct()
-    current = existing.join(touched, PARTITION_COLUMNS, "left_semi")
-    write_partitions(latest_versions(current.unionByName(incoming)), path)
+    incoming = with_versions(incoming).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        touched = incoming.select(*PARTITION_COLUMNS).distinct()
+        keys = [(r["symbol"], r["month"]) for r in touched.limit(PRUNING_KEY_LIMIT + 1).collect()]
+        if not keys:
+            return
+        existing = read_store(spark, path)
+        if len(keys) <= PRUNING_KEY_LIMIT:
+            current = touched_partitions(existing, keys)
+        else:
+            current = existing.join(touched, PARTITION_COLUMNS, "left_semi")
+        write_partitions(latest_versions(current.unionByName(incoming)), path)
+    finally:
+        incoming.unpersist()
 
 
 def keep_newer(old: DataFrame, new: DataFrame) -> DataFrame:

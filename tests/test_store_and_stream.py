@@ -150,3 +150,20 @@ def test_command_line_ingest_once(spark, small_dir):
     main(["ingest", "--topics", root + "/topics", "--watchlist", os.path.join(small_dir, "watchlist.parquet"),
           "--work", root + "/work", "--once"])
     assert _rows(stored_bars(spark, root + "/work/store")) == _batch_result(spark, small_dir)
+
+
+def test_upsert_reads_only_touched_partitions(spark):
+    from barsmith.operators.store import read_store, touched_partitions
+
+    store = _folder() + "/store"
+    rows = [(f"S{i % 3}", f"id{i}", dt.datetime(2024, 1 + i % 4, 1, 9), "UTC", 1.0, 1.0, 1.0, 1.0, 1.0,
+             f"2024-{1 + i % 4:02d}") for i in range(48)]
+    df = spark.createDataFrame(rows, "symbol string, id string, ts timestamp_ntz, time_zone string, open double, "
+                                     "high double, low double, close double, volume double, month string")
+    write_partitions(df, store)
+    current = touched_partitions(read_store(spark, store), [("S1", "2024-02"), ("S2", "2024-04")])
+    plan = current._sc._jvm.PythonSQLUtils.explainString(current._jdf.queryExecution(), "formatted")
+    assert any(line.startswith("PartitionFilters") and "S1" in line for line in plan.splitlines())
+    got = sorted((r["symbol"], r["month"]) for r in current.select("symbol", "month").distinct().collect())
+    expected = sorted({(s, m) for s, _, _, _, _, _, _, _, _, m in rows if (s, m) in {("S1", "2024-02"), ("S2", "2024-04")}})
+    assert got == expected
