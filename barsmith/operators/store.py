@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql import types as T
 
 from barsmith.operators.messages import latest_versions
-from barsmith.schemas import STORED_BAR_COLUMNS, STORED_BAR_SCHEMA, VERSION_COLUMNS
+from barsmith.schemas import STORED_BAR_COLUMNS, STORED_BAR_SCHEMA
 
 STORE_SCHEMA = T.StructType(
     list(STORED_BAR_SCHEMA.fields)
@@ -124,5 +124,5 @@ def routed_tables(bars: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("bars"), F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts")))
 
 
-__all__ = ["STORE_SCHEMA", "read_store", "stored_bars", "write_partitions", "upsert", "keep_newer",
-           "routed_tables", "path_exists", "with_versions", "VERSION_COLUMNS"]
+__all__ = ["STORE_SCHEMA", "read_store", "stored_bars", "write_partitions", "upsert", "touched_partitions",
+           "keep_newer", "routed_tables", "path_exists", "with_versions"]

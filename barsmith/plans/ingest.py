@@ -20,10 +20,9 @@ from barsmith.operators.store import keep_newer, routed_tables, stored_bars, ups
 from barsmith.plans import params as P
 from barsmith.plans.feed import payload_bars
 from barsmith.plans.topic_log import ingested_bars
-from barsmith.schemas import STORED_BAR_COLUMNS
 from barsmith.session import apply_runtime_conf, new_run_folder
 from barsmith.sources import tables
-from barsmith.sources.topics import MESSAGE_COLUMNS, land_topic_log, stream_topic_log
+from barsmith.sources.topics import land_topic_log, stream_topic_log
 from barsmith.streaming.ingest import IngestPaths, run_ingest
 
 
@@ -218,5 +217,5 @@ def table_name_from_identifier(identifier: str) -> str:
 
 
 __all__ = ["stream_ingest", "stream_start_mode", "stream_resume", "stream_batch_metrics", "topic_subscribe",
-           "upsert_by_id", "symbol_routed_write", "full_store_refresh", "symbol_tables", "MESSAGE_COLUMNS",
-           "STORED_BAR_COLUMNS"]
+           "upsert_by_id", "symbol_routed_write", "full_store_refresh", "store_drift", "symbol_tables",
+           "catalog_identifier", "table_name_from_identifier"]
