@@ -48,16 +48,33 @@ def date_bounds(bars: DataFrame) -> DataFrame:
         "symbol", bound_text("min_ts").alias("start_bound"), bound_text("max_ts").alias("end_bound"))
 
 
-def list_symbols(watchlist: DataFrame, store: DataFrame) -> DataFrame:
-    """Declared symbols and symbols with store tables, upper-cased, numbered in code-point order.
+def number_in_order(names: DataFrame, column: str, rn: str = "rn", prefix_length: int = 2) -> DataFrame:
+    """Number distinct texts from 1 in ascending code-point order without one global sort task.
 
-    The symbol list is catalog-sized (one row per symbol), so the final
-    numbering runs over that small list only.
+    Texts are split into buckets by their first ``prefix_length`` characters;
+    bucket order agrees with code-point order, so each bucket is numbered on
+    its own and offset by the sizes of the buckets before it. The prefix table
+    that carries the offsets has one row per distinct prefix.
     """
     from pyspark.sql import Window
 
+    keyed = names.withColumn("_prefix", F.substring(column, 1, prefix_length))
+    sizes = keyed.groupBy("_prefix").agg(F.count(F.lit(1)).alias("_size"))
+    offsets = sizes.select(
+        "_prefix",
+        F.coalesce(F.sum("_size").over(Window.orderBy("_prefix").rowsBetween(Window.unboundedPreceding, -1)),
+                   F.lit(0)).alias("_offset"))
+    local = F.row_number().over(Window.partitionBy("_prefix").orderBy(column))
+    return (keyed.join(offsets, "_prefix")
+            .select(*names.columns, (F.col("_offset") + local).cast("bigint").alias(rn)))
+
+
+def list_symbols(watchlist: DataFrame, store: DataFrame) -> DataFrame:
+    """Declared symbols and symbols with store tables, upper-cased, numbered in code-point order.
+
+    Binary string order is UTF-8 byte order, which is code-point order.
+    """
     declared = watchlist.select(F.upper("symbol").alias("symbol"))
     stored = store.select(symbol_from_table("table_name").alias("symbol"))
     names = declared.unionByName(stored).where(F.col("symbol").isNotNull()).distinct()
-    # Binary collation sorts strings by UTF-8 bytes, which is code-point order.
-    return names.select("symbol", F.row_number().over(Window.orderBy("symbol")).cast("bigint").alias("rn"))
+    return number_in_order(names, "symbol")
