@@ -43,7 +43,8 @@ def _publish(args) -> None:
     from barsmith.streaming.publish import start_daily_publish
 
     spark = build_session(args.master)
-    start_daily_publish(spark, args.landing, args.topics, args.work, available_now=args.once).awaitTermination()
+    start_daily_publish(spark, args.landing, args.topics, args.work, available_now=args.once,
+                        landing_format=args.landing_format).awaitTermination()
 
 
 def main(argv: list[str] | None = None) -> None:
@@ -63,6 +64,7 @@ def main(argv: list[str] | None = None) -> None:
     publish.add_argument("--landing", required=True)
     publish.add_argument("--topics", required=True)
     publish.add_argument("--work", required=True)
+    publish.add_argument("--landing-format", choices=["parquet", "files"], default="parquet")
     publish.add_argument("--once", action="store_true")
     publish.set_defaults(run=_publish)
     args = parser.parse_args(argv)

@@ -34,16 +34,22 @@ def _publish_batch(topic_folder: str, audit_folder: str):
 
 
 def start_daily_publish(spark: SparkSession, landing_folder: str, topic_folder: str, work_folder: str,
-                        trigger: str = DAILY, available_now: bool = False):
+                        trigger: str = DAILY, available_now: bool = False, landing_format: str = "parquet"):
     """Start the scheduled publish of landed documents; returns the streaming query.
 
-    Bad documents are flagged by validation and skipped while the others are
-    published; per-document record counts are written to ``<work>/audit``.
+    ``landing_format`` is ``parquet`` (rows of documents) or ``files`` (one
+    document per file, see ``sources.documents``). Bad documents are flagged
+    by validation and skipped while the others are published; per-document
+    record counts are written to ``<work>/audit``.
     """
     from barsmith.session import apply_runtime_conf
+    from barsmith.sources.documents import stream_document_files
 
     apply_runtime_conf(spark)
-    docs = spark.readStream.schema(DOCUMENT_SCHEMA).parquet(landing_folder)
+    if landing_format == "files":
+        docs = stream_document_files(spark, landing_folder)
+    else:
+        docs = spark.readStream.schema(DOCUMENT_SCHEMA).parquet(landing_folder)
     writer = (docs.writeStream.foreachBatch(_publish_batch(topic_folder, f"{work_folder}/audit"))
               .option("checkpointLocation", f"{work_folder}/checkpoint"))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=trigger)

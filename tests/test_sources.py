@@ -61,3 +61,23 @@ def test_topic_folders_round_trip(spark):
     back = read_topic_log(spark, folder)
     rows = sorted((r["topic"], r["key"].decode(), r["value"].decode()) for r in back.collect())
     assert rows == [("BRK.L_topic", "k2", '{"id": "k2"}'), ("IBM_topic", "k1", '{"id": "k1"}')]
+
+
+def test_landed_document_files_are_read_whole(spark):
+    from barsmith.sources.documents import land_document_files, read_document_files
+
+    t0 = dt.datetime(2026, 3, 1, tzinfo=dt.timezone.utc)
+    # Made-up documents for the test, one pretty-printed across several lines.
+    pretty = json.dumps({"Meta Data": {"2. Symbol": "IBM", "6. Time Zone": "US/Eastern"},
+                         "Time Series (60min)": {}}, indent=4)
+    docs = spark.createDataFrame([("IBM", "2024-05", "60min", t0, pretty), ("IBM", "2024-05", "60min", t0, "{}"),
+                                  ("1234", "2024-06", "60min", t0, "{bad"), ("X", "2024-06", "60min", t0, None)],
+                                 SCHEMA)
+    root = tempfile.mkdtemp(prefix="barsmith-docs-") + "/landing"
+    land_document_files(docs, root)
+    back = read_document_files(spark, root)
+    rows = sorted((r["request_symbol"], r["month"], r["body"].rstrip("\n")) for r in back.collect())
+    assert rows == sorted([("IBM", "2024-05", pretty), ("IBM", "2024-05", "{}"), ("1234", "2024-06", "{bad")])
+    status = sorted(r["status"] for r in PL.validate(back).collect())
+    assert status == ["bad_json", "missing_series", "ok"]
+    assert back.where(F.col("fetched_at").isNull()).count() == 0

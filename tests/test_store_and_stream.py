@@ -167,3 +167,17 @@ def test_upsert_reads_only_touched_partitions(spark):
     got = sorted((r["symbol"], r["month"]) for r in current.select("symbol", "month").distinct().collect())
     expected = sorted({(s, m) for s, _, _, _, _, _, _, _, _, m in rows if (s, m) in {("S1", "2024-02"), ("S2", "2024-04")}})
     assert got == expected
+
+
+def test_daily_publish_from_document_files(spark, small_dir):
+    from barsmith.operators import payloads as PL
+    from barsmith.sources.documents import land_document_files
+    from barsmith.streaming.publish import start_daily_publish
+
+    root = _folder()
+    docs = tables.feed_payloads(spark, small_dir)
+    land_document_files(docs, root + "/landing")
+    start_daily_publish(spark, root + "/landing", root + "/topics", root + "/work", available_now=True,
+                        landing_format="files").awaitTermination()
+    published = spark.read.parquet(root + "/topics")
+    assert published.count() == PL.format_bars(docs).count()
