@@ -37,7 +37,7 @@ def decode(messages: DataFrame) -> DataFrame:
     text = F.col("value").cast("string")
     is_json = F.json_object_keys(text).isNotNull()
     record = F.from_json(text, WIRE_SCHEMA)
-    out = _rename_broker_time(messages).withColumn("value_text", text).withColumn("is_json", is_json)
+    out = with_broker_time(messages).withColumn("value_text", text).withColumn("is_json", is_json)
     out = out.withColumn("_rec", F.when(F.col("is_json"), record))
     return out.select("*", *[F.col("_rec")[f].alias(f) for f in WIRE_FIELDS]).drop("_rec")
 
@@ -85,7 +85,7 @@ def accepted_bars(classified: DataFrame) -> DataFrame:
     )
 
 
-def _rename_broker_time(messages: DataFrame) -> DataFrame:
+def with_broker_time(messages: DataFrame) -> DataFrame:
     # The broker's append time shares its name with the wire field; keep both.
     if "timestamp_msg" in messages.columns:
         return messages
@@ -95,7 +95,7 @@ def _rename_broker_time(messages: DataFrame) -> DataFrame:
 def prepare(messages: DataFrame, watchlist: DataFrame, *, subscribed: bool = True) -> DataFrame:
     """Subscribe (optionally) and classify raw topic-log rows."""
     rows = subscribe(messages, watchlist) if subscribed else messages
-    return classify(_rename_broker_time(rows), declared_symbols(watchlist))
+    return classify(with_broker_time(rows), declared_symbols(watchlist))
 
 
 def latest_versions(bars: DataFrame, priority: str | None = None) -> DataFrame:
