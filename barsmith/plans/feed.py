@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
+from barsmith.functions.ids import bar_id
 from barsmith.functions.numbers import with_coerced_numbers
 from barsmith.functions.timeparse import bar_month, parse_bar_time
 from barsmith.operators import payloads as PL
@@ -50,7 +51,8 @@ def payload_source(spark: SparkSession, data_dir: str, fetcher=None,
         from barsmith.sources.quote_service import fetch_documents
 
         return fetch_documents(request_grid(spark, data_dir, months or P.FETCH_MONTHS), fetcher)
-    archive = _payloads(spark, data_dir)
+    # The replay's aggregation shuffles the archive itself, so it is not spread first.
+    archive = tables.feed_payloads(spark, data_dir)
     # Months are bounded by the calendar, so their list is small.
     landed = sorted(r[0] for r in archive.select("month").where(F.col("month").rlike(r"^\d{4}-\d{2}$"))
                     .distinct().collect())
@@ -113,9 +115,10 @@ def publish_payloads(spark: SparkSession, payloads: DataFrame, topic_folder: str
 
 
 def _published(spark: SparkSession, data_dir: str) -> DataFrame:
-    folder = new_run_folder(spark, "publish") + "/topics"
-    publish_payloads(spark, _payloads(spark, data_dir), folder)
-    return spark.read.parquet(folder)
+    run = new_run_folder(spark, "publish")
+    audit = publish_payloads(spark, _payloads(spark, data_dir), run + "/topics")
+    audit.write.mode("errorifexists").parquet(run + "/audit")
+    return spark.read.parquet(run + "/topics")
 
 
 def topic_publish(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -133,39 +136,80 @@ def publish_payload_bars(spark: SparkSession, data_dir: str) -> DataFrame:
         "topic", "key_text", *[F.col("r")[f].alias(f) for f in WIRE_FIELDS])
 
 
-def payload_bars(payloads: DataFrame, watchlist: DataFrame) -> DataFrame:
-    """Stored bars straight from landed documents (no topic), latest landing winning.
+def checked_entries(payloads: DataFrame, watchlist: DataFrame) -> DataFrame:
+    """Every series entry of every ok document as a candidate bar with ``reason`` (null when accepted).
 
-    Entries become bars with the metadata symbol upper-cased and empty numbers
-    as 0.0. Bars with an unreal bar time, a bad number or an undeclared symbol
-    are dropped. Per (symbol, id) the latest ``fetched_at`` wins, ties going to
-    the larger body text; documents are ranked once so bodies never travel
-    with their entries.
+    Reasons, first that applies: ``not_object`` (the entry is no JSON object),
+    ``missing_key`` (a value key or a metadata key is absent),
+    ``bad_timestamp`` (the bar time is no real ``yyyy-MM-dd HH:mm:ss``),
+    ``bad_number`` (a number text is not a finite number; empty or null is 0.0),
+    ``unknown_symbol`` (the upper-cased metadata symbol is not declared).
+    Documents are ranked once by (fetched_at, body) so bodies never travel
+    with their entries; the rank's shuffle by landing time also spreads the
+    documents over tasks before they are parsed.
     """
-    # The rank's shuffle by landing time also spreads the documents over tasks
-    # before they are parsed.
     ranked = payloads.withColumn(
         "_tie", F.dense_rank().over(Window.partitionBy("fetched_at").orderBy("body")))
-    recs = with_coerced_numbers(PL.format_bars(ranked, keep=("fetched_at", "_tie")), NUMBER_FIELDS)
-    bars = recs.select(
-        F.upper("symbol").alias("symbol"), "id", parse_bar_time("timestamp").alias("ts"), "time_zone",
-        *NUMBER_FIELDS, "fetched_at", "_tie")
-    good = F.col("ts").isNotNull()
+    entries = PL.entries(ranked)
+    values = {name: F.col("_values").getItem(key) for name, key in PL.VALUE_KEYS.items()}
+    recs = entries.select(
+        "request_symbol", "month", "fetched_at", "_tie", "bar_time", "is_object", "kept",
+        F.upper("meta_symbol").alias("symbol"), bar_id("meta_symbol", "bar_time").alias("id"),
+        parse_bar_time("bar_time").alias("ts"), F.col("meta_time_zone").alias("time_zone"),
+        *[v.alias(n) for n, v in values.items()])
+    recs = with_coerced_numbers(recs, NUMBER_FIELDS)
+    recs = recs.join(declared_symbols(watchlist), F.col("symbol") == F.col("declared_symbol"), "left")
+    bad_number = F.lit(False)
     for n in NUMBER_FIELDS:
-        good = good & F.col(n).isNotNull()
-    bars = bars.where(good).join(declared_symbols(watchlist),
-                                 F.col("symbol") == F.col("declared_symbol"), "left_semi")
-    bars = bars.withColumn("month", bar_month("ts"))
+        bad_number = bad_number | F.col(n).isNull()
+    reason = (F.when(~F.col("is_object"), F.lit("not_object"))
+              .when(~F.col("kept"), F.lit("missing_key"))
+              .when(F.col("ts").isNull(), F.lit("bad_timestamp"))
+              .when(bad_number, F.lit("bad_number"))
+              .when(F.col("declared_symbol").isNull(), F.lit("unknown_symbol")))
+    return recs.withColumn("reason", reason).withColumn("month_of_bar", bar_month("ts"))
+
+
+def payload_bars_from(checked: DataFrame) -> DataFrame:
+    """Accepted entries reduced to one bar per (symbol, id): latest landing, then larger body, wins."""
+    bars = checked.where(F.col("reason").isNull()).withColumn("month", F.col("month_of_bar"))
     value_cols = ["ts", "time_zone", *NUMBER_FIELDS, "month"]
     agg = bars.groupBy("symbol", "id").agg(
         F.max_by(F.struct(*value_cols), F.struct("fetched_at", "_tie")).alias("v"))
     return agg.select("symbol", "id", *[F.col("v")[c].alias(c) for c in value_cols])
 
 
+def payload_bars(payloads: DataFrame, watchlist: DataFrame) -> DataFrame:
+    """Stored bars straight from landed documents (no topic), latest landing winning.
+
+    Entries become bars with the metadata symbol upper-cased and empty numbers
+    as 0.0; rejected entries (see ``checked_entries``) are left out. Per
+    (symbol, id) the latest ``fetched_at`` wins, ties going to the larger body
+    text.
+    """
+    return payload_bars_from(checked_entries(payloads, watchlist))
+
+
+def payload_quarantine(payloads: DataFrame, checked: DataFrame) -> DataFrame:
+    """Rejected documents (their validation status) and rejected entries, with the reason."""
+    docs = PL.validate(payloads).where(F.col("status") != "ok").select(
+        "request_symbol", "month", "fetched_at", F.lit(None).cast("string").alias("bar_time"),
+        F.col("status").alias("reason"))
+    entries = checked.where(F.col("reason").isNotNull()).select(
+        "request_symbol", "month", "fetched_at", "bar_time", "reason")
+    return docs.unionByName(entries)
+
+
 def backfill_payloads_to_store(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
-    """Load landed documents straight into the bar store (partitioned by symbol and month)."""
+    """Load landed documents straight into the bar store (partitioned by symbol and month).
+
+    Rejected documents and entries are written with their reason to a
+    ``quarantine`` folder beside the store.
+    """
     store_dir = store_dir or new_run_folder(spark, "backfill") + "/store"
     apply_runtime_conf(spark)
-    bars = payload_bars(tables.feed_payloads(spark, data_dir), tables.watchlist(spark, data_dir))
-    write_partitions(bars, store_dir)
+    payloads = tables.feed_payloads(spark, data_dir)
+    checked = checked_entries(payloads, tables.watchlist(spark, data_dir))
+    payload_quarantine(payloads, checked).write.mode("errorifexists").parquet(store_dir + "_quarantine")
+    write_partitions(payload_bars_from(checked), store_dir)
     return stored_bars(spark, store_dir).select(*STORED_BAR_COLUMNS)

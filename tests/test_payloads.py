@@ -100,3 +100,35 @@ def test_symbol_mismatch_and_refetch_diff(spark):
     assert [(r["request_symbol"], r["meta_symbol"], r["payloads"]) for r in mism] == [("ibm", "IBM", 1)]
     diff = PL.refetch_diff(docs).collect()
     assert [(r["bar_time"], r["fetches"], r["versions"]) for r in diff] == [("2024-05-01 09:00:00", 3, 2)]
+
+
+def test_backfill_quarantine_reasons(spark):
+    from barsmith.plans.feed import checked_entries, payload_bars_from, payload_quarantine
+
+    def entry(**changes):
+        base = {"1. open": "1", "2. high": "2", "3. low": "0.5", "4. close": "1.5", "5. volume": "9"}
+        base.update(changes)
+        return {k: v for k, v in base.items() if v is not ...}
+
+    series = {
+        "2024-05-01 09:00:00": entry(),
+        "2024-05-01 10:00:00": "not an object",
+        "2024-05-01 11:00:00": entry(**{"5. volume": ...}),
+        "2024-05-01 12:00:00": entry(**{"4. close": "abc"}),
+        "2024-05-01 13:00:00": entry(**{"4. close": "", "5. volume": None}),
+        "2024-13-01 14:00:00": entry(),
+    }
+    good = {"Meta Data": {"2. Symbol": "IBM", "6. Time Zone": "US/Eastern"}, "Time Series (60min)": series}
+    other = {"Meta Data": {"2. Symbol": "MSFT", "6. Time Zone": "US/Eastern"},
+             "Time Series (60min)": {"2024-05-01 09:00:00": entry()}}
+    docs = _doc(spark, good).unionByName(_doc(spark, other)).unionByName(_doc(spark, "{oops"))
+    wl = spark.createDataFrame([("IBM",)], "symbol string")
+    checked = checked_entries(docs, wl)
+    reasons = sorted(((r["bar_time"], r["reason"]) for r in payload_quarantine(docs, checked).collect()), key=str)
+    assert reasons == sorted([(None, "bad_json"), ("2024-05-01 10:00:00", "not_object"),
+                              ("2024-05-01 11:00:00", "missing_key"), ("2024-05-01 12:00:00", "bad_number"),
+                              ("2024-13-01 14:00:00", "bad_timestamp"), ("2024-05-01 09:00:00", "unknown_symbol")],
+                             key=str)
+    bars = {r["ts"].hour: r for r in payload_bars_from(checked).collect()}
+    assert sorted(bars) == [9, 13]
+    assert bars[13]["close"] == 0.0 and bars[13]["volume"] == 0.0 and bars[9]["symbol"] == "IBM"
