@@ -127,3 +127,32 @@ def test_number_in_order_matches_sorted_python(spark):
     df = spark.createDataFrame([(t,) for t in texts], "symbol string")
     got = [(r["symbol"], r["rn"]) for r in number_in_order(df, "symbol").orderBy("rn").collect()]
     assert got == [(t, i + 1) for i, t in enumerate(sorted(texts))]
+
+
+@pytest.mark.parametrize("seed", [1, 2, 3, 4])
+def test_summary_brute_force_with_ties_and_midnights(spark, seed):
+    import random
+
+    rnd = random.Random(seed)
+    rows = []
+    for sym in ("A", "B", "C", "D"):
+        day0 = dt.datetime(2024, 2, 27)
+        for k in range(rnd.randint(1, 40)):
+            ts = day0 + dt.timedelta(days=rnd.randint(0, 4), hours=rnd.choice([0, 0, 9, 15]))
+            ident = rnd.choice(["a", "b", "c"]) + f"{k:03d}"
+            rows.append((sym, ident, ts, "UTC", float(rnd.randint(0, 9)), float(rnd.randint(0, 9)),
+                         float(rnd.randint(0, 9)), float(rnd.randint(0, 9)), 1.0))
+    bars = _bars(spark, rows)
+    got = {r["symbol"]: r for r in S.summarize_default_range(bars).collect()}
+    for sym in ("A", "B", "C", "D"):
+        mine = sorted((r for r in rows if r[0] == sym), key=lambda r: (r[2], r[1]))
+        cutoff = dt.datetime.combine(mine[-1][2].date(), dt.time())
+        kept = [r for r in mine if r[2] <= cutoff]
+        if not kept:
+            assert sym not in got
+            continue
+        last = kept[-1]
+        assert (got[sym]["bars"], got[sym]["current_price"], got[sym]["last_bar_change"]) == (
+            len(kept), last[7], last[7] - last[4])
+        assert (got[sym]["period_high"], got[sym]["period_low"]) == (max(r[5] for r in kept),
+                                                                   min(r[6] for r in kept))
