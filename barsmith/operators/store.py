@@ -95,6 +95,10 @@ def upsert(spark: SparkSession, path: str, incoming: DataFrame) -> None:
     swaps the partitions only when the job commits, after every read has
     finished, so a failed or retried task still sees the old files.
     """
+    if not path_exists(spark, path):
+        # Nothing stored yet: the batch, one version per bar, is the store.
+        write_partitions(latest_versions(with_versions(incoming)), path)
+        return
     incoming = with_versions(incoming).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         touched = incoming.select(*PARTITION_COLUMNS).distinct()
