@@ -20,12 +20,16 @@ RECOMMENDED_CONF = {
 }
 
 
+# Jobs run headless; pass ``spark.ui.enabled="true"`` to build_session to serve the web UI.
+HEADLESS_CONF = {"spark.ui.enabled": "false", "spark.ui.showConsoleProgress": "false"}
+
+
 def build_session(master: str | None = None, app_name: str = "barsmith", **conf: str) -> SparkSession:
     """Create or get a session with the recommended settings applied."""
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    for key, value in {**RECOMMENDED_CONF, **conf}.items():
+    for key, value in {**HEADLESS_CONF, **RECOMMENDED_CONF, **conf}.items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
     apply_runtime_conf(spark)
