@@ -20,7 +20,7 @@ RECOMMENDED_CONF = {
 }
 
 
-# Jobs run headless; pass ``spark.ui.enabled="true"`` to build_session to serve the web UI.
+# Jobs run headless; ``build_session(**{"spark.ui.enabled": "true"})`` serves the web UI.
 HEADLESS_CONF = {"spark.ui.enabled": "false", "spark.ui.showConsoleProgress": "false"}
 
 
