@@ -117,3 +117,29 @@ def store_coverage(bars: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("bars"),
                  F.count_distinct(F.to_date("ts")).alias("days"),
                  F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts")))
+
+
+def intraday_gaps(bars: DataFrame) -> DataFrame:
+    """Bars missing inside each trading day, measured against the symbol's usual interval.
+
+    A symbol's interval is its most common positive step between consecutive
+    bars of one day (ties go to the shorter step). Per (symbol, day): ``bars``
+    counts the day's bars, ``missing`` sums ``step div interval - 1`` over the
+    steps longer than the interval, and ``largest_gap_seconds`` is the longest
+    step. Nights and weekends are never gaps, since steps never cross days;
+    repeated instants (step 0) are ignored.
+    """
+    day = Window.partitionBy("symbol", "day").orderBy("ts", "id")
+    steps = (bars.withColumn("day", F.to_date("ts"))
+             .withColumn("step", F.timestamp_diff("SECOND", F.lag("ts").over(day), F.col("ts"))))
+    counts = steps.where(F.col("step") > 0).groupBy("symbol", "step").agg(F.count(F.lit(1)).alias("n"))
+    interval = counts.groupBy("symbol").agg(
+        F.max_by("step", F.struct(F.col("n"), -F.col("step"))).alias("interval_seconds"))
+    daily = steps.join(interval, "symbol", "left").groupBy("symbol", "day", "interval_seconds").agg(
+        F.count(F.lit(1)).alias("bars"),
+        F.sum(F.when(F.col("step") > F.col("interval_seconds"),
+                     F.floor(F.col("step") / F.col("interval_seconds")) - 1).otherwise(0)).alias("missing"),
+        F.max("step").alias("largest_gap_seconds"),
+    )
+    return daily.select("symbol", "day", "bars", "interval_seconds",
+                        F.coalesce("missing", F.lit(0)).cast("bigint").alias("missing"), "largest_gap_seconds")

@@ -38,3 +38,8 @@ def case_variant_bars(spark: SparkSession, data_dir: str) -> DataFrame:
 def store_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """History held per symbol and month: bars, trading days, first and last bar time."""
     return B.store_coverage(B.usable_bars(tables.bar_store(spark, data_dir)))
+
+
+def intraday_gap_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bars missing inside each symbol's trading days against its usual bar interval."""
+    return B.intraday_gaps(B.usable_bars(tables.bar_store(spark, data_dir)))

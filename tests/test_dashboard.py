@@ -156,3 +156,14 @@ def test_summary_brute_force_with_ties_and_midnights(spark, seed):
             len(kept), last[7], last[7] - last[4])
         assert (got[sym]["period_high"], got[sym]["period_low"]) == (max(r[5] for r in kept),
                                                                    min(r[6] for r in kept))
+
+
+def test_intraday_gaps_against_the_usual_interval(spark):
+    hours = [4, 5, 6, 9, 10, 10, 13]  # one 3-hour and one 3-hour step, and a repeated 10:00 instant
+    rows = [("IBM", f"a{i}", dt.datetime(2024, 5, 1, h), "UTC", 1.0, 1.0, 1.0, 1.0, 1.0) for i, h in enumerate(hours)]
+    rows += [("IBM", f"b{h}", dt.datetime(2024, 5, 2, h), "UTC", 1.0, 1.0, 1.0, 1.0, 1.0) for h in (4, 5, 6)]
+    out = {r["day"]: r for r in B.intraday_gaps(_bars(spark, rows)).collect()}
+    first = out[dt.date(2024, 5, 1)]
+    assert (first["bars"], first["interval_seconds"], first["missing"], first["largest_gap_seconds"]) == (
+        7, 3600, 4, 3 * 3600)
+    assert out[dt.date(2024, 5, 2)]["missing"] == 0
