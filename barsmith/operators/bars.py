@@ -132,14 +132,18 @@ def intraday_gaps(bars: DataFrame) -> DataFrame:
     day = Window.partitionBy("symbol", "day").orderBy("ts", "id")
     steps = (bars.withColumn("day", F.to_date("ts"))
              .withColumn("step", F.timestamp_diff("SECOND", F.lag("ts").over(day), F.col("ts"))))
-    counts = steps.where(F.col("step") > 0).groupBy("symbol", "step").agg(F.count(F.lit(1)).alias("n"))
+    # Reduced to one row per (symbol, day, step) before any join, so a hot
+    # symbol's bars are never shuffled by symbol.
+    per_step = steps.groupBy("symbol", "day", "step").agg(F.count(F.lit(1)).alias("n"))
+    counts = per_step.where(F.col("step") > 0).groupBy("symbol", "step").agg(F.sum("n").alias("n"))
     interval = counts.groupBy("symbol").agg(
         F.max_by("step", F.struct(F.col("n"), -F.col("step"))).alias("interval_seconds"))
-    daily = steps.join(interval, "symbol", "left").groupBy("symbol", "day", "interval_seconds").agg(
-        F.count(F.lit(1)).alias("bars"),
-        F.sum(F.when(F.col("step") > F.col("interval_seconds"),
-                     F.floor(F.col("step") / F.col("interval_seconds")) - 1).otherwise(0)).alias("missing"),
+    longer = F.col("step") > F.col("interval_seconds")
+    daily = per_step.join(interval, "symbol", "left").groupBy("symbol", "day", "interval_seconds").agg(
+        F.sum("n").alias("bars"),
+        F.sum(F.when(longer, (F.floor(F.col("step") / F.col("interval_seconds")) - 1) * F.col("n"))
+              .otherwise(0)).alias("missing"),
         F.max("step").alias("largest_gap_seconds"),
     )
-    return daily.select("symbol", "day", "bars", "interval_seconds",
+    return daily.select("symbol", "day", F.col("bars").cast("bigint").alias("bars"), "interval_seconds",
                         F.coalesce("missing", F.lit(0)).cast("bigint").alias("missing"), "largest_gap_seconds")
