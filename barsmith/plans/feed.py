@@ -144,12 +144,16 @@ def checked_entries(payloads: DataFrame, watchlist: DataFrame) -> DataFrame:
     ``bad_timestamp`` (the bar time is no real ``yyyy-MM-dd HH:mm:ss``),
     ``bad_number`` (a number text is not a finite number; empty or null is 0.0),
     ``unknown_symbol`` (the upper-cased metadata symbol is not declared).
-    Documents are ranked once by (fetched_at, body) so bodies never travel
-    with their entries; the rank's shuffle by landing time also spreads the
-    documents over tasks before they are parsed.
+    Documents are ranked once by body among those landed at the same instant
+    for the same metadata symbol (only those can deliver the same bar, whose
+    id hashes that exact symbol text), so bodies never travel with their
+    entries; the rank's shuffle also spreads the documents over tasks before
+    they are parsed. The symbol is read with a streaming path lookup, not a
+    full parse.
     """
+    meta_symbol = F.get_json_object("body", "$['Meta Data']['2. Symbol']")
     ranked = payloads.withColumn(
-        "_tie", F.dense_rank().over(Window.partitionBy("fetched_at").orderBy("body")))
+        "_tie", F.dense_rank().over(Window.partitionBy("fetched_at", meta_symbol).orderBy("body")))
     entries = PL.entries(ranked)
     values = {name: F.col("_values").getItem(key) for name, key in PL.VALUE_KEYS.items()}
     recs = entries.select(

@@ -132,3 +132,21 @@ def test_backfill_quarantine_reasons(spark):
     bars = {r["ts"].hour: r for r in payload_bars_from(checked).collect()}
     assert sorted(bars) == [9, 13]
     assert bars[13]["close"] == 0.0 and bars[13]["volume"] == 0.0 and bars[9]["symbol"] == "IBM"
+
+
+def test_equal_landing_times_go_to_the_larger_body(spark):
+    from barsmith.plans.feed import payload_bars
+
+    low = _changed(lambda d: d["Time Series (60min)"]["2024-05-01 09:00:00"].__setitem__("4. close", "101.0"))
+    high = _changed(lambda d: d["Time Series (60min)"]["2024-05-01 09:00:00"].__setitem__("4. close", "109.0"))
+    later = _changed(lambda d: d["Time Series (60min)"]["2024-05-01 09:00:00"].__setitem__("4. close", "100.5"))
+    docs = _doc(spark, low).unionByName(_doc(spark, high))
+    wl = spark.createDataFrame([("IBM",)], "symbol string")
+    larger = max(json.dumps(low), json.dumps(high))
+    expected = json.loads(larger)["Time Series (60min)"]["2024-05-01 09:00:00"]["4. close"]
+    bars = {r["id"]: r["close"] for r in payload_bars(docs, wl).collect()}
+    assert bars["efc14e5396434698923ee4c90078966b"] == float(expected)
+    newer = docs.unionByName(spark.createDataFrame(
+        [("IBM", "2024-05", "60min", WHEN.replace(day=2), json.dumps(later))], SCHEMA))
+    bars = {r["id"]: r["close"] for r in payload_bars(newer, wl).collect()}
+    assert bars["efc14e5396434698923ee4c90078966b"] == 100.5
