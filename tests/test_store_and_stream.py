@@ -181,3 +181,26 @@ def test_daily_publish_from_document_files(spark, small_dir):
                         landing_format="files").awaitTermination()
     published = spark.read.parquet(root + "/topics")
     assert published.count() == PL.format_bars(docs).count()
+
+
+def test_running_stream_picks_up_messages_that_land_later(spark, small_dir):
+    from barsmith.sources.topics import MESSAGE_COLUMNS, stream_topic_log
+    from barsmith.streaming.ingest import start_ingest
+
+    root = _folder()
+    log = tables.bar_messages(spark, small_dir)
+    # The whole log lands in two parts to imitate messages arriving while the query runs.
+    first = log.where(F.col("offset") % 2 == 0)
+    later = log.where(F.col("offset") % 2 == 1)
+    first.select(*MESSAGE_COLUMNS).write.partitionBy("topic").parquet(root + "/topics")
+    wl = tables.watchlist(spark, small_dir)
+    paths = IngestPaths(root + "/ingest")
+    query = start_ingest(spark, stream_topic_log(spark, root + "/topics"), wl, paths, trigger="1 second")
+    try:
+        query.processAllAvailable()
+        assert _rows(stored_bars(spark, paths.store)) == _rows(M.ingest_batch(first, wl))
+        later.select(*MESSAGE_COLUMNS).write.mode("append").partitionBy("topic").parquet(root + "/topics")
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert _rows(stored_bars(spark, paths.store)) == _batch_result(spark, small_dir)
