@@ -73,3 +73,21 @@ def test_indicators_ignore_partitioning(spark, parts):
     for a, b in zip(one, other):
         assert a[:5] == b[:5]
         assert all((x is None and y is None) or abs(x - y) < 1e-9 for x, y in zip(a[5:], b[5:]))
+
+
+NUMBER_TEXT = st.from_regex(r"\A[ \t\n]{0,2}[+-]?([0-9]{1,12}(\.[0-9]{0,8})?|\.[0-9]{1,8})([eE][+-]?[0-9]{1,3})?[ \t\n]{0,2}\Z")
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(NUMBER_TEXT, min_size=1, max_size=40))
+def test_number_texts_match_python_float(spark, texts):
+    import math
+
+    from barsmith.functions.numbers import coerce_number
+
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
+    got = {r["i"]: r["v"] for r in df.select("i", coerce_number(F.col("t")).alias("v")).collect()}
+    for i, text in enumerate(texts):
+        value = float(text.strip())
+        expected = value if math.isfinite(value) else None
+        assert got[i] == expected, (text, got[i], expected)
