@@ -204,3 +204,14 @@ def test_running_stream_picks_up_messages_that_land_later(spark, small_dir):
     finally:
         query.stop()
     assert _rows(stored_bars(spark, paths.store)) == _batch_result(spark, small_dir)
+
+
+def test_command_line_publish_once(spark, small_dir):
+    from barsmith.__main__ import main
+    from barsmith.operators import payloads as PL
+
+    root = _folder()
+    docs = tables.feed_payloads(spark, small_dir)
+    docs.write.parquet(root + "/landing")
+    main(["publish", "--landing", root + "/landing", "--topics", root + "/topics", "--work", root + "/work", "--once"])
+    assert spark.read.parquet(root + "/topics").count() == PL.format_bars(docs).count()
