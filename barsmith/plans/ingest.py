@@ -99,8 +99,13 @@ def topic_subscribe(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _initial_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    # One row per (symbol, id); should two stored rows share a key after the
+    # symbol is upper-cased, the greatest values win, so the choice is stable.
     bars = B.usable_bars(tables.bar_store(spark, data_dir))
-    return bars.withColumn("month", F.date_format("ts", "yyyy-MM")).dropDuplicates(["symbol", "id"])
+    values = ["ts", "time_zone", "open", "high", "low", "close", "volume"]
+    one = bars.groupBy("symbol", "id").agg(F.max(F.struct(*values)).alias("_v"))
+    return one.select("symbol", "id", *[F.col("_v")[c].alias(c) for c in values],
+                      F.date_format("_v.ts", "yyyy-MM").alias("month"))
 
 
 def upsert_by_id(spark: SparkSession, data_dir: str) -> DataFrame:
