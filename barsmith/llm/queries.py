@@ -2,14 +2,21 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from barsmith.llm import language
+from barsmith.llm.decontamination import find_benchmark_passages, is_contaminated
+from barsmith.llm.main_text import extract_main_text
 from barsmith.llm.personal_data import BASE_KINDS as PERSONAL_KINDS
 from barsmith.llm.personal_data import find_personal_data
 from barsmith.llm.secrets import BASE_KINDS as SECRET_KINDS
 from barsmith.llm.secrets import scan_versions
 from barsmith.llm.spans import count_of, span_list
+from barsmith.llm.token_shards import read_token_shards, write_token_shards
+from barsmith.llm.warc import read_archives, write_archives
 from barsmith.session import new_run_folder
 
 
@@ -35,3 +42,56 @@ def secrets(spark: SparkSession, folder: str) -> DataFrame:
     found = scan_versions(spark, _table(spark, folder, "documents"), new_run_folder(spark, "secret-ledger"),
                           path_col="doc_id", content_col="text")
     return found.select("doc_id", *_digest_columns(SECRET_KINDS))
+
+
+def main_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The article text of every web page."""
+    return extract_main_text(_table(spark, folder, "pages")).withColumn("n_chars", F.char_length("text").cast("long"))
+
+
+TOKENIZER = "word_bpe_49k.json"
+END_ID = 2
+
+
+def token_digests(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """Write documents as token shards, read them back and return each one's place, length and checksum."""
+    manifest = write_token_shards(spark, docs, new_run_folder(spark, "token-shards"),
+                                  os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER), END_ID)
+    return read_token_shards(manifest).select(
+        "doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
+
+
+def tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Place, length and checksum of every document's token ids, read back from the shards written."""
+    return token_digests(spark, _table(spark, folder, "documents"))
+
+
+def held_out(doc_id: Column) -> Column:
+    """A quarter of all documents, by id, that no model learns from; documents without an id are learnt from."""
+    return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % 4 == 2, F.lit(False))
+
+
+def train_language_model(docs: DataFrame) -> language.LanguageCode:
+    return language.train(docs.where(~held_out(F.col("doc_id"))))
+
+
+def languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The predicted language of every document, and whether the document was held out of training."""
+    docs = _table(spark, folder, "documents")
+    found = language.identify(docs, train_language_model(docs))
+    return found.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "lang_pred", "score", "ambiguous")
+
+
+def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of every document stands in the benchmark, and in which items."""
+    found = find_benchmark_passages(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+    return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+                        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+                        is_contaminated(F.col("n_hit"), F.col("n_words")).alias("contaminated"), "passages")
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every page as the web archives written from the table give it back."""
+    archives = write_archives(spark, _table(spark, folder, "pages"), new_run_folder(spark, "web-archives"))
+    return read_archives(archives, with_payload=False).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
