@@ -12,6 +12,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from barsmith.llm.schemas import with_id
+
 WINDOW_WORDS = 13
 MAX_BENCHMARK_BYTES = 256 * 2**20
 
@@ -102,9 +104,8 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, id_col: str =
                 ["id", "n_words", "n_hit", "items", "passages"])
 
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
-    kind = rows.schema["id"].dataType.simpleString()
-    return rows.mapInArrow(scan, f"id {kind}, n_words long, n_hit long, items array<string>, "
-                                 "passages array<struct<start:int,end:int>>").withColumnRenamed("id", id_col)
+    return rows.mapInArrow(scan, with_id(
+        rows, "n_words long, n_hit long, items array<string>, passages array<struct<start:int,end:int>>")).withColumnRenamed("id", id_col)
 
 
 def is_contaminated(n_hit, n_words):

@@ -11,6 +11,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from barsmith.llm.schemas import with_id
+
 FEATURES = 1 << 15
 SMOOTHING = 0.5
 AT_ONCE = 1 << 18
@@ -130,6 +132,5 @@ def identify(docs: DataFrame, model: LanguageCode, id_col: str = "doc_id", text_
                  pa.array([x[2] for x in found], pa.bool_())], ["id", "lang_pred", "score", "ambiguous"])
 
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
-    kind = rows.schema["id"].dataType.simpleString()
-    return (rows.mapInArrow(predict, f"id {kind}, lang_pred string, score double, ambiguous boolean")
+    return (rows.mapInArrow(predict, with_id(rows, "lang_pred string, score double, ambiguous boolean"))
             .withColumnRenamed("id", id_col))

@@ -11,6 +11,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from barsmith.llm.schemas import with_id
+
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 # Elements whose text runs on from their surroundings; all others begin and end a block.
 INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span "
@@ -193,6 +195,5 @@ def extract_main_text(pages: DataFrame, id_col: str = "page_id", url_col: str =
 
     rows = pages.select(F.col(id_col).alias("id"), F.col(url_col).cast("string").alias("url"),
                         F.col(html_col).cast("string").alias("html"))
-    kind = rows.schema["id"].dataType.simpleString()
-    return (rows.mapInArrow(extract, f"id {kind}, url string, text string")
+    return (rows.mapInArrow(extract, with_id(rows, "url string, text string"))
             .withColumnsRenamed({"id": id_col, "url": url_col}))

@@ -9,62 +9,84 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 TRAINING_ROWS = 20_000
-MARKER_WORDS = 96
-FEWEST_DOCUMENTS = 5
+MARKERS = 64
+FEWEST_DOCUMENTS = 20
+# A marker is at least so many times as frequent in one domain as over all.
+LIFT = 3
+# Stands for a text of which fewer than a third of the tokens differ.
+REPEATS = " repeats"
 MOST_STEPS = 40
 TOLERANCE = 1e-4
 
 
-def _words(text: Column) -> Column:
-    return F.filter(F.split(F.lower(F.coalesce(text, F.lit(""))), r"\s+"), lambda w: w != "")
+def _tokens(text: Column) -> Column:
+    """Lower-case words and runs of other visible characters."""
+    return F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(r"[\p{L}\p{N}]+|[^\p{L}\p{N}\s]+"), F.lit(0))
 
 
-def domain_posteriors(docs: DataFrame, labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                      domain_col: str = "domain") -> tuple[DataFrame, list[str]]:
-    """Per document its id, ``tokens`` (its number of words) and ``posteriors``, one per domain in the returned order.
+def _signs(tokens: Column) -> Column:
+    """What a text shows of its domain: its different tokens, and whether they repeat a lot."""
+    different = F.array_distinct(tokens)
+    return F.when(3 * F.size(different) < F.size(tokens), F.array_append(different, F.lit(REPEATS))).otherwise(different)
 
-    A naive Bayes classifier learns from at most ``TRAINING_ROWS`` labelled documents, picked by a hash of
-    the id. It looks at which of the ``MARKER_WORDS`` most telling words a text holds. Null and
-    empty texts have no words and get the posteriors of a text without markers.
+
+class DomainModel:
+    """Naive Bayes over marker tokens, as constants for column expressions."""
+
+    def __init__(self, domains: list[str], sizes: np.ndarray, markers: dict[str, np.ndarray]):
+        self.domains = domains
+        self.prior = np.log((sizes + 1) / (sizes.sum() + len(sizes)))
+        self.shares = {sign: (counts + 0.5) / (sizes + 1) for sign, counts in markers.items()}
+        self.absent = sum((np.log1p(-share) for share in self.shares.values()), self.prior)
+
+    def score(self, docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+        """Per input row its id, ``tokens`` (words and runs of symbols) and ``posteriors``, one per domain.
+
+        Null and empty texts have no tokens and count as texts without markers. Every row is
+        returned, repeated ones too.
+        """
+        def constant(values: np.ndarray) -> Column:
+            return F.array(*[F.lit(float(x)) for x in values])
+
+        signs = F.array(*[F.lit(sign) for sign in self.shares]).cast("array<string>")
+        logs = constant(self.prior)
+        if self.shares:
+            table = F.create_map(*[x for sign, share in self.shares.items() for x in (F.lit(sign), constant(np.log(share)))])
+            held = F.aggregate("seen", logs, lambda total, sign: F.zip_with(total, table[sign], lambda a, b: a + b))
+            logs = F.when(F.size("seen") > 0, held).otherwise(constant(self.absent))
+        odds = F.transform("logs", lambda x: F.exp(x - F.array_max("logs")))
+        total = F.aggregate("odds", F.lit(0.0), lambda a, b: a + b)
+        return (docs.select(F.col(id_col).alias("id"), _tokens(F.col(text_col)).alias("tokens"))
+                .select("id", F.size("tokens").cast("long").alias("tokens"), F.array_intersect(_signs(F.col("tokens")), signs).alias("seen"))
+                .select("id", "tokens", logs.alias("logs")).select("id", "tokens", odds.alias("odds"))
+                .select(F.col("id").alias(id_col), "tokens", F.transform("odds", lambda x: x / total).alias("posteriors")))
+
+
+def learn_domains(docs: DataFrame, labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                  domain_col: str = "domain") -> DomainModel:
+    """Learn to tell domains apart from at most ``TRAINING_ROWS`` labelled documents, picked by a hash of the id.
+
+    The model looks for the ``MARKERS`` tokens that tell most. A text is judged by those it holds, or
+    by the absence of all. Null ids and domains are passed over; without any label ``ValueError`` is raised.
     """
     known = (labelled.where(F.col(domain_col).isNotNull() & F.col(id_col).isNotNull()).dropDuplicates([id_col])
              .select(id_col, F.col(domain_col).cast("string").alias("domain")))
-    sample = F.broadcast(known.orderBy(F.xxhash64(id_col), id_col).limit(TRAINING_ROWS))
-    texts = docs.select(id_col, text_col).join(sample, id_col).select("domain", F.array_distinct(_words(F.col(text_col))).alias("words"))
-    # The blank stands for the document itself, so that its counts are the sizes of the domains.
-    held = texts.select("domain", F.explode(F.concat("words", F.array(F.lit(" ")))).alias("word")).groupBy("word").pivot(
-        "domain", domains := [r[0] for r in known.select("domain").distinct().orderBy("domain").collect()]).count().na.fill(0)
+    domains = [r[0] for r in known.select("domain").distinct().orderBy("domain").collect()]
     if not domains:
         raise ValueError("no labelled document")
-    sizes = held.where(F.col("word") == " ").first()
-    sizes = np.array([sizes[d] if sizes else 0 for d in domains], float)
-
-    def share(domain: str) -> Column:
-        return (F.col(f"`{domain}`") + 0.5) / (float(sizes[domains.index(domain)]) + 1)
-
-    overall = sum((F.col(f"`{d}`") for d in domains), F.lit(0))
-    mean = (overall + 0.5) / (float(sizes.sum()) + 1)
-    telling = sum((sizes[i] * (share(d) * F.log(share(d) / mean) + (1 - share(d)) * F.log((1 - share(d)) / (1 - mean)))
-                   for i, d in enumerate(domains)), F.lit(0.0))
-    markers = (held.where((F.col("word") != " ") & (overall >= FEWEST_DOCUMENTS))
-               .orderBy(telling.desc(), "word").limit(MARKER_WORDS).collect())
-    start = np.log((sizes + 1) / (sizes.sum() + len(sizes)))
-    weights = {}
-    for row in markers:
-        p = (np.array([row[d] for d in domains]) + 0.5) / (sizes + 1)
-        start = start + np.log1p(-p)
-        weights[row["word"]] = np.log(p) - np.log1p(-p)
-
-    words = _words(F.col(text_col))
-    seen = F.array_intersect(F.col("words"), F.array(*[F.lit(w) for w in weights]).cast("array<string>"))
-    table = F.create_map(*[x for w, v in weights.items() for x in (F.lit(w), F.array(*[F.lit(float(y)) for y in v]))])
-    begin = F.array(*[F.lit(float(x)) for x in start])
-    logs = F.aggregate("seen", begin, lambda total, w: F.zip_with(total, table[w], lambda a, b: a + b)) if weights else begin
-    scored = (docs.select(id_col, words.alias("words")).select(id_col, F.size("words").cast("long").alias("tokens"), seen.alias("seen"))
-              .select(id_col, "tokens", logs.alias("logs"))
-              .select(id_col, "tokens", F.transform("logs", lambda x: F.exp(x - F.array_max("logs"))).alias("odds")))
-    total = F.aggregate("odds", F.lit(0.0), lambda a, b: a + b)
-    return scored.select(id_col, "tokens", F.transform("odds", lambda x: x / total).alias("posteriors")), domains
+    sample = F.broadcast(known.orderBy(F.xxhash64(id_col), id_col).limit(TRAINING_ROWS))
+    found = {r[0]: r[1] for r in docs.select(id_col).join(sample, id_col).groupBy("domain").count().collect()}
+    sizes = np.array([found.get(domain, 0) for domain in domains], float)
+    signs = (docs.select(id_col, text_col).join(sample, id_col).select("domain", _tokens(F.col(text_col)).alias("tokens"))
+             .select("domain", F.explode(_signs(F.col("tokens"))).alias("sign")))
+    counts = [F.count(F.when(F.col("domain") == domain, 1)).alias(f"n{i}") for i, domain in enumerate(domains)]
+    mean = (F.col("n") + 0.5) / float(sizes.sum() + 1)
+    shares = [(F.col(f"n{i}") + 0.5) / float(sizes[i] + 1) for i in range(len(domains))]
+    telling = sum((float(size) * share * F.log(share / mean) for size, share in zip(sizes, shares, strict=True)), F.lit(0.0))
+    markers = (signs.groupBy("sign").agg(F.count("*").alias("n"), *counts)
+               .where((F.col("n") >= FEWEST_DOCUMENTS) & (F.greatest(*shares, F.lit(0.0)) >= LIFT * mean))
+               .orderBy(telling.desc(), "sign").limit(MARKERS).collect())
+    return DomainModel(domains, sizes, {row["sign"]: np.array(row[2:], float) for row in markers})
 
 
 def fit_rates(posteriors: DataFrame, targets: list[float], total: float | None = None) -> tuple[Column, list[float]]:

@@ -10,12 +10,15 @@ from pyspark.sql import functions as F
 from barsmith.llm import language
 from barsmith.llm.decontamination import find_benchmark_passages, is_contaminated
 from barsmith.llm.main_text import extract_main_text
+from barsmith.llm.mixing import DomainModel, fit_rates, learn_domains
+from barsmith.llm.near_duplicates import near_duplicate_classes
 from barsmith.llm.personal_data import BASE_KINDS as PERSONAL_KINDS
 from barsmith.llm.personal_data import find_personal_data
 from barsmith.llm.secrets import BASE_KINDS as SECRET_KINDS
 from barsmith.llm.secrets import scan_versions
 from barsmith.llm.spans import count_of, span_list
 from barsmith.llm.token_shards import read_token_shards, write_token_shards
+from barsmith.llm.vector_search import top_k
 from barsmith.llm.warc import read_archives, write_archives
 from barsmith.session import new_run_folder
 
@@ -95,3 +98,40 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     archives = write_archives(spark, _table(spark, folder, "pages"), new_run_folder(spark, "web-archives"))
     return read_archives(archives, with_payload=False).select(
         "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The five best matches, by inner product, of every fiftieth embedding among all others."""
+    return top_k(_table(spark, folder, "embeddings"), F.col("vec_id") % 50 == 0, k=5)
+
+
+# Shares of all words that each kind of document should hold.
+DOMAIN_TARGETS = {"clean": 0.94, "poor": 0.05, "toxic": 0.01}
+
+
+def labelled_domains(labels: DataFrame) -> DataFrame:
+    """Judged documents as toxic, poor or clean."""
+    domain = F.when(F.col("toxic") == 1, "toxic").when(F.col("quality") == 0, "poor").when(F.col("quality") == 1, "clean")
+    return labels.select("doc_id", domain.alias("domain"))
+
+
+def fitted_rates(spark: SparkSession, docs: DataFrame, folder: str) -> tuple[DataFrame, DomainModel, Column]:
+    """The table of tokens and posteriors per document, the model behind it, and the rate column that fits the targets."""
+    model = learn_domains(docs, labelled_domains(_table(spark, folder, "labels")))
+    work = new_run_folder(spark, "domain-posteriors")
+    model.score(docs).write.parquet(work)
+    posteriors = spark.read.parquet(work)
+    return posteriors, model, fit_rates(posteriors, [DOMAIN_TARGETS[domain] for domain in model.domains])[0]
+
+
+def document_rates(spark: SparkSession, folder: str) -> DataFrame:
+    """The rate at which every document enters a mix with the target shares of clean, poor and toxic words."""
+    posteriors, model, rate = fitted_rates(spark, _table(spark, folder, "documents"), folder)
+    return posteriors.select("doc_id", "tokens", rate.alias("rate"),
+                             *[F.col("posteriors")[k].alias(f"p_{domain}") for k, domain in enumerate(model.domains)])
+
+
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's class of near copies, named after its smallest id."""
+    found = near_duplicate_classes(spark, _table(spark, folder, "documents"), new_run_folder(spark, "near-duplicates"))
+    return found.select("doc_id", "n_shingles", "component_id")
