@@ -17,8 +17,8 @@ from barsmith.session import build_session
 
 
 def _ingest(args) -> None:
-    from barsmith.sources.topics import read_topic_log, stream_kafka, stream_topic_log
-    from barsmith.streaming.ingest import IngestPaths, record_start_positions, run_ingest, start_ingest
+    from barsmith.sources.topics import stream_kafka, stream_topic_log
+    from barsmith.streaming.ingest import IngestPaths, first_start_time, run_ingest, start_ingest
 
     spark = build_session(args.master)
     watchlist = spark.read.parquet(args.watchlist)
@@ -26,16 +26,15 @@ def _ingest(args) -> None:
     if args.kafka:
         topics = [r["topic"] for r in watchlist.selectExpr("concat(symbol, '_topic') AS topic").distinct().collect()]
         offsets = "earliest" if args.mode == "initial" else "latest"
-        query = start_ingest(spark, stream_kafka(spark, args.kafka, topics, offsets), watchlist, paths,
+        query = start_ingest(spark, stream_kafka(spark, args.kafka, topics, offsets, args.batch_messages), watchlist, paths,
                              available_now=args.once)
         query.awaitTermination()
     elif args.once:
-        run_ingest(spark, args.topics, watchlist, paths, mode=args.mode, first_start=args.first_start)
+        run_ingest(spark, args.topics, watchlist, paths, mode=args.mode, first_start=args.first_start,
+                   max_files_per_trigger=args.batch_files)
     else:
-        positions = record_start_positions(spark, read_topic_log(spark, args.topics), paths, args.mode,
-                                           args.first_start)
-        query = start_ingest(spark, stream_topic_log(spark, args.topics), watchlist, paths,
-                             start_positions=positions)
+        since = first_start_time(spark, paths, args.mode, args.first_start)
+        query = start_ingest(spark, stream_topic_log(spark, args.topics, args.batch_files), watchlist, paths, since=since)
         query.awaitTermination()
 
 
@@ -57,7 +56,9 @@ def main(argv: list[str] | None = None) -> None:
     ingest.add_argument("--watchlist", required=True)
     ingest.add_argument("--work", required=True, help="folder for store, quarantine, audit and checkpoint")
     ingest.add_argument("--mode", choices=["initial", "append"], default="initial")
-    ingest.add_argument("--first-start", default=None, help="UTC time of the first start (append mode, folders)")
+    ingest.add_argument("--first-start", default=None, help="append mode on folders: read messages from this UTC time on (default: now)")
+    ingest.add_argument("--batch-files", type=int, default=1000, help="most files of a micro-batch (folders)")
+    ingest.add_argument("--batch-messages", type=int, default=10_000_000, help="most messages of a micro-batch (Kafka)")
     ingest.add_argument("--once", action="store_true")
     ingest.set_defaults(run=_ingest)
     publish = sub.add_parser("publish", help="daily: validate landed documents and publish their bars")

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, functions as F
 
 # The one accepted layout of a bar-time text: yyyy-MM-dd HH:mm:ss.
-BAR_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
+BAR_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -33,4 +33,4 @@ def bar_month(ts: Column | str) -> Column:
 
 def bound_text(day: Column | str) -> Column:
     """A date written as the midnight bound text ``yyyy-MM-dd 00:00:00``."""
-    return F.date_format(midnight(day), "yyyy-MM-dd HH:mm:ss")
+    return F.concat(F.to_date(_col(day)).cast("string"), F.lit(" 00:00:00"))

@@ -1,27 +1,9 @@
-"""Join helpers that decide broadcasting from a measured size."""
+"""Lookups of declared symbols, joined without hints so that the planner picks the strategy."""
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, functions as F
 
-# Largest row count of a lookup side that is shipped to every executor.
-BROADCAST_ROW_LIMIT = 2_000_000
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """``df`` marked for broadcast when it holds at most ``max_rows`` rows.
-
-    The side is persisted and counted first, so the decision rests on its real
-    size. Above the limit it is returned unmarked and the planner shuffles both
-    sides (adaptive execution then splits skewed keys).
-    """
-    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
-    if kept.count() <= max_rows:
-        return F.broadcast(kept)
-    return kept
-
-
 def declared_symbols(watchlist: DataFrame) -> DataFrame:
     """Distinct declared symbols, upper-cased, as column ``declared_symbol``."""
     return watchlist.select(F.upper("symbol").alias("declared_symbol")).where(

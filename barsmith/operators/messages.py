@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
+from barsmith.functions.jsontext import json_object
 from barsmith.functions.names import symbol_from_topic
 from barsmith.functions.numbers import with_coerced_numbers
 from barsmith.functions.timeparse import bar_month, parse_bar_time
@@ -30,15 +31,14 @@ def subscribe(messages: DataFrame, watchlist: DataFrame) -> DataFrame:
 def decode(messages: DataFrame) -> DataFrame:
     """Add ``value_text``, ``is_json`` and the nine wire fields as text.
 
-    A value that is null, empty or not a JSON object gives ``is_json`` false
+    A value that is null, empty or not one UTF-8 JSON object gives ``is_json`` false
     and null fields. Absent members and JSON nulls are null; strings are kept
-    exactly; JSON numbers keep their text. Other members are ignored.
+    exactly; JSON numbers keep their literal. Other members are ignored.
     """
     text = F.col("value").cast("string")
-    is_json = F.json_object_keys(text).isNotNull()
-    record = F.from_json(text, WIRE_SCHEMA)
-    out = with_broker_time(messages).withColumn("value_text", text).withColumn("is_json", is_json)
-    out = out.withColumn("_rec", F.when(F.col("is_json"), record))
+    record = F.when(F.is_valid_utf8(text), json_object(text, WIRE_SCHEMA.simpleString()))
+    out = with_broker_time(messages).withColumn("value_text", text).withColumn("_rec", record)
+    out = out.withColumn("is_json", F.col("_rec").isNotNull())
     return out.select("*", *[F.col("_rec")[f].alias(f) for f in WIRE_FIELDS]).drop("_rec")
 
 

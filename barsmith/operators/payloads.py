@@ -10,9 +10,10 @@ entries are exploded in the task that parsed it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, Window, functions as F
 
 from barsmith.functions.ids import bar_id
+from barsmith.functions.jsontext import json_object
 from barsmith.functions.names import topic_for
 from barsmith.schemas import WIRE_FIELDS
 
@@ -38,7 +39,7 @@ def series_key(interval: F.Column) -> F.Column:
 def _parsed(payloads: DataFrame) -> DataFrame:
     # Each level is parsed once into its own column: the body, then the series
     # and metadata members of it.
-    top = payloads.withColumn("_top", _members(F.col("body")))
+    top = payloads.withColumn("_top", json_object(F.col("body"), _TEXT_MAP))
     levels = top.withColumn(
         "_series", _members(F.try_element_at(F.col("_top"), series_key(F.col("bar_interval"))))
     ).withColumn("_meta", _members(F.try_element_at(F.col("_top"), F.lit(META_KEY))))
@@ -134,14 +135,30 @@ def format_bars(payloads: DataFrame, keep: tuple[str, ...] = ("request_symbol",
     return kept.select(*keep, *[fields[f].alias(f) for f in WIRE_FIELDS])
 
 
-def encode(records: DataFrame) -> DataFrame:
-    """Wire records as UTF-8 JSON text addressed to the requested symbol's topic.
+def in_landing_order(payloads: DataFrame) -> DataFrame:
+    """Add ``tie``, which orders documents landed at one instant by body text.
+
+    Only documents of one metadata symbol can deliver the same bar, so only those are
+    ranked together; the symbol is read with a path lookup, not a full parse.
+    """
+    meta_symbol = F.get_json_object("body", f"$['{META_KEY}']['{SYMBOL_KEY}']")
+    return payloads.withColumn("tie", F.dense_rank().over(Window.partitionBy("fetched_at", meta_symbol).orderBy("body")))
+
+
+def published_records(payloads: DataFrame) -> DataFrame:
+    """Encoded bars of all usable documents with their place in the order of landing."""
+    bars = format_bars(in_landing_order(payloads), keep=("request_symbol", "fetched_at", "tie"))
+    return encode(bars.withColumnRenamed("fetched_at", "published_at"), keep=("published_at", "tie"))
+
+
+def encode(records: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Wire records as UTF-8 JSON text addressed to the requested symbol's topic, with the columns of ``keep``.
 
     Every one of the nine members is written, nulls included.
     """
     value = F.to_json(F.struct(*WIRE_FIELDS), {"ignoreNullFields": "false"})
     return records.select(topic_for("request_symbol").alias("topic"), F.col("id").alias("key_text"),
-                          value.alias("value"))
+                          value.alias("value"), *keep)
 
 
 def symbol_mismatch(payloads: DataFrame) -> DataFrame:

@@ -1,19 +1,19 @@
-"""The bar store: Parquet partitioned by (symbol, month), upserted by (symbol, id).
+"""The bar store: versions of bars in Parquet, partitioned by (symbol, month), read as one row per (symbol, id).
 
-An upsert rewrites only the (symbol, month) partitions that a batch touches.
-The winner of each (symbol, id) is chosen by its version, never by arrival
-order, so re-applying a batch changes nothing. Bar ids are made from the
-symbol and bar time, so a bar never changes month.
+An upsert only adds files to the partitions it touches, and readers keep the greatest
+version of each bar. Nothing is overwritten, so a run that dies at any moment loses no bar,
+a batch that is written again changes nothing, and a bar whose time moves to another
+month still counts once.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql import types as T
 
 from barsmith.operators.messages import latest_versions
 from barsmith.schemas import STORED_BAR_COLUMNS, STORED_BAR_SCHEMA
+from barsmith.session import path_exists
 
 STORE_SCHEMA = T.StructType(
     list(STORED_BAR_SCHEMA.fields)
@@ -24,13 +24,6 @@ STORE_SCHEMA = T.StructType(
 PARTITION_COLUMNS = ["symbol", "month"]
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hpath))
-
-
 def with_versions(bars: DataFrame) -> DataFrame:
     """Bars in store layout; missing version columns are null (older than any message)."""
     cols = []
@@ -42,77 +35,26 @@ def with_versions(bars: DataFrame) -> DataFrame:
     return bars.select(*cols)
 
 
-def read_store(spark: SparkSession, path: str) -> DataFrame:
-    """The store with its version columns; empty when nothing was written yet."""
+def read_versions(spark: SparkSession, path: str) -> DataFrame:
+    """All stored versions; empty when nothing was written yet."""
     if not path_exists(spark, path):
         return spark.createDataFrame([], STORE_SCHEMA)
     return spark.read.schema(STORE_SCHEMA).parquet(path)
 
 
 def stored_bars(spark: SparkSession, path: str) -> DataFrame:
-    """The store as bars: one row per (symbol, id), without version columns."""
-    return read_store(spark, path).select(*STORED_BAR_COLUMNS)
+    """The store as bars: the greatest version of each (symbol, id). Filters on symbol prune partitions."""
+    return latest_versions(read_versions(spark, path)).select(*STORED_BAR_COLUMNS)
 
 
-def write_partitions(bars: DataFrame, path: str) -> None:
-    """Overwrite exactly the (symbol, month) partitions present in ``bars``.
+def upsert(path: str, bars: DataFrame) -> None:
+    """Add ``bars`` to the store at ``path``.
 
-    Rows are clustered by partition first, so each partition is written by
-    one task into one file; a partition's size is bounded by the calendar.
+    A repeated (symbol, id) counts as the version with the greatest (v_time, v_partition,
+    v_offset); rows without a version, loaded from an older store, lose to any other.
+    Rows are clustered by partition first, so each batch adds one file per (symbol, month).
     """
-    (with_versions(bars).repartition(*PARTITION_COLUMNS)
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*PARTITION_COLUMNS).parquet(path))
-
-
-# Largest number of (symbol, month) partitions named in a pruning filter; a
-# batch touching more reads the store through a semi-join instead.
-PRUNING_KEY_LIMIT = 20_000
-
-
-def touched_partitions(store: DataFrame, keys: list[tuple[str, str]]) -> DataFrame:
-    """Rows of the given (symbol, month) partitions, pruned when the store is listed."""
-    if not keys:
-        return store.limit(0)
-    wanted_symbols = sorted({s for s, _ in keys})
-    wanted = sorted(f"{s}\u0000{m}" for s, m in keys)
-    return store.where(F.col("symbol").isin(wanted_symbols)
-                       & F.concat(F.col("symbol"), F.lit("\u0000"), F.col("month")).isin(wanted))
-
-
-def upsert(spark: SparkSession, path: str, incoming: DataFrame) -> None:
-    """Merge ``incoming`` bars into the store at ``path``.
-
-    A repeated (symbol, id) keeps the version with the greatest
-    (v_time, v_partition, v_offset); rows without a version (loaded from an
-    older store) lose to any versioned row. New ids are added; untouched
-    partitions are neither read nor written: the touched (symbol, month)
-    keys, one per partition the batch writes, become a filter on the
-    partition columns so the store scan lists only those folders.
-
-    The merge reads the touched partitions and overwrites them in one job:
-    dynamic partition overwrite writes the new files to a staging area and
-    swaps the partitions only when the job commits, after every read has
-    finished, so a failed or retried task still sees the old files.
-    """
-    if not path_exists(spark, path):
-        # Nothing stored yet: the batch, one version per bar, is the store.
-        write_partitions(latest_versions(with_versions(incoming)), path)
-        return
-    incoming = with_versions(incoming).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        touched = incoming.select(*PARTITION_COLUMNS).distinct()
-        keys = [(r["symbol"], r["month"]) for r in touched.limit(PRUNING_KEY_LIMIT + 1).collect()]
-        if not keys:
-            return
-        existing = read_store(spark, path)
-        if len(keys) <= PRUNING_KEY_LIMIT:
-            current = touched_partitions(existing, keys)
-        else:
-            current = existing.join(touched, PARTITION_COLUMNS, "left_semi")
-        write_partitions(latest_versions(current.unionByName(incoming)), path)
-    finally:
-        incoming.unpersist()
+    with_versions(bars).repartition(*PARTITION_COLUMNS).write.mode("append").partitionBy(*PARTITION_COLUMNS).parquet(path)
 
 
 def keep_newer(old: DataFrame, new: DataFrame) -> DataFrame:
@@ -126,7 +68,3 @@ def routed_tables(bars: DataFrame) -> DataFrame:
     """What each symbol table holds per month: bars and first and last bar time."""
     return (bars.groupBy(F.concat(F.lit("stock_"), F.lower("symbol")).alias("table_name"), "month")
             .agg(F.count(F.lit(1)).alias("bars"), F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts")))
-
-
-__all__ = ["STORE_SCHEMA", "read_store", "stored_bars", "write_partitions", "upsert", "touched_partitions",
-           "keep_newer", "routed_tables", "path_exists", "with_versions"]

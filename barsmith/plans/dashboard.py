@@ -23,6 +23,12 @@ def _bars(spark: SparkSession, data_dir: str) -> DataFrame:
     return B.usable_bars(tables.bar_store(spark, data_dir))
 
 
+def _table_bars(spark: SparkSession, data_dir: str, symbol: str) -> DataFrame:
+    # The table is named after the lower-cased symbol, so the filter reaches the Parquet scan.
+    store = tables.bar_store(spark, data_dir)
+    return B.usable_bars(store.where(F.col("table_name") == f"stock_{symbol.lower()}"))
+
+
 def _bars_between(spark: SparkSession, data_dir: str, start: str, end: str,
                   include_end_day: bool = False) -> DataFrame:
     store = B.store_text_range(tables.bar_store(spark, data_dir), start, end, include_end_day)
@@ -31,12 +37,12 @@ def _bars_between(spark: SparkSession, data_dir: str, start: str, end: str,
 
 def symbol_scan(spark: SparkSession, data_dir: str, symbol: str = P.SCAN_SYMBOL) -> DataFrame:
     """All stored bars of one symbol named in any letter case, ids kept for ordering."""
-    return B.symbol_scan(_bars(spark, data_dir), symbol)
+    return B.symbol_scan(_table_bars(spark, data_dir, symbol), symbol)
 
 
 def preview(spark: SparkSession, data_dir: str, symbol: str = P.PREVIEW_SYMBOL, rows: int = 10) -> DataFrame:
     """The first ten bars of one symbol by (ts, id)."""
-    return B.preview(_bars(spark, data_dir), symbol, rows)
+    return B.preview(_table_bars(spark, data_dir, symbol), symbol, rows)
 
 
 def list_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -190,13 +196,11 @@ def sort_by_time(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _in_default_range(bars: DataFrame) -> DataFrame:
-    # Per-symbol cutoff from a partial aggregation; the lookup is one row per
-    # symbol and is broadcast only after its size has been measured.
+    # Per-symbol cutoff from a partial aggregation, one row per symbol.
     from barsmith.functions.timeparse import midnight
-    from barsmith.operators.joins import bounded_broadcast
 
     cutoff = bars.groupBy("symbol").agg(midnight(F.max("ts")).alias("_cutoff"))
-    return bars.join(bounded_broadcast(cutoff), "symbol").where(F.col("ts") <= F.col("_cutoff")).drop("_cutoff")
+    return bars.join(cutoff, "symbol").where(F.col("ts") <= F.col("_cutoff")).drop("_cutoff")
 
 
 def close_series(spark: SparkSession, data_dir: str) -> DataFrame:

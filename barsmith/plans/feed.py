@@ -2,25 +2,25 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window, functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from barsmith.functions.ids import bar_id
 from barsmith.functions.numbers import with_coerced_numbers
 from barsmith.functions.timeparse import bar_month, parse_bar_time
 from barsmith.operators import payloads as PL
 from barsmith.operators.joins import declared_symbols
-from barsmith.operators.store import write_partitions, stored_bars
+from barsmith.operators.store import stored_bars, upsert
 from barsmith.plans import params as P
 from barsmith.schemas import NUMBER_FIELDS, STORED_BAR_COLUMNS, WIRE_FIELDS, WIRE_SCHEMA
 from barsmith.session import apply_runtime_conf, new_run_folder
 from barsmith.sources import tables
 from barsmith.sources.quote_service import replay_documents
-from barsmith.sources.topics import publish_to_folders
+from barsmith.sources.topics import publish_to_folders, read_topic_log
 
 
 def _payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     apply_runtime_conf(spark)
-    return tables.spread(tables.feed_payloads(spark, data_dir))
+    return tables.feed_payloads(spark, data_dir)
 
 
 def months_between(first: str, last: str) -> F.Column:
@@ -110,7 +110,7 @@ def publish_payloads(spark: SparkSession, payloads: DataFrame, topic_folder: str
     validation and skipped while the others are published.
     """
     apply_runtime_conf(spark)
-    publish_to_folders(PL.encode(PL.format_bars(payloads)), topic_folder)
+    publish_to_folders(PL.published_records(payloads), topic_folder)
     return PL.record_counts(payloads)
 
 
@@ -118,7 +118,7 @@ def _published(spark: SparkSession, data_dir: str) -> DataFrame:
     run = new_run_folder(spark, "publish")
     audit = publish_payloads(spark, _payloads(spark, data_dir), run + "/topics")
     audit.write.mode("errorifexists").parquet(run + "/audit")
-    return spark.read.parquet(run + "/topics")
+    return read_topic_log(spark, run + "/topics")
 
 
 def topic_publish(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -144,20 +144,12 @@ def checked_entries(payloads: DataFrame, watchlist: DataFrame) -> DataFrame:
     ``bad_timestamp`` (the bar time is no real ``yyyy-MM-dd HH:mm:ss``),
     ``bad_number`` (a number text is not a finite number; empty or null is 0.0),
     ``unknown_symbol`` (the upper-cased metadata symbol is not declared).
-    Documents are ranked once by body among those landed at the same instant
-    for the same metadata symbol (only those can deliver the same bar, whose
-    id hashes that exact symbol text), so bodies never travel with their
-    entries; the rank's shuffle also spreads the documents over tasks before
-    they are parsed. The symbol is read with a streaming path lookup, not a
-    full parse.
+    Documents are ranked once, so bodies never travel with their entries.
     """
-    meta_symbol = F.get_json_object("body", "$['Meta Data']['2. Symbol']")
-    ranked = payloads.withColumn(
-        "_tie", F.dense_rank().over(Window.partitionBy("fetched_at", meta_symbol).orderBy("body")))
-    entries = PL.entries(ranked)
+    entries = PL.entries(PL.in_landing_order(payloads))
     values = {name: F.col("_values").getItem(key) for name, key in PL.VALUE_KEYS.items()}
     recs = entries.select(
-        "request_symbol", "month", "fetched_at", "_tie", "bar_time", "is_object", "kept",
+        "request_symbol", "month", "fetched_at", "tie", "bar_time", "is_object", "kept",
         F.upper("meta_symbol").alias("symbol"), bar_id("meta_symbol", "bar_time").alias("id"),
         parse_bar_time("bar_time").alias("ts"), F.col("meta_time_zone").alias("time_zone"),
         *[v.alias(n) for n, v in values.items()])
@@ -179,7 +171,7 @@ def payload_bars_from(checked: DataFrame) -> DataFrame:
     bars = checked.where(F.col("reason").isNull()).withColumn("month", F.col("month_of_bar"))
     value_cols = ["ts", "time_zone", *NUMBER_FIELDS, "month"]
     agg = bars.groupBy("symbol", "id").agg(
-        F.max_by(F.struct(*value_cols), F.struct("fetched_at", "_tie")).alias("v"))
+        F.max_by(F.struct(*value_cols), F.struct("fetched_at", "tie")).alias("v"))
     return agg.select("symbol", "id", *[F.col("v")[c].alias(c) for c in value_cols])
 
 
@@ -215,5 +207,5 @@ def backfill_payloads_to_store(spark: SparkSession, data_dir: str, store_dir: st
     payloads = tables.feed_payloads(spark, data_dir)
     checked = checked_entries(payloads, tables.watchlist(spark, data_dir))
     payload_quarantine(payloads, checked).write.mode("errorifexists").parquet(store_dir + "_quarantine")
-    write_partitions(payload_bars_from(checked), store_dir)
+    upsert(store_dir, payload_bars_from(checked))
     return stored_bars(spark, store_dir).select(*STORED_BAR_COLUMNS)

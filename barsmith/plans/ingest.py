@@ -1,49 +1,34 @@
 """Ingest jobs: the streaming consumer, its restart and start modes, and the store writers.
 
-Stream jobs replay the landed topic log: it is first written into one folder
-per topic (the layout the publish job produces), then consumed by the same
-Structured Streaming query that serves live topics, and the resulting store
-is read back.
+Stream jobs read the landed topic log with the same Structured Streaming query that
+serves live topics, and return the resulting store.
 """
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from barsmith.functions.names import table_name_for
 from barsmith.operators import bars as B
 from barsmith.operators import messages as M
 from barsmith.operators.joins import declared_topics
-from barsmith.operators.store import keep_newer, routed_tables, stored_bars, upsert, write_partitions
+from barsmith.operators.store import keep_newer, routed_tables, stored_bars, upsert
 from barsmith.plans import params as P
-from barsmith.plans.feed import payload_bars
+from barsmith.plans.feed import payload_bars, publish_payloads
 from barsmith.plans.topic_log import ingested_bars
 from barsmith.session import apply_runtime_conf, new_run_folder
 from barsmith.sources import tables
-from barsmith.sources.topics import land_topic_log, stream_topic_log
+from barsmith.sources.topics import stream_topic_log
 from barsmith.streaming.ingest import IngestPaths, run_ingest
 
 
-def _landed(spark: SparkSession, data_dir: str, run: str) -> str:
-    folder = f"{run}/topics"
-    land_topic_log(tables.bar_messages(spark, data_dir), folder)
-    return folder
-
-
-def _file_count(spark: SparkSession, folder: str) -> int:
-    return len(spark.read.parquet(folder).inputFiles())
-
-
 def stream_ingest(spark: SparkSession, data_dir: str, mode: str = "initial", first_start: str | None = None,
                   max_files_per_trigger: int | None = None) -> DataFrame:
     """Consume the declared symbols' topics as a stream into the bar store and return the store."""
     apply_runtime_conf(spark)
     run = new_run_folder(spark, "stream_ingest")
-    folder = _landed(spark, data_dir, run)
     paths = IngestPaths(f"{run}/ingest")
-    run_ingest(spark, folder, tables.watchlist(spark, data_dir), paths, mode=mode, first_start=first_start,
+    run_ingest(spark, tables.stream_path(data_dir, "bar_messages"), tables.watchlist(spark, data_dir), paths, mode=mode, first_start=first_start,
                max_files_per_trigger=max_files_per_trigger)
     return stored_bars(spark, paths.store)
 
@@ -54,20 +39,24 @@ def stream_start_mode(spark: SparkSession, data_dir: str, mode: str = "append",
     return stream_ingest(spark, data_dir, mode=mode, first_start=first_start)
 
 
+RESUME_PARTS = 8
+
+
 def stream_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stop the ingest after its first committed micro-batch, restart it on the same checkpoint, finish.
 
-    Returns the store after the restart, which equals an uninterrupted run.
+    The log is landed in parts first, so that there is something left after the stop even
+    where it came as a single file. Returns the store after the restart, which equals an
+    uninterrupted run.
     """
     apply_runtime_conf(spark)
     run = new_run_folder(spark, "stream_resume")
-    folder = _landed(spark, data_dir, run)
-    per_trigger = max(1, math.ceil(_file_count(spark, folder) / 3))
+    parts = tables.bar_messages(spark, data_dir).repartition(RESUME_PARTS)
+    parts.write.parquet(f"{run}/log")
     wl = tables.watchlist(spark, data_dir)
     paths = IngestPaths(f"{run}/ingest")
-    finished = run_ingest(spark, folder, wl, paths, max_files_per_trigger=per_trigger, stop_after=1)
-    if not finished:
-        run_ingest(spark, folder, wl, paths, max_files_per_trigger=per_trigger)
+    run_ingest(spark, f"{run}/log", wl, paths, max_files_per_trigger=RESUME_PARTS // 2, stop_after=1)
+    run_ingest(spark, f"{run}/log", wl, paths, max_files_per_trigger=RESUME_PARTS // 2)
     return stored_bars(spark, paths.store)
 
 
@@ -75,10 +64,9 @@ def stream_batch_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Audit rows of the ingest stream: batch id, records and one sample record id per micro-batch."""
     apply_runtime_conf(spark)
     run = new_run_folder(spark, "stream_batch_metrics")
-    folder = _landed(spark, data_dir, run)
-    per_trigger = max(1, math.ceil(_file_count(spark, folder) / 4))
     paths = IngestPaths(f"{run}/ingest")
-    run_ingest(spark, folder, tables.watchlist(spark, data_dir), paths, max_files_per_trigger=per_trigger)
+    run_ingest(spark, tables.stream_path(data_dir, "bar_messages"), tables.watchlist(spark, data_dir), paths,
+               max_files_per_trigger=1)
     return spark.read.schema("records bigint, sample_id string, batch_id bigint").parquet(paths.batches).select(
         "batch_id", "records", "sample_id")
 
@@ -86,8 +74,8 @@ def stream_batch_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 def topic_subscribe(spark: SparkSession, data_dir: str) -> DataFrame:
     """The declared symbols' topics read as one unbounded stream of raw messages, sunk and read back."""
     run = new_run_folder(spark, "topic_subscribe")
-    folder = _landed(spark, data_dir, run)
-    stream = stream_topic_log(spark, folder).join(declared_topics(tables.watchlist(spark, data_dir)), "topic",
+    log = stream_topic_log(spark, tables.stream_path(data_dir, "bar_messages"))
+    stream = log.join(declared_topics(tables.watchlist(spark, data_dir)), "topic",
                                                   "left_semi")
     query = (stream.select("topic", "partition", "offset", "key", "value", "timestamp")
              .writeStream.format("parquet").option("path", f"{run}/sink")
@@ -112,22 +100,34 @@ def upsert_by_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the accepted topic-log bars into the existing store by (symbol, id).
 
     The existing store is loaded into a store folder, then the ingested bars
-    are upserted, rewriting only the (symbol, month) partitions they touch.
+    are upserted, adding files only to the (symbol, month) partitions they touch.
     """
     apply_runtime_conf(spark)
     run = new_run_folder(spark, "upsert_by_id")
     store = f"{run}/store"
-    write_partitions(_initial_store(spark, data_dir), store)
-    upsert(spark, store, M.ingest_batch(tables.spread(tables.bar_messages(spark, data_dir)),
+    upsert(store, _initial_store(spark, data_dir))
+    upsert(store, M.ingest_batch(tables.bar_messages(spark, data_dir),
                                         tables.watchlist(spark, data_dir)))
     return stored_bars(spark, store)
 
 
+def feed_to_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the landed documents' bars to their topics and ingest those topics into a store.
+
+    Of several versions of a bar the one published last wins, however the messages are batched.
+    """
+    run = new_run_folder(spark, "feed_to_store")
+    publish_payloads(spark, tables.feed_payloads(spark, data_dir), f"{run}/topics")
+    paths = IngestPaths(f"{run}/ingest")
+    run_ingest(spark, f"{run}/topics", tables.watchlist(spark, data_dir), paths)
+    return stored_bars(spark, paths.store)
+
+
 def symbol_routed_write(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write each accepted bar to the table of its own symbol, by month, and report each table."""
     run = new_run_folder(spark, "symbol_routed_write")
     store = f"{run}/store"
-    write_partitions(ingested_bars(spark, data_dir), store)
+    upsert(store, ingested_bars(spark, data_dir))
     return routed_tables(stored_bars(spark, store))
 
 
@@ -143,8 +143,8 @@ def full_store_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     wl = tables.watchlist(spark, data_dir)
     old = _initial_store(spark, data_dir)
     docs = payload_bars(tables.feed_payloads(spark, data_dir), wl)
-    msgs = M.ingest_batch(tables.spread(tables.bar_messages(spark, data_dir)), wl)
-    write_partitions(keep_newer(keep_newer(old, docs), msgs), f"{run}/store")
+    msgs = M.ingest_batch(tables.bar_messages(spark, data_dir), wl)
+    upsert(f"{run}/store", keep_newer(keep_newer(old, docs), msgs))
     return stored_bars(spark, f"{run}/store")
 
 
@@ -172,7 +172,7 @@ def store_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     on either side are not reported.
     """
     old = _initial_store(spark, data_dir)
-    new = M.ingest_batch(tables.spread(tables.bar_messages(spark, data_dir)), tables.watchlist(spark, data_dir))
+    new = M.ingest_batch(tables.bar_messages(spark, data_dir), tables.watchlist(spark, data_dir))
     cols = ["ts", "time_zone", "open", "high", "low", "close", "volume"]
     joined = old.select("symbol", "id", *[F.col(c).alias(f"s_{c}") for c in cols]).join(
         new.select("symbol", "id", *[F.col(c).alias(f"l_{c}") for c in cols]), ["symbol", "id"])
@@ -219,8 +219,3 @@ def table_name_from_identifier(identifier: str) -> str:
     import re
 
     return re.sub(r"_x([0-9a-f]+)_", lambda m: chr(int(m.group(1), 16)), identifier)
-
-
-__all__ = ["stream_ingest", "stream_start_mode", "stream_resume", "stream_batch_metrics", "topic_subscribe",
-           "upsert_by_id", "symbol_routed_write", "full_store_refresh", "store_drift", "symbol_tables",
-           "catalog_identifier", "table_name_from_identifier"]

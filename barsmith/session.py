@@ -7,16 +7,15 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings every job relies on: UTC session zone (bar times are zone-less but
-# broker times are instants), last-wins on duplicate JSON keys (as a JSON
-# parser on the producer side would do), and adaptive execution so partition
-# counts and skewed joins are re-planned from measured sizes.
+# broker times are instants), map building that keeps the last of repeated keys
+# instead of failing, and adaptive execution so partition counts and skewed
+# joins are re-planned from measured sizes.
 RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.mapKeyDedupPolicy": "LAST_WIN",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.sources.partitionOverwriteMode": "dynamic",
 }
 
 
@@ -39,7 +38,6 @@ def build_session(master: str | None = None, app_name: str = "barsmith", **conf:
 def apply_runtime_conf(spark: SparkSession) -> None:
     """Apply the settings the jobs need on an existing session."""
     spark.conf.set("spark.sql.mapKeyDedupPolicy", "LAST_WIN")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
 
 
 def shared_work_root(spark: SparkSession) -> str:
@@ -64,3 +62,11 @@ def shared_work_root(spark: SparkSession) -> str:
 def new_run_folder(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` below the shared work root."""
     return f"{shared_work_root(spark)}/barsmith/{job}/{uuid.uuid4().hex}"
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists in any storage that Spark reaches."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hpath))

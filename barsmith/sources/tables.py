@@ -11,6 +11,11 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+def stream_path(data_dir: str, name: str) -> str:
+    """Address of a table for a file stream; a pattern, because a stream takes a single file only that way."""
+    return table_path(data_dir, name) + "*"
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One landed table; column pruning and filters reach the Parquet scan."""
     return spark.read.parquet(table_path(data_dir, name))
@@ -30,16 +35,3 @@ def feed_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bar_store(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "bar_store")
-
-
-def spread(df: DataFrame, partitions: int | None = None) -> DataFrame:
-    """Spread rows over at least ``partitions`` tasks (default: the cluster's parallelism).
-
-    Used before per-row parsing of JSON text: a landed table with fewer file
-    splits than cores would otherwise parse on a few tasks. A table that
-    already has enough splits is returned unchanged, so no shuffle is added.
-    """
-    target = partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
-        return df
-    return df.repartition(target)

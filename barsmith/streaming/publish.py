@@ -23,7 +23,7 @@ def _publish_batch(topic_folder: str, audit_folder: str):
     def handle(batch: DataFrame, batch_id: int) -> None:
         docs = batch.persist()
         try:
-            publish_to_folders(PL.encode(PL.format_bars(docs)), topic_folder)
+            publish_to_folders(PL.published_records(docs), topic_folder)
             (PL.record_counts(docs).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
              .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
              .partitionBy("batch_id").parquet(audit_folder))

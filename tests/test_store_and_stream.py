@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from barsmith.operators import messages as M
-from barsmith.operators.store import stored_bars, upsert, write_partitions
+from barsmith.operators.store import STORE_SCHEMA, stored_bars, upsert
 from barsmith.schemas import MESSAGE_SCHEMA, STORED_BAR_COLUMNS
 from barsmith.sources import tables
 from barsmith.sources.topics import land_topic_log
@@ -40,22 +40,22 @@ def test_upsert_replay_correction_and_untouched_partitions(spark):
     t0 = dt.datetime(2026, 3, 1, tzinfo=dt.timezone.utc)
     older = dict(SAMPLE, id="0" * 32, timestamp="2024-03-01 09:00:00")
     first = spark.createDataFrame([_msg(SAMPLE, 0, t0), _msg(older, 1, t0)], MESSAGE_SCHEMA)
-    upsert(spark, store, M.ingest_batch(first, wl))
-    upsert(spark, store, M.ingest_batch(first, wl))
+    upsert(store, M.ingest_batch(first, wl))
+    upsert(store, M.ingest_batch(first, wl))
     assert len(_rows(stored_bars(spark, store))) == 2
     march = [p for p in os.listdir(store + "/symbol=IBM") if p.startswith("month=2024-03")][0]
     march_files = sorted(os.listdir(f"{store}/symbol=IBM/{march}"))
 
     corrected = spark.createDataFrame([_msg(dict(SAMPLE, close="105.0"), 2, t0 + dt.timedelta(days=1))],
                                       MESSAGE_SCHEMA)
-    upsert(spark, store, M.ingest_batch(corrected, wl))
+    upsert(store, M.ingest_batch(corrected, wl))
     rows = {r["id"]: r for r in stored_bars(spark, store).collect()}
     assert rows[SAMPLE["id"]]["close"] == 105.0 and len(rows) == 2
     assert sorted(os.listdir(f"{store}/symbol=IBM/{march}")) == march_files
 
     # An older copy arriving later does not replace the newer version.
     stale = spark.createDataFrame([_msg(SAMPLE, 0, t0)], MESSAGE_SCHEMA)
-    upsert(spark, store, M.ingest_batch(stale, wl))
+    upsert(store, M.ingest_batch(stale, wl))
     assert {r["id"]: r["close"] for r in stored_bars(spark, store).collect()}[SAMPLE["id"]] == 105.0
 
 
@@ -118,7 +118,7 @@ def test_write_partitions_routes_by_symbol_and_month(spark):
             ("BRK.L", "c", dt.datetime(2024, 6, 1, 9), "UTC", 1.0, 1.0, 1.0, 1.0, 1.0, "2024-06")]
     df = spark.createDataFrame(rows, "symbol string, id string, ts timestamp_ntz, time_zone string, open double, "
                                      "high double, low double, close double, volume double, month string")
-    write_partitions(df, store)
+    upsert(store, df)
     assert sorted(os.listdir(store + "/symbol=IBM")) == ["month=2024-05", "month=2024-06"]
     assert os.path.isdir(store + "/symbol=BRK.L/month=2024-06")
     assert _rows(stored_bars(spark, store)) == sorted(tuple(r) for r in rows)
@@ -152,21 +152,71 @@ def test_command_line_ingest_once(spark, small_dir):
     assert _rows(stored_bars(spark, root + "/work/store")) == _batch_result(spark, small_dir)
 
 
-def test_upsert_reads_only_touched_partitions(spark):
-    from barsmith.operators.store import read_store, touched_partitions
+def _bar(bar_id, day, close, version, symbol="S1"):
+    return (symbol, bar_id, dt.datetime.fromisoformat(day), "UTC", 1.0, 1.0, 1.0, close, 1.0, day[:7], None, 0, version)
 
+
+def test_reading_one_symbol_prunes_partitions(spark):
     store = _folder() + "/store"
-    rows = [(f"S{i % 3}", f"id{i}", dt.datetime(2024, 1 + i % 4, 1, 9), "UTC", 1.0, 1.0, 1.0, 1.0, 1.0,
-             f"2024-{1 + i % 4:02d}") for i in range(48)]
-    df = spark.createDataFrame(rows, "symbol string, id string, ts timestamp_ntz, time_zone string, open double, "
-                                     "high double, low double, close double, volume double, month string")
-    write_partitions(df, store)
-    current = touched_partitions(read_store(spark, store), [("S1", "2024-02"), ("S2", "2024-04")])
-    plan = current._sc._jvm.PythonSQLUtils.explainString(current._jdf.queryExecution(), "formatted")
+    upsert(store, spark.createDataFrame([_bar("a", "2024-01-05", 1.0, 1), _bar("b", "2024-02-05", 1.0, 1, "S2")], STORE_SCHEMA))
+    one = stored_bars(spark, store).where("symbol = 'S1'")
+    plan = one._sc._jvm.PythonSQLUtils.explainString(one._jdf.queryExecution(), "formatted")
     assert any(line.startswith("PartitionFilters") and "S1" in line for line in plan.splitlines())
-    got = sorted((r["symbol"], r["month"]) for r in current.select("symbol", "month").distinct().collect())
-    expected = sorted({(s, m) for s, _, _, _, _, _, _, _, _, m in rows if (s, m) in {("S1", "2024-02"), ("S2", "2024-04")}})
-    assert got == expected
+    assert [r["id"] for r in one.collect()] == ["a"]
+
+
+@pytest.mark.parametrize("batches", [1, 2])
+def test_bar_that_moves_to_another_month_counts_once(spark, batches):
+    store = _folder() + "/store"
+    rows = [_bar("a", "2024-05-05", 1.0, 1), _bar("a", "2024-06-05", 2.0, 2)]
+    for part in ([rows] if batches == 1 else [rows[1:], rows[:1]]):
+        upsert(store, spark.createDataFrame(part, STORE_SCHEMA))
+    assert [(r["month"], r["close"]) for r in stored_bars(spark, store).collect()] == [("2024-06", 2.0)]
+
+
+def _document(close, fetched_at):
+    # An invented feed document with one bar.
+    entry = {"1. open": "1", "2. high": "9", "3. low": "1", "4. close": close, "5. volume": "5"}
+    body = {"Meta Data": {"2. Symbol": "IBM", "6. Time Zone": "UTC"}, "Time Series (60min)": {"2024-05-01 10:00:00": entry}}
+    return "IBM", "2024-05", "60min", dt.datetime.fromisoformat(fetched_at), json.dumps(body)
+
+
+@pytest.mark.parametrize("together", [True, False])
+def test_published_versions_are_ingested_newest_wins(spark, together):
+    from barsmith.plans.feed import publish_payloads
+
+    root, wl = _folder(), spark.createDataFrame([("IBM",)], "symbol string")
+    # The last two documents landed at one instant; the larger body text is the newer one.
+    documents = [_document("1.5", "2025-01-01"), _document("2.5", "2025-01-02"), _document("3.5", "2025-01-03"),
+                 _document("4.5", "2025-01-03")]
+    schema = "request_symbol string, month string, bar_interval string, fetched_at timestamp, body string"
+    paths = IngestPaths(root + "/ingest")
+    for part in ([documents] if together else [documents[2:], documents[:1], documents[1:2]]):
+        publish_payloads(spark, spark.createDataFrame(part, schema), root + "/topics")
+        run_ingest(spark, root + "/topics", wl, paths)
+    assert [r["close"] for r in stored_bars(spark, paths.store).collect()] == [4.5]
+    log = spark.read.parquet(root + "/topics")
+    assert log.select("offset").distinct().count() == log.count() == 4
+
+
+def test_publishing_nothing_leaves_an_empty_store(spark):
+    from barsmith.plans.feed import publish_payloads
+
+    root = _folder()
+    notice = [("IBM", "2024-05", "60min", dt.datetime(2025, 1, 1), '{"Note": "quota"}')]
+    publish_payloads(spark, spark.createDataFrame(
+        notice, "request_symbol string, month string, bar_interval string, fetched_at timestamp, body string"), root + "/topics")
+    paths = IngestPaths(root + "/ingest")
+    run_ingest(spark, root + "/topics", spark.createDataFrame([("IBM",)], "symbol string"), paths)
+    assert stored_bars(spark, paths.store).count() == 0
+
+
+def test_append_mode_without_a_time_skips_what_was_there(spark, small_dir):
+    root = _folder()
+    paths = IngestPaths(root)
+    log, wl = tables.stream_path(small_dir, "bar_messages"), tables.watchlist(spark, small_dir)
+    run_ingest(spark, log, wl, paths, mode="append")
+    assert stored_bars(spark, paths.store).count() == 0
 
 
 def test_daily_publish_from_document_files(spark, small_dir):
