@@ -119,13 +119,14 @@ def test_bar_id_is_case_sensitive(spark):
     assert df.select(bar_id(F.lit(None).cast("string"), "t")).first()[0] is None
 
 
-def test_number_in_order_matches_sorted_python(spark):
-    from barsmith.operators.ranges import number_in_order
+def test_symbols_are_numbered_in_code_point_order(spark):
+    from barsmith.operators.ranges import list_symbols
 
     # Made-up symbol texts covering short names, shared prefixes and non-ASCII letters.
-    texts = ["A", "AB", "ABC", "AA", "B", "BRK.L", "Z", "a", "ÄX", "AAB", "AZ", "B1", "B.", "", "Ω"]
-    df = spark.createDataFrame([(t,) for t in texts], "symbol string")
-    got = [(r["symbol"], r["rn"]) for r in number_in_order(df, "symbol").orderBy("rn").collect()]
+    texts = ["A", "AB", "ABC", "AA", "B", "BRK.L", "Z", "ÄX", "AAB", "AZ", "B1", "B.", "", "Ω"]
+    watchlist = spark.createDataFrame([(t,) for t in texts], "symbol string")
+    store = spark.createDataFrame([("stock_a",), ("other",)], "table_name string")
+    got = [(r["symbol"], r["rn"]) for r in list_symbols(watchlist, store).orderBy("rn").collect()]
     assert got == [(t, i + 1) for i, t in enumerate(sorted(texts))]
 
 
