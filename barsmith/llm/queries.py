@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from barsmith.llm import language
 from barsmith.llm.decontamination import find_benchmark_passages, is_contaminated
 from barsmith.llm.main_text import extract_main_text
-from barsmith.llm.mixing import DomainModel, fit_rates, learn_domains
+from barsmith.llm.mixing import fit_rates, learn_domains
 from barsmith.llm.near_duplicates import near_duplicate_classes
 from barsmith.llm.personal_data import BASE_KINDS as PERSONAL_KINDS
 from barsmith.llm.personal_data import find_personal_data
@@ -115,20 +115,23 @@ def labelled_domains(labels: DataFrame) -> DataFrame:
     return labels.select("doc_id", domain.alias("domain"))
 
 
-def fitted_rates(spark: SparkSession, docs: DataFrame, folder: str) -> tuple[DataFrame, DomainModel, Column]:
-    """The table of tokens and posteriors per document, the model behind it, and the rate column that fits the targets."""
+def fitted_rates(spark: SparkSession, docs: DataFrame, folder: str, id_col: str = "doc_id") -> tuple[DataFrame, list[str]]:
+    """Every document's ``id_col``, tokens, posteriors and the ``rate`` that fits the targets, and the domains' names.
+
+    Texts are scored once: the scores are written, and all later steps read only them.
+    """
     model = learn_domains(docs, labelled_domains(_table(spark, folder, "labels")))
     work = new_run_folder(spark, "domain-posteriors")
-    model.score(docs).write.parquet(work)
-    posteriors = spark.read.parquet(work)
-    return posteriors, model, fit_rates(posteriors, [DOMAIN_TARGETS[domain] for domain in model.domains])[0]
+    rows = docs if id_col in docs.columns else docs.select(F.struct("*").alias(id_col), "text")
+    model.score(rows, id_col).write.parquet(work)
+    scores = spark.read.parquet(work)
+    return scores.withColumn("rate", fit_rates(scores, [DOMAIN_TARGETS[domain] for domain in model.domains])[0]), model.domains
 
 
 def document_rates(spark: SparkSession, folder: str) -> DataFrame:
     """The rate at which every document enters a mix with the target shares of clean, poor and toxic words."""
-    posteriors, model, rate = fitted_rates(spark, _table(spark, folder, "documents"), folder)
-    return posteriors.select("doc_id", "tokens", rate.alias("rate"),
-                             *[F.col("posteriors")[k].alias(f"p_{domain}") for k, domain in enumerate(model.domains)])
+    scores, domains = fitted_rates(spark, _table(spark, folder, "documents"), folder)
+    return scores.select("doc_id", "tokens", "rate", *[F.col("posteriors")[k].alias(f"p_{domain}") for k, domain in enumerate(domains)])
 
 
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:

@@ -40,10 +40,9 @@ def mixed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
     A document stays if a number derived from its id and text, even over 0 to 1, is below its rate.
     """
-    _, model, rate = queries.fitted_rates(spark, docs, folder)
+    scores, _ = queries.fitted_rates(spark, docs, folder, id_col="row")
     draw = F.pmod(F.xxhash64("row.doc_id", "row.text"), F.lit(1 << 30)) / (1 << 30)
-    scored = model.score(_rows(docs), id_col="row")
-    return scored.where(draw < rate).select("row.*")
+    return scores.where(draw < F.col("rate")).select("row.*")
 
 
 def tokens(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
