@@ -1,18 +1,27 @@
 """Command-line entry points.
 
     python -m barsmith ingest  --topics DIR --watchlist PATH --work DIR [--mode initial|append] [--once]
+    python -m barsmith fetch   --url URL --watchlist PATH --first-month M --last-month M --landing DIR --topics DIR [--once]
     python -m barsmith publish --landing DIR --topics DIR --work DIR [--once]
 
 ``ingest`` runs the streaming consumer (a micro-batch every five seconds)
 from topic folders, or from Kafka with ``--kafka HOST:PORT``. ``publish``
-runs the daily fetch-and-publish job over a landing folder of documents.
+runs the daily publish job over a landing folder of documents. ``fetch`` requests the
+documents themselves once a day, retries failures, and publishes what it landed.
 ``--once`` processes what is available and stops.
 """
 
 from __future__ import annotations
 
 import argparse
+import datetime as dt
+import os
+import time
+import uuid
 
+from pyspark.sql import functions as F
+
+from barsmith.plans.feed import fetch_requests
 from barsmith.session import build_session
 
 
@@ -46,6 +55,22 @@ def _publish(args) -> None:
                         landing_format=args.landing_format).awaitTermination()
 
 
+def _fetch(args) -> None:
+    from barsmith.plans.fetch import run_fetch, service_source
+
+    spark = build_session(args.master)
+    while True:
+        day = dt.date.today()
+        report = run_fetch(spark, fetch_requests(spark.read.parquet(args.watchlist), (args.first_month, args.last_month), args.interval),
+                           service_source(args.url, os.environ[args.key_variable], args.tasks, args.pause),
+                           f"{args.landing}/{day}-{uuid.uuid4().hex}", args.topics)
+        report.groupBy("status").agg(F.count("*").alias("requests"), F.sum("published").alias("published")).show()
+        if args.once:
+            return
+        while dt.date.today() == day:
+            time.sleep(60)
+
+
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="barsmith")
     parser.add_argument("--master", default=None)
@@ -68,6 +93,19 @@ def main(argv: list[str] | None = None) -> None:
     publish.add_argument("--landing-format", choices=["parquet", "files"], default="parquet")
     publish.add_argument("--once", action="store_true")
     publish.set_defaults(run=_publish)
+    fetch = sub.add_parser("fetch", help="daily: request every declared symbol and month, land and publish the documents")
+    fetch.add_argument("--url", required=True)
+    fetch.add_argument("--key-variable", default="QUOTE_API_KEY", help="environment variable that holds the service key")
+    fetch.add_argument("--watchlist", required=True)
+    fetch.add_argument("--first-month", required=True)
+    fetch.add_argument("--last-month", required=True)
+    fetch.add_argument("--interval", default="60min")
+    fetch.add_argument("--landing", required=True)
+    fetch.add_argument("--topics", required=True)
+    fetch.add_argument("--tasks", type=int, default=1, help="requests made at the same time")
+    fetch.add_argument("--pause", type=float, default=2.0, help="seconds between the requests of a task")
+    fetch.add_argument("--once", action="store_true")
+    fetch.set_defaults(run=_fetch)
     args = parser.parse_args(argv)
     args.run(args)
 

@@ -32,9 +32,12 @@ def months_between(first: str, last: str) -> F.Column:
 def request_grid(spark: SparkSession, data_dir: str, months: tuple[str, str] = P.FETCH_MONTHS,
                  bar_interval: str = P.BAR_INTERVAL) -> DataFrame:
     """Every declared symbol (as declared) with every month of the fetch window."""
-    wl = tables.watchlist(spark, data_dir)
-    return wl.select("symbol", F.explode(months_between(*months)).alias("month"),
-                     F.lit(bar_interval).alias("bar_interval"))
+    return fetch_requests(tables.watchlist(spark, data_dir), months, bar_interval)
+
+
+def fetch_requests(watchlist: DataFrame, months: tuple[str, str], bar_interval: str) -> DataFrame:
+    """One request per declared symbol and month."""
+    return watchlist.select("symbol", F.explode(months_between(*months)).alias("month"), F.lit(bar_interval).alias("bar_interval"))
 
 
 def payload_source(spark: SparkSession, data_dir: str, fetcher=None,

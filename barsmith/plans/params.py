@@ -20,5 +20,7 @@ DASHBOARD_WINDOW = 20
 # Backfill request window and interval.
 FETCH_MONTHS = ("2025-02", "2026-01")
 BAR_INTERVAL = "60min"
+# Months of the scheduled fetch when it is replayed from landed documents.
+REPLAY_MONTHS = ("2024-05", "2025-04")
 # First start of an append-mode ingest (UTC).
 APPEND_FIRST_START = "2026-03-01 00:00:00"

@@ -9,9 +9,11 @@ driver never holds documents. The fetcher is a plain function of
 from __future__ import annotations
 
 import datetime as dt
+import time
 import urllib.parse
 import urllib.request
 from collections.abc import Callable, Iterator
+from http.client import HTTPException
 
 import pandas as pd
 from pyspark.sql import DataFrame, functions as F
@@ -32,25 +34,27 @@ def http_fetcher(base_url: str, api_key: str, timeout: float = 30.0) -> Fetcher:
         try:
             with urllib.request.urlopen(f"{base_url}?{query}", timeout=timeout) as resp:
                 return resp.read().decode("utf-8")
-        except OSError:
+        except (OSError, HTTPException, UnicodeDecodeError):
             return None
 
     return fetch
 
 
-def fetch_documents(requests: DataFrame, fetcher: Fetcher, parallelism: int | None = None) -> DataFrame:
+def fetch_documents(requests: DataFrame, fetcher: Fetcher, parallelism: int | None = None, pause: float = 0.0) -> DataFrame:
     """Fetch one document per request row (``symbol``, ``month``, ``bar_interval``) on the executors.
 
-    A failed fetch lands as a null body, so it is flagged by validation rather
-    than stopping the other requests.
+    Requests are spread over ``parallelism`` tasks, by default one per core, and each task waits ``pause``
+    seconds between its own. A failed fetch gives a null body, so it is flagged by validation
+    rather than stopping the other requests. Write the result before using it twice, since each use fetches anew.
     """
-    if parallelism:
-        requests = requests.repartition(parallelism)
+    requests = requests.repartition(parallelism or requests.sparkSession.sparkContext.defaultParallelism)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
             bodies, stamps = [], []
             for symbol, month, interval in zip(pdf["symbol"], pdf["month"], pdf["bar_interval"]):
+                if pause and bodies:
+                    time.sleep(pause)
                 bodies.append(fetcher(symbol, month, interval))
                 stamps.append(pd.Timestamp(dt.datetime.now(dt.timezone.utc)))
             yield pd.DataFrame({

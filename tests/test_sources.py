@@ -81,3 +81,26 @@ def test_landed_document_files_are_read_whole(spark):
     status = sorted(r["status"] for r in PL.validate(back).collect())
     assert status == ["bad_json", "missing_series", "ok"]
     assert back.where(F.col("fetched_at").isNull()).count() == 0
+
+
+def test_scheduled_fetch_retries_lands_and_publishes(spark, tmp_path):
+    from barsmith.plans.fetch import run_fetch
+    from barsmith.sources.quote_service import fetch_documents
+
+    # Invented documents: one request works at once, one on the second attempt, one never, one isn't answered.
+    entry = {"1. open": "1", "2. high": "1", "3. low": "1", "4. close": "1", "5. volume": "1"}
+    good = json.dumps({"Meta Data": {"2. Symbol": "A", "6. Time Zone": "UTC"}, "Time Series (60min)": {"2024-05-01 10:00:00": entry}})
+    answers = {"A": [good], "B": ["broken", good], "C": ['{"Note": "quota"}'] * 3, "D": []}
+
+    def source(requests, attempt):
+        def fetch(symbol, month, interval):
+            return answers[symbol][attempt - 1] if len(answers[symbol]) >= attempt else None
+
+        return fetch_documents(requests, fetch, parallelism=2, pause=0.01).where("body is not null")
+
+    requests = spark.createDataFrame([(s, "2024-05", "60min") for s in answers], "symbol string, month string, bar_interval string")
+    report = run_fetch(spark, requests, source, f"{tmp_path}/landing", f"{tmp_path}/topics")
+    assert sorted(tuple(r) for r in report.collect()) == [
+        ("A", "2024-05", 1, 1, "ok", 1), ("B", "2024-05", 2, 2, "ok", 1), ("C", "2024-05", 3, 3, "missing_series", 0),
+        ("D", "2024-05", 3, 0, "no_response", 0)]
+    assert sorted(r["topic"] for r in read_topic_log(spark, f"{tmp_path}/topics").collect()) == ["A_topic", "B_topic"]
