@@ -95,8 +95,9 @@ def fit_rates(posteriors: DataFrame, targets: list[float], total: float | None =
     Minimises the squared distance between the domains' expected token totals and their
     targets by projected gradient steps. Every step is one distributed sum over
     ``posteriors``; only one number per domain and pair of domains returns. Rates start at
-    1, and the solution stays as near to it as the targets allow. Without ``total`` the mix is
-    as large as it can be without raising any domain. Targets are scaled to sum to 1.
+    1, and the solution stays as near to it as the targets allow. Without ``total``, the wanted
+    number of tokens, the mix is as large as it can be without repeating a document: the highest rate is 1.
+    Targets are scaled to sum to 1.
     """
     n = len(targets)
     share = np.array(targets, float) / sum(targets)
@@ -118,4 +119,6 @@ def fit_rates(posteriors: DataFrame, targets: list[float], total: float | None =
         rate = F.greatest(F.lit(0.0), 1 - sum((p[k] * float(pull[k]) for k in range(n)), F.lit(0.0)))
         reached = np.array([x or 0.0 for x in posteriors.agg(*[F.sum(tokens * rate * p[k]) for k in range(n)]).first()])
     rate = F.greatest(F.lit(0.0), 1 - sum((p[k] * float(pull[k]) for k in range(n)), F.lit(0.0)))
+    if total is None:
+        rate = rate / float(posteriors.agg(F.max(rate)).first()[0] or 1.0)
     return rate, (reached / max(reached.sum(), math.ulp(0))).tolist()
