@@ -4,8 +4,11 @@ from __future__ import annotations
 
 import os
 import struct
+import unicodedata
+from array import array
 from collections.abc import Iterator
 from functools import cached_property
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +26,14 @@ DOCUMENTS_FRAME = 0x184D2A50
 FOOTER = 0x8F92EAB1
 CHECKSUMS = 0x80
 ENCODE_AT_ONCE = 64
+WORDS_AT_ONCE = 1024
+REMEMBERED_WORDS = 250_000
+MARK = "\x01"
+POINTS = ("", ".", ",")
+PROBE = ("The", "QUICK", "brown", "foxes", "jumpoverthelazydog", "zyxwvutsrqponmlkjihgfedcba", "s", "ll", "Größe", "ÉLÈVE", "Жизнь")
+# Byte-level vocabularies write each byte as a letter: visible Latin-1 characters as themselves, all others from 256 on.
+_HIDDEN = [b for b in range(256) if not (33 <= b <= 126 or 161 <= b <= 172 or b >= 174)]
+BYTE_LETTERS = {b: 256 + i for i, b in enumerate(_HIDDEN)}
 
 
 class ShardWriter:
@@ -36,8 +47,8 @@ class ShardWriter:
         self.out, self.entries, self.documents = out, [], []
         self.compressor = zstandard.ZstdCompressor(level=3)
 
-    def add(self, doc_id: int | None, ids: np.ndarray) -> None:
-        raw = ids.astype("<u4").tobytes()
+    def add(self, doc_id: int | None, raw: bytes) -> None:
+        """``raw`` holds the document's ids as little-endian 32-bit integers."""
         frame = self.compressor.compress(raw)
         self.out.write(frame)
         self._note(frame, raw)
@@ -83,8 +94,17 @@ class ShardReader:
         return raw
 
 
+def _is_plain(word: str) -> bool:
+    """Composed letters of the older alphabets, whose lower case doesn't depend on their neighbours."""
+    return max(word) < "\u2000" and "Σ" not in word and unicodedata.is_normalized("NFC", word)
+
+
 class SharedTokenizer:
-    """A tokenizer definition that every process loads once."""
+    """A tokenizer definition that every process loads once.
+
+    Where white space only separates words and leaves no token, as a probe finds out, each
+    different word is encoded once and its ids are remembered while the word keeps occurring.
+    """
 
     def __init__(self, definition: str):
         self.definition = definition
@@ -92,6 +112,11 @@ class SharedTokenizer:
     def __getstate__(self):
         return {"definition": self.definition}
 
+    @cached_property
+    def older(self) -> dict[str, bytes]:
+        """Words met before the last time that ``words`` was full."""
+        return {}
+
     @cached_property
     def tokenizer(self):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
@@ -99,10 +124,70 @@ class SharedTokenizer:
 
         return Tokenizer.from_str(self.definition)
 
-    def encode(self, texts: list[str]) -> Iterator[np.ndarray]:
+    @cached_property
+    def words(self) -> dict[str, bytes] | None:
+        mark, text = self._ids([MARK, f" one\n two\t,{MARK} \r\n3 "])
+        apart = b"".join(self._ids(["one", "two", f",{MARK}", "3"]))
+        return {} if len(mark) == 4 and text == apart else None
+
+    def _ids(self, texts: list[str]) -> list[bytes]:
+        """Ids of each text as little-endian 32-bit integers."""
+        return [np.array(x.ids, "<u4").tobytes() for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    @cached_property
+    def model(self):
+        """The tokenizer's model, if it alone gives the ids of lower-cased words; points and commas stand apart then."""
+        model = self.tokenizer.model
+        whole = self._ids([f"{word}{end}" for word in PROBE for end in POINTS])
+        parts = [self._word_ids(model, word) + ids for word in PROBE for ids in self._ids(list(POINTS))]
+        return model if whole == parts else None
+
+    @staticmethod
+    def _word_ids(model, word: str) -> bytes:
+        text = word.lower()
+        if not text.isascii():
+            text = text.encode().decode("latin-1").translate(BYTE_LETTERS)
+        return array("I", [token.id for token in model.tokenize(text)]).tobytes()
+
+    def _learn(self, words: list[str]) -> None:
+        """Remember the ids of new words.
+
+        Plain words go to the model directly. The others are encoded together, joined
+        by a mark that none of them holds, and their ids are cut at the marks.
+        """
+        rest, points = [], dict(zip(POINTS, self._ids(list(POINTS)), strict=True))
+        for word in words:
+            end = word[-1:] if word[-1:] in points else ""
+            body = word[:-1] if end else word
+            if self.model is not None and body.isalpha() and (body.isascii() or _is_plain(body)):
+                self.words[word] = self._word_ids(self.model, body) + points[end]
+            else:
+                rest.append(word)
+        plain = [word for word in rest if MARK not in word]
+        self.words.update(zip(marked := [word for word in rest if MARK in word], self._ids(marked), strict=True))
+        mark = np.frombuffer(self._ids([MARK])[0], "<u4")[0]
+        for at in range(0, len(plain), WORDS_AT_ONCE):
+            part = plain[at:at + WORDS_AT_ONCE]
+            ids = self._ids([f" {MARK} ".join(part)])[0]
+            cuts = (4 * np.flatnonzero(np.frombuffer(ids, "<u4") == mark)).tolist()
+            for word, begin, end in zip(part, [0, *[cut + 4 for cut in cuts]], [*cuts, len(ids)], strict=True):
+                self.words[word] = ids[begin:end]
+
+    def encode(self, texts: pa.Array) -> Iterator[bytes]:
         for at in range(0, len(texts), ENCODE_AT_ONCE):
-            for encoding in self.tokenizer.encode_batch_fast(texts[at:at + ENCODE_AT_ONCE], add_special_tokens=False):
-                yield np.array(encoding.ids, np.uint32)
+            part = texts[at:at + ENCODE_AT_ONCE].to_pylist()
+            if self.words is None:
+                yield from self._ids(part)
+                continue
+            if len(self.words) > REMEMBERED_WORDS:
+                self.older = dict(self.words)
+                self.words.clear()
+            split = [text.replace("\n", " ").replace("\t", " ").replace("\r", " ").split(" ") for text in part]
+            missing = [word for word in dict.fromkeys(chain.from_iterable(split)) if word not in self.words]
+            self.words.update((word, self.older[word]) for word in missing if word in self.older)
+            self._learn([word for word in missing if word not in self.older])
+            for words in split:
+                yield b"".join(map(self.words.__getitem__, words))
 
 
 def write_token_shards(spark: SparkSession, docs: DataFrame, folder: str, tokenizer_file: str, end_id: int,
@@ -118,15 +203,15 @@ def write_token_shards(spark: SparkSession, docs: DataFrame, folder: str, tokeni
         shared = spark.sparkContext.broadcast(SharedTokenizer(file.read()))
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        writer, uri, tokens = None, None, 0
+        writer, uri, tokens, end = None, None, 0, struct.pack("<I", end_id)
         for batch in batches:
             doc_ids = batch.column(0).to_pylist()
             if doc_ids and writer is None:
                 out, uri = create_file(folder, ".tokens.zst")
                 writer = ShardWriter(out)
-            for doc_id, ids in zip(doc_ids, shared.value.encode(batch.column(1).to_pylist()), strict=True):
-                writer.add(doc_id, np.append(ids, np.uint32(end_id)))
-                tokens += len(ids) + 1
+            for doc_id, ids in zip(doc_ids, shared.value.encode(batch.column(1)), strict=True):
+                writer.add(doc_id, ids + end)
+                tokens += len(ids) // 4 + 1
         if writer is not None:
             writer.close()
             yield pa.RecordBatch.from_pylist([{
