@@ -103,12 +103,12 @@ def latest_versions(bars: DataFrame, priority: str | None = None) -> DataFrame:
 
     A partial aggregation: no bar's copies are gathered before being reduced,
     and the result does not depend on arrival order, so replays and
-    re-deliveries change nothing.
+    re-deliveries change nothing. Versions that tie in full are settled by their values.
     """
     order_cols = ([priority] if priority else []) + VERSION_COLUMNS
     value_cols = [c for c in bars.columns if c not in ("symbol", "id")]
-    agg = bars.groupBy("symbol", "id").agg(
-        F.max_by(F.struct(*value_cols), F.struct(*order_cols)).alias("_v"))
+    rest = [c for c in value_cols if c not in order_cols]
+    agg = bars.groupBy("symbol", "id").agg(F.max(F.struct(*order_cols, *rest)).alias("_v"))
     return agg.select("symbol", "id", *[F.col("_v")[c].alias(c) for c in value_cols])
 
 

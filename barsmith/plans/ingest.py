@@ -6,7 +6,7 @@ serves live topics, and return the resulting store.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from barsmith.functions.names import table_name_for
 from barsmith.operators import bars as B
@@ -16,6 +16,7 @@ from barsmith.operators.store import keep_newer, routed_tables, stored_bars, ups
 from barsmith.plans import params as P
 from barsmith.plans.feed import payload_bars, publish_payloads
 from barsmith.plans.topic_log import ingested_bars
+from barsmith.schemas import STORED_BAR_COLUMNS
 from barsmith.session import apply_runtime_conf, new_run_folder
 from barsmith.sources import tables
 from barsmith.sources.topics import stream_topic_log
@@ -219,3 +220,43 @@ def table_name_from_identifier(identifier: str) -> str:
     import re
 
     return re.sub(r"_x([0-9a-f]+)_", lambda m: chr(int(m.group(1), 16)), identifier)
+
+
+def _compare_stores(batch: DataFrame, streamed: DataFrame) -> DataFrame:
+    """Per symbol, how the streamed store differs from the batch store, over whole rows."""
+    values = F.struct(*[c for c in STORED_BAR_COLUMNS if c not in ("symbol", "id")])
+    both = (batch.select("symbol", "id", values.alias("b")).join(streamed.select("symbol", "id", values.alias("s")), ["symbol", "id"], "full"))
+
+    def count(condition: Column) -> Column:
+        return F.count(F.when(condition, 1))
+
+    b, s = F.col("b"), F.col("s")
+    report = both.groupBy("symbol").agg(
+        count(b.isNotNull()).alias("batch_bars"), count(s.isNotNull()).alias("streamed_bars"), count(s.isNull()).alias("missing"),
+        count(b.isNull()).alias("extra"), count(b.isNotNull() & s.isNotNull() & ~b.eqNullSafe(s)).alias("changed"))
+    return report.withColumn("equal", F.expr("missing + extra + changed = 0"))
+
+
+def stream_equals_batch_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the topic log in several cuts and compare each store with the batch ingest of the same messages.
+
+    The cuts are the whole log at once, months from the newest to the oldest, and quarters of the
+    partitions. Every part lands and is ingested before the next one.
+    """
+    run = new_run_folder(spark, "stream_equals_batch")
+    wl = tables.watchlist(spark, data_dir)
+    log = M.subscribe(tables.bar_messages(spark, data_dir).unionByName(tables.partitioned_messages(spark, data_dir)), wl)
+    upsert(f"{run}/batch", M.ingest_batch(log, wl))
+    month = F.date_format("timestamp", "yyyy-MM")
+    months = sorted((r[0] for r in log.select(month).distinct().collect()), reverse=True)
+    splits = {"whole": [F.lit(True)], "month": [month == m for m in months],
+              "partition": [F.col("partition") % 4 == k for k in range(4)]}
+    reports = []
+    for split, parts in splits.items():
+        paths = IngestPaths(f"{run}/{split}")
+        for part in parts:
+            log.where(part).write.mode("append").parquet(f"{run}/{split}-log")
+            run_ingest(spark, f"{run}/{split}-log", wl, paths)
+        compared = _compare_stores(stored_bars(spark, f"{run}/batch"), stored_bars(spark, paths.store))
+        reports.append(compared.select(F.lit(split).alias("split"), "*"))
+    return reports[0].unionByName(reports[1]).unionByName(reports[2])

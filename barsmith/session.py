@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -44,11 +45,15 @@ def shared_work_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir`` (or the context's checkpoint dir).
 
     Jobs that write intermediate tables, stream checkpoints or stores put them
-    below this folder, which on a cluster must be visible to every executor.
+    below this folder, which on a cluster must be visible to every executor. A local
+    session that names none gets a temporary folder.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
+    if not root and spark.sparkContext.master.startswith("local") and "cluster" not in spark.sparkContext.master:
+        # Driver and executors are one process here, so a folder of this machine is shared by all.
+        root = f"file://{tempfile.mkdtemp(prefix='barsmith-')}"
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; name a shared folder (for example on "

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-TABLES = ("watchlist", "bar_messages", "feed_payloads", "bar_store")
+TABLES = ("watchlist", "bar_messages", "partitioned_messages", "feed_payloads", "bar_store")
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -29,6 +29,11 @@ def bar_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "bar_messages")
 
 
+def partitioned_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Further partitions of some topics, in the layout of ``bar_messages``."""
+    return read_table(spark, data_dir, "partitioned_messages")
+
+
 def feed_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "feed_payloads")
 

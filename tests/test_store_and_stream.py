@@ -265,3 +265,11 @@ def test_command_line_publish_once(spark, small_dir):
     docs.write.parquet(root + "/landing")
     main(["publish", "--landing", root + "/landing", "--topics", root + "/topics", "--work", root + "/work", "--once"])
     assert spark.read.parquet(root + "/topics").count() == PL.format_bars(docs).count()
+
+
+def test_every_cut_of_the_log_streams_to_the_batch_store(spark, small_dir):
+    from barsmith.plans.ingest import stream_equals_batch_report
+
+    report = stream_equals_batch_report(spark, small_dir).collect()
+    assert {r["split"] for r in report} == {"whole", "month", "partition"}
+    assert all(r["equal"] and r["batch_bars"] == r["streamed_bars"] > 0 for r in report)
