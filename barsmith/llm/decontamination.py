@@ -104,8 +104,8 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, id_col: str =
                 ["id", "n_words", "n_hit", "items", "passages"])
 
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
-    return rows.mapInArrow(scan, with_id(
-        rows, "n_words long, n_hit long, items array<string>, passages array<struct<start:int,end:int>>")).withColumnRenamed("id", id_col)
+    columns = "n_words long, n_hit long, items array<string>, passages array<struct<start:int,end:int>>"
+    return rows.mapInArrow(scan, with_id(rows, columns)).withColumnRenamed("id", id_col)
 
 
 def is_contaminated(n_hit, n_words):

@@ -57,7 +57,8 @@ class DomainModel:
         odds = F.transform("logs", lambda x: F.exp(x - F.array_max("logs")))
         total = F.aggregate("odds", F.lit(0.0), lambda a, b: a + b)
         return (docs.select(F.col(id_col).alias("id"), _tokens(F.col(text_col)).alias("tokens"))
-                .select("id", F.size("tokens").cast("long").alias("tokens"), F.array_intersect(_signs(F.col("tokens")), signs).alias("seen"))
+                .select("id", F.size("tokens").cast("long").alias("tokens"),
+                        F.array_intersect(_signs(F.col("tokens")), signs).alias("seen"))
                 .select("id", "tokens", logs.alias("logs")).select("id", "tokens", odds.alias("odds"))
                 .select(F.col("id").alias(id_col), "tokens", F.transform("odds", lambda x: x / total).alias("posteriors")))
 

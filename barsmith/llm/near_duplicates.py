@@ -210,8 +210,8 @@ def near_duplicate_classes(spark: SparkSession, docs: DataFrame, folder: str, id
             for row in np.flatnonzero(_passes(is_near.value, keys.view(np.uint64))).tolist():
                 if (key := int(keys[row])) not in seen:
                     seen.add(key)
-                    yield pa.RecordBatch.from_arrays([pa.array([key], pa.int64()), _lists([shingle_hashes(batch.column(1)[row].as_py())])],
-                                                     ["node", "tokens"])
+                    tokens = _lists([shingle_hashes(batch.column(1)[row].as_py())])
+                    yield pa.RecordBatch.from_arrays([pa.array([key], pa.int64()), tokens], ["node", "tokens"])
 
     def compare(block: pa.Table) -> pa.Table:
         keys, first = np.unique(block["node"].to_numpy(), return_index=True)

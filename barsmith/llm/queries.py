@@ -131,7 +131,8 @@ def fitted_rates(spark: SparkSession, docs: DataFrame, folder: str, id_col: str
 def document_rates(spark: SparkSession, folder: str) -> DataFrame:
     """The rate at which every document enters a mix with the target shares of clean, poor and toxic words."""
     scores, domains = fitted_rates(spark, _table(spark, folder, "documents"), folder)
-    return scores.select("doc_id", "tokens", "rate", *[F.col("posteriors")[k].alias(f"p_{domain}") for k, domain in enumerate(domains)])
+    return scores.select("doc_id", "tokens", "rate",
+                         *[F.col("posteriors")[k].alias(f"p_{domain}") for k, domain in enumerate(domains)])
 
 
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:

@@ -30,7 +30,8 @@ WORDS_AT_ONCE = 1024
 REMEMBERED_WORDS = 250_000
 MARK = "\x01"
 POINTS = ("", ".", ",")
-PROBE = ("The", "QUICK", "brown", "foxes", "jumpoverthelazydog", "zyxwvutsrqponmlkjihgfedcba", "s", "ll", "Größe", "ÉLÈVE", "Жизнь")
+PROBE = ("The", "QUICK", "brown", "foxes", "jumpoverthelazydog", "zyxwvutsrqponmlkjihgfedcba", "s", "ll",
+         "Größe", "ÉLÈVE", "Жизнь")
 # Byte-level vocabularies write each byte as a letter: visible Latin-1 characters as themselves, all others from 256 on.
 _HIDDEN = [b for b in range(256) if not (33 <= b <= 126 or 161 <= b <= 172 or b >= 174)]
 BYTE_LETTERS = {b: 256 + i for i, b in enumerate(_HIDDEN)}
