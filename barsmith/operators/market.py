@@ -89,7 +89,7 @@ def refetch_plan(bars: DataFrame, watchlist: DataFrame) -> DataFrame:
     if first is None:
         return held
     months = F.sequence(F.to_date(F.lit(f"{first}-01")), F.to_date(F.lit(f"{last}-01")), F.expr("interval 1 month"))
-    wanted = declared_symbols(watchlist).select(
-        F.col("declared_symbol").alias("symbol"), F.explode(F.transform(months, lambda m: F.date_format(m, "yyyy-MM"))).alias("month"))
+    texts = F.transform(months, lambda m: F.date_format(m, "yyyy-MM"))
+    wanted = declared_symbols(watchlist).select(F.col("declared_symbol").alias("symbol"), F.explode(texts).alias("month"))
     return (wanted.join(held, ["symbol", "month"], "left").na.fill(0, ["bars", "zero_price", "contradictory"])
             .where("bars = 0 or zero_price > 0 or contradictory > 0"))

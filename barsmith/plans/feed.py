@@ -37,7 +37,8 @@ def request_grid(spark: SparkSession, data_dir: str, months: tuple[str, str] = P
 
 def fetch_requests(watchlist: DataFrame, months: tuple[str, str], bar_interval: str) -> DataFrame:
     """One request per declared symbol and month."""
-    return watchlist.select("symbol", F.explode(months_between(*months)).alias("month"), F.lit(bar_interval).alias("bar_interval"))
+    return watchlist.select("symbol", F.explode(months_between(*months)).alias("month"),
+                            F.lit(bar_interval).alias("bar_interval"))
 
 
 def payload_source(spark: SparkSession, data_dir: str, fetcher=None,

@@ -32,7 +32,8 @@ def archive_source(archive: DataFrame) -> Source:
 
     def answer(requests: DataFrame, attempt: int) -> DataFrame:
         asked = requests.withColumnRenamed("symbol", "request_symbol")
-        return numbered.where(F.col("number") == attempt).join(asked, ["request_symbol", "month", "bar_interval"], "left_semi").select(*DOCUMENT)
+        turn = numbered.where(F.col("number") == attempt)
+        return turn.join(asked, ["request_symbol", "month", "bar_interval"], "left_semi").select(*DOCUMENT)
 
     return answer
 
