@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from barsmith.llm.storage import write_step
+
 
 def connected_components(spark: SparkSession, links: DataFrame, folder: str) -> DataFrame:
     """``node`` and ``root``, the smallest node reachable from it, for every node with a link to another.
@@ -15,8 +17,7 @@ def connected_components(spark: SparkSession, links: DataFrame, folder: str) ->
     the logarithm of the longest path. Rounds are written below ``folder``, which every executor reaches.
     """
     def keep(edges: DataFrame, name: str) -> DataFrame:
-        edges.where("a <> b").distinct().write.parquet(f"{folder}/{name}")
-        return spark.read.parquet(f"{folder}/{name}")
+        return write_step(spark, edges.where("a <> b").distinct(), f"{folder}/{name}")
 
     def state(edges: DataFrame) -> tuple:
         return tuple(edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first())

@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barsmith.llm.components import connected_components
+from barsmith.llm.storage import write_step
 
 WORDS = 5
 FREQUENT = 1000
@@ -151,8 +152,7 @@ def near_duplicate_classes(spark: SparkSession, docs: DataFrame, folder: str, id
     Intermediate tables go to ``folder``, which every executor reaches.
     """
     def keep(rows: DataFrame, name: str) -> DataFrame:
-        rows.write.parquet(f"{folder}/{name}")
-        return spark.read.parquet(f"{folder}/{name}")
+        return write_step(spark, rows, f"{folder}/{name}")
 
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.xxhash64(F.coalesce(text_col, F.lit(""))).alias("key"),
                         F.col(text_col).cast("string").alias("text"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import uuid
 
 import pyarrow.fs as pafs
+from pyspark.sql import DataFrame, SparkSession
 
 
 def _resolve(uri: str) -> tuple[pafs.FileSystem, str]:
@@ -15,6 +16,17 @@ def _resolve(uri: str) -> tuple[pafs.FileSystem, str]:
     return pafs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
 
 
+def write_step(spark: SparkSession, rows: DataFrame, path: str) -> DataFrame:
+    """Write an intermediate table and read it back, which cuts its lineage.
+
+    Executors keep the shuffle files of a finished step until the driver's JVM collects its
+    garbage. That is asked for here, so that a long chain of steps doesn't fill their disks.
+    """
+    rows.write.parquet(path)
+    spark.sparkContext._jvm.System.gc()
+    return spark.read.parquet(path)
+
+
 def create_file(folder: str, suffix: str) -> tuple[pafs.NativeFile, str]:
     """A new file under a name that no other attempt of the same task uses, and its address.
 
