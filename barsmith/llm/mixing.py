@@ -15,8 +15,11 @@ FEWEST_DOCUMENTS = 20
 LIFT = 3
 # Stands for a text of which fewer than a third of the tokens differ.
 REPEATS = " repeats"
-MOST_STEPS = 40
+MOST_STEPS = 100
+MOST_HALVINGS = 30
 TOLERANCE = 1e-4
+# How strongly a domain above its target can lower the rates of documents; at the limit those a hundredth above it are left out.
+MOST_PULL = 100.0
 
 
 def _tokens(text: Column) -> Column:
@@ -93,33 +96,60 @@ def learn_domains(docs: DataFrame, labelled: DataFrame, id_col: str = "doc_id",
 def fit_rates(posteriors: DataFrame, targets: list[float], total: float | None = None) -> tuple[Column, list[float]]:
     """A column with each document's nonnegative rate, and the shares reached.
 
-    Minimises the squared distance between the domains' expected token totals and their
-    targets by projected gradient steps. Every step is one distributed sum over
-    ``posteriors``; only one number per domain and pair of domains returns. Rates start at
-    1, and the solution stays as near to it as the targets allow. Without ``total``, the wanted
-    number of tokens, the mix is as large as it can be without repeating a document: the highest rate is 1.
-    Targets are scaled to sum to 1.
+    The domain with the largest target is the base of the mix. Documents that most likely belong to it
+    keep rate 1, and the other domains are held down to their targets; one that is too scarce for its
+    target stays below it, since no document repeats. With ``total``, the wanted number of tokens, every
+    domain is brought to its target instead, and documents may repeat. Among all rates that do so, those
+    nearest to 1 are taken. Targets are scaled to sum to 1.
+
+    The rates follow from one number per limited domain, found by Newton steps. Every step is one
+    distributed sum over ``posteriors``; only a few numbers per domain and pair of domains return.
     """
     n = len(targets)
     share = np.array(targets, float) / sum(targets)
     p = [F.col("posteriors")[k] for k in range(n)]
     tokens = F.col("tokens").cast("double")
-    first = posteriors.agg(*[F.sum(tokens * p[i] * p[j]) for i in range(n) for j in range(n)]).first()
-    gram = np.array([x or 0.0 for x in first]).reshape(n, n)
-    size = gram.sum()
+    base = int(share.argmax())
+    limited = [k for k in range(n) if total is not None or k != base]
+    excess = [p[k] - float(share[k]) if total is None else p[k] for k in limited]
+    lowest, highest = (0.0, MOST_PULL) if total is None else (-np.inf, np.inf)
+    kept = p[base] >= F.greatest(*p, F.lit(0.0)) if total is None else F.lit(False)
+
+    def rates(pull: np.ndarray) -> tuple[Column, Column]:
+        level = 1 - sum((x * float(by) for x, by in zip(excess, pull, strict=True)), F.lit(0.0))
+        rate = F.greatest(F.lit(0.0), level)
+        return level, rate if total is not None else F.when(kept, 1.0).otherwise(F.least(F.lit(1.0), rate))
+
+    def measure(pull: np.ndarray) -> tuple[float, np.ndarray, np.ndarray, np.ndarray]:
+        """The dual value, its slope and curvature, and the domains' expected totals."""
+        level, rate = rates(pull)
+        moves = F.when(~kept & (level >= 0) & ((level <= 1) | F.lit(total is not None)), tokens).otherwise(0.0)
+        row = posteriors.select(tokens.alias("t"), rate.alias("r"), level.alias("l"), moves.alias("m"), "posteriors", "tokens").agg(
+            F.sum(F.col("t") * ((F.col("r") - 1) ** 2 / 2 + F.col("r") * (1 - F.col("l")))),
+            *[F.sum(F.col("t") * F.col("r") * x) for x in p],
+            *[F.sum(F.col("m") * x * y) for x in excess for y in excess]).first()
+        value, *sums = [x or 0.0 for x in row]
+        reached = np.array(sums[:n])
+        slope = (reached - share * (reached.sum() if total is None else total))[limited]
+        return value - (0.0 if total is None else float(pull @ share) * total), slope, np.array(sums[n:]).reshape(len(limited), -1), reached
+
+    pull = np.zeros(len(limited))
+    value, slope, curvature, reached = measure(pull)
+    size = reached.sum()
     if not size:
         return F.lit(1.0), [0.0] * n
-    held = gram.sum(1)
-    wanted = share * (total or min(held[k] / share[k] for k in range(n) if share[k] > 0 and held[k] > 0))
-    scaled = np.linalg.pinv(gram / size + 1e-9 * np.eye(n))
-    pull, reached = np.zeros(n), held
     for _ in range(MOST_STEPS):
-        if np.abs(reached - wanted).max() <= TOLERANCE * wanted.sum():
+        free = ((pull > lowest) | (slope > 0)) & ((pull < highest) | (slope < 0))
+        if np.abs(slope[free]).max(initial=0.0) <= TOLERANCE * reached.sum():
             break
-        pull = pull + scaled @ (reached - wanted) / size
-        rate = F.greatest(F.lit(0.0), 1 - sum((p[k] * float(pull[k]) for k in range(n)), F.lit(0.0)))
-        reached = np.array([x or 0.0 for x in posteriors.agg(*[F.sum(tokens * rate * p[k]) for k in range(n)]).first()])
-    rate = F.greatest(F.lit(0.0), 1 - sum((p[k] * float(pull[k]) for k in range(n)), F.lit(0.0)))
-    if total is None:
-        rate = rate / float(posteriors.agg(F.max(rate)).first()[0] or 1.0)
-    return rate, (reached / max(reached.sum(), math.ulp(0))).tolist()
+        step = np.zeros(len(limited))
+        step[free] = np.linalg.solve(curvature[np.ix_(free, free)] + 1e-6 * size * np.eye(free.sum()), slope[free])
+        for _ in range(MOST_HALVINGS):
+            tried = np.clip(pull + step, lowest, highest)
+            found = measure(tried)
+            if found[0] >= value + 1e-4 * float(slope @ (tried - pull)):
+                break
+            step = step / 2
+        pull, (value, slope, curvature, reached) = tried, found
+    shares = (reached / max(reached.sum(), math.ulp(0))).tolist()
+    return rates(pull)[1], shares

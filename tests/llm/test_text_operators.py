@@ -104,3 +104,16 @@ def test_rates_reach_the_target_shares(spark, documents):
     assert fit_rates(scored.limit(0), [0.5, 0.5])[1] == [0.0, 0.0]
     with pytest.raises(ValueError):
         learn_domains(docs, labels.limit(0))
+
+
+def scored_documents(spark, *kinds):
+    """Documents of 100 tokens, so many of each kind with the same posteriors."""
+    rows = [(100, posteriors) for count, posteriors in kinds for _ in range(count)]
+    return spark.createDataFrame(rows, "tokens long, posteriors array<double>").cache()
+
+
+def test_scarce_domains_stay_below_their_targets(spark):
+    docs = scored_documents(spark, (980, [1.0, 0.0, 0.0]), (18, [0.0, 1.0, 0.0]), (2, [0.0, 0.0, 1.0]))
+    rate, reached = fit_rates(docs, [0.94, 0.05, 0.01])
+    assert docs.select(F.min(rate)).first()[0] == 1
+    assert np.allclose(reached, [0.98, 0.018, 0.002])
