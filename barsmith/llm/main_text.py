@@ -31,51 +31,48 @@ BLOCKS = frozenset("address article aside blockquote div dl fieldset figure foot
                    "ol p pre section table ul".split())
 ENDED_BY = {"p": BLOCKS, "li": frozenset({"li"}), "dt": frozenset({"dt", "dd"}), "dd": frozenset({"dt", "dd"}),
             "tr": frozenset({"tr"}), "td": frozenset({"td", "th", "tr"}), "th": frozenset({"td", "th", "tr"}),
-            "option": frozenset({"option"}), "head": frozenset({"body"})}
+            "option": frozenset({"option"})}
+# Anything else ends an open head.
+HEAD_PARTS = frozenset("base link meta title script style noscript template".split())
 CONTAINERS = frozenset("html body main article section div td center".split())
 WHOLE = frozenset({"article", "main"})
 
 
 class PageTree(HTMLParser):
-    """A page's elements in page order with their texts; page furniture is left out while reading."""
+    """A page's elements in page order with their texts; ``dropped`` tells which of them are page furniture."""
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.tags, self.parents, self.ends = ["html"], [-1], [0]
+        self.tags, self.parents, self.ends, self.furniture, self.dropped = ["html"], [-1], [0], [False], []
         self.chars, self.link_chars, self.n_tags, self.link_tags = [0], [0], [0], [0]
-        self.open, self.pieces, self.skipped, self.links = [0], [], [], 0
+        self.open, self.pieces, self.links = [0], [], 0
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
-        if self.skipped:
-            if tag not in VOID:
-                self.skipped.append(tag)
-            return
         if tag == "html":
             return
-        while len(self.open) > 1 and tag in self._ended_by():
+        while len(self.open) > 1 and self._is_ended_by(tag):
             self._close()
-        if self._is_furniture(tag, attrs):
-            self.pieces.append((self.open[-1], " "))
-            if tag not in VOID:
-                self.skipped.append(tag)
-            return
-        if tag not in INLINE:
+        furniture = self._is_furniture(tag, attrs)
+        if furniture or tag not in INLINE:
             self.pieces.append((self.open[-1], " "))
         self.tags.append(tag)
         self.parents.append(self.open[-1])
         self.ends.append(len(self.tags))
+        self.furniture.append(furniture)
         for counts in (self.chars, self.link_chars, self.n_tags, self.link_tags):
             counts.append(0)
         if tag not in VOID:
             self.open.append(len(self.tags) - 1)
             self.links += tag == "a"
 
-    def _ended_by(self) -> frozenset:
-        """What ends the innermost open block; inline elements left open inside it don't shield it."""
+    def _is_ended_by(self, tag: str) -> bool:
+        """Whether ``tag`` ends the innermost open block; inline elements left open inside it don't shield it."""
         for node in reversed(self.open):
+            if self.tags[node] == "head":
+                return tag not in HEAD_PARTS
             if self.tags[node] not in INLINE:
-                return ENDED_BY.get(self.tags[node], frozenset())
-        return frozenset()
+                return tag in ENDED_BY.get(self.tags[node], ())
+        return False
 
     def _is_furniture(self, tag: str, attrs: list) -> bool:
         if tag in LEFT_OUT:
@@ -99,34 +96,40 @@ class PageTree(HTMLParser):
             self.pieces.append((node, " "))
 
     def handle_endtag(self, tag: str) -> None:
-        if self.skipped:
-            if tag in self.skipped:
-                while self.skipped.pop() != tag:
-                    pass
-            return
         if tag not in ("html", "body") and any(self.tags[node] == tag for node in self.open[1:]):
             while self.tags[self.open[-1]] != tag:
                 self._close()
             self._close()
 
     def handle_data(self, data: str) -> None:
-        if not self.skipped:
-            node = self.open[-1]
-            self.pieces.append((node, data))
-            size = len("".join(data.split()))
-            self.chars[node] += size
-            self.link_chars[node] += size if self.links else 0
+        size = len("".join(data.split()))
+        if size and self.tags[self.open[-1]] == "head":
+            self._close()
+        node = self.open[-1]
+        self.pieces.append((node, data))
+        self.chars[node] += size
+        self.link_chars[node] += size if self.links else 0
 
     def finish(self) -> None:
         self.close()
         while len(self.open) > 1:
             self._close()
         self.ends[0] = len(self.tags)
+        self._drop_furniture()
+
+    def _drop_furniture(self) -> None:
+        self.dropped = [False] * len(self.tags)
+        for node in range(1, len(self.tags)):
+            self.dropped[node] = self.dropped[self.parents[node]] or self.furniture[node]
+            if self.dropped[node]:
+                self.chars[node] = self.link_chars[node] = 0
 
 
 def _densities(tree: PageTree) -> list[float]:
     """Characters per tag of every element's subtree, lowered by its share of linked text and of links."""
     for node in range(len(tree.tags) - 1, 0, -1):
+        if tree.dropped[node]:
+            continue
         parent = tree.parents[node]
         tree.chars[parent] += tree.chars[node]
         tree.link_chars[parent] += tree.link_chars[node]
@@ -178,7 +181,7 @@ def main_text(html: str | None) -> str:
     tree.feed(html)
     tree.finish()
     spans = [(root, tree.ends[root]) for root in _selected(tree)]
-    chosen = (piece for node, piece in tree.pieces if any(a <= node < b for a, b in spans))
+    chosen = (piece for node, piece in tree.pieces if not tree.dropped[node] and any(a <= node < b for a, b in spans))
     return " ".join("".join(chosen).split())
 
 

@@ -26,6 +26,16 @@ def test_main_text(html, expected):
     assert main_text(html) == expected
 
 
+@pytest.mark.parametrize("html, expected", [
+    ("<html><head><title>T</title><body><p>Text</p></body></html>", "Text"),
+    ("<html><head><title>T</title><p>Text</p></html>", "Text"),
+    (page("<article><p class='notice'>Note<p>First part.<p>Second part.</article>"), "First part. Second part."),
+    (page("<article><ul><li class='share'>Share</ul><p>All of the text</p></article>"), "All of the text"),
+])
+def test_furniture_without_end_tag_ends_like_other_elements(html, expected):
+    assert main_text(html) == expected
+
+
 def test_every_row_is_returned(spark):
     rows = [(1, "u", page("<p>a</p>")), (1, "u", page("<p>a</p>")), (None, None, None)]
     pages = spark.createDataFrame(rows, "page_id long, url string, html string").withColumnRenamed("none", "id")
