@@ -18,7 +18,7 @@ VOID = frozenset("area base br col embed hr img input link meta source track wbr
 INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span "
                    "strike strong sub sup time tt u var wbr img".split())
 # Elements that are never part of an article.
-LEFT_OUT = frozenset("head script style noscript template nav footer aside form button select textarea input iframe object "
+LEFT_OUT = frozenset("head script style noscript template nav footer aside button select textarea input iframe object "
                      "svg canvas dialog menu audio video".split())
 ROLES = frozenset("navigation banner contentinfo complementary search dialog alert alertdialog form".split())
 # Words of class names and ids that mark page furniture.
@@ -34,6 +34,9 @@ ENDED_BY = {"p": BLOCKS, "li": frozenset({"li"}), "dt": frozenset({"dt", "dd"}),
             "option": frozenset({"option"})}
 # Anything else ends an open head.
 HEAD_PARTS = frozenset("base link meta title script style noscript template".split())
+COMMENTS = frozenset({"comment", "comments"})
+# How surely an element is page furniture: always; unless it holds the article; unless it holds the article or most text.
+ALWAYS, UNLESS_ARTICLE, UNLESS_MOST = 3, 2, 1
 CONTAINERS = frozenset("html body main article section div td center".split())
 WHOLE = frozenset({"article", "main"})
 
@@ -43,7 +46,7 @@ class PageTree(HTMLParser):
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.tags, self.parents, self.ends, self.furniture, self.dropped = ["html"], [-1], [0], [False], []
+        self.tags, self.parents, self.ends, self.furniture, self.dropped = ["html"], [-1], [0], [0], []
         self.chars, self.link_chars, self.n_tags, self.link_tags = [0], [0], [0], [0]
         self.open, self.pieces, self.links = [0], [], 0
 
@@ -52,7 +55,7 @@ class PageTree(HTMLParser):
             return
         while len(self.open) > 1 and self._is_ended_by(tag):
             self._close()
-        furniture = self._is_furniture(tag, attrs)
+        furniture = self._furniture(tag, attrs)
         if furniture or tag not in INLINE:
             self.pieces.append((self.open[-1], " "))
         self.tags.append(tag)
@@ -74,19 +77,22 @@ class PageTree(HTMLParser):
                 return tag in ENDED_BY.get(self.tags[node], ())
         return False
 
-    def _is_furniture(self, tag: str, attrs: list) -> bool:
+    def _furniture(self, tag: str, attrs: list) -> int:
         if tag in LEFT_OUT:
-            return True
+            return ALWAYS
         inside = any(self.tags[node] in WHOLE for node in self.open)
         if tag == "header":
-            return not inside
+            return 0 if inside else ALWAYS
         named = {key: (value or "").lower() for key, value in attrs}
-        if "hidden" in named or named.get("role") in ROLES:
-            return True
+        if "hidden" in named:
+            return ALWAYS
         words = set(re.split(r"[^a-z]+", f"{named.get('class', '')} {named.get('id', '')}"))
-        if tag in WHOLE or tag in ("body", "main"):
-            return bool(words & {"comment", "comments"})
-        return bool(words & FURNITURE)
+        if words & COMMENTS and tag != "body":
+            return UNLESS_ARTICLE
+        if tag in WHOLE or tag == "body":
+            return 0
+        marked = words & FURNITURE - ({"header"} if inside else set())
+        return UNLESS_MOST if marked or tag == "form" or named.get("role") in ROLES else 0
 
     def _close(self) -> None:
         node = self.open.pop()
@@ -118,9 +124,23 @@ class PageTree(HTMLParser):
         self._drop_furniture()
 
     def _drop_furniture(self) -> None:
+        """Drop marked elements, but not those around the longest article or main element.
+
+        Those around most of its unlinked text, or of the page's if there is no article, stay as well.
+        """
+        nodes = range(1, len(self.tags))
+        plain = [chars - linked for chars, linked in zip(self.chars, self.link_chars, strict=True)]
+        for node in reversed(nodes):
+            plain[node] *= self.furniture[node] != ALWAYS
+            plain[self.parents[node]] += plain[node]
+        articles = [node for node in nodes if self.tags[node] in WHOLE and not self.furniture[node] and plain[node]]
+        article = max(articles, key=plain.__getitem__, default=0)
         self.dropped = [False] * len(self.tags)
-        for node in range(1, len(self.tags)):
-            self.dropped[node] = self.dropped[self.parents[node]] or self.furniture[node]
+        for node in nodes:
+            needed = (self.furniture[node] < ALWAYS and node < article < self.ends[node]
+                      or self.furniture[node] == UNLESS_MOST and article <= node < (self.ends[article] if article else node + 1)
+                      and 2 * plain[node] > plain[article])
+            self.dropped[node] = self.dropped[self.parents[node]] or self.furniture[node] > 0 and not needed
             if self.dropped[node]:
                 self.chars[node] = self.link_chars[node] = 0
 

@@ -36,6 +36,16 @@ def test_furniture_without_end_tag_ends_like_other_elements(html, expected):
     assert main_text(html) == expected
 
 
+@pytest.mark.parametrize("wrapper", ["<div class='content-sidebar-wrap'>", "<div class='has-sidebar'>", "<form id='page'>",
+                                     "<div class='has-comments'>"])
+def test_marked_wrappers_keep_the_article(wrapper):
+    article = "<article><div class='entry-header'><h1>Headline</h1></div><p>The text of the article.</p></article>"
+    end = "</form>" if "form" in wrapper else "</div>"
+    assert main_text(page(f"{wrapper}{article}<div class='sidebar'>Side</div>{end}")) == "Headline The text of the article."
+    if "comments" not in wrapper:
+        assert main_text(page(f"{wrapper}<p>The text of the page.</p>{end}")) == "The text of the page."
+
+
 def test_every_row_is_returned(spark):
     rows = [(1, "u", page("<p>a</p>")), (1, "u", page("<p>a</p>")), (None, None, None)]
     pages = spark.createDataFrame(rows, "page_id long, url string, html string").withColumnRenamed("none", "id")
