@@ -96,8 +96,8 @@ class ShardReader:
 
 
 def _is_plain(word: str) -> bool:
-    """Composed letters of the older alphabets, whose lower case doesn't depend on their neighbours."""
-    return max(word) < "\u2000" and "Σ" not in word and unicodedata.is_normalized("NFC", word)
+    """Composed letters of the older alphabets, whose lower case is letters too and doesn't depend on their neighbours."""
+    return max(word) < "\u2000" and "Σ" not in word and word.lower().isalpha() and unicodedata.is_normalized("NFC", word)
 
 
 class SharedTokenizer:

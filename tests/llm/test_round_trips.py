@@ -42,7 +42,7 @@ def test_shard_frames_are_read_alone_and_checked():
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
 def test_token_shards(spark, documents, folder, name):
     path = os.path.join(os.environ["TOKENIZER_DIR"], name)
-    texts = ["Some words, and\nmore words.", None, "", "it's \x01 odd\x1c text here", "é" * 3000, "Some words, and\nmore words."]
+    texts = ["Some words, and\nmore words.", None, "", "it's \x01 odd\x1c text here", "é" * 3000, "İstanbul ve İzmir.", "Some words, and\nmore words."]
     docs = documents(texts).union(documents(["again", "again"], first=3))
     manifest = write_token_shards(spark, docs, folder, path, end_id=2)
     tokenizer, start, rows = Tokenizer.from_file(path), 0, read_token_shards(manifest).orderBy("start").collect()
