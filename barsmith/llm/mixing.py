@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import warnings
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -100,7 +101,7 @@ def fit_rates(posteriors: DataFrame, targets: list[float], total: float | None =
     keep rate 1, and the other domains are held down to their targets; one that is too scarce for its
     target stays below it, since no document repeats. With ``total``, the wanted number of tokens, every
     domain is brought to its target instead, and documents may repeat. Among all rates that do so, those
-    nearest to 1 are taken. Targets are scaled to sum to 1.
+    nearest to 1 are taken. Targets are scaled to sum to 1. Shares that can't be reached are warned of.
 
     The rates follow from one number per limited domain, found by Newton steps. Every step is one
     distributed sum over ``posteriors``; only a few numbers per domain and pair of domains return.
@@ -152,4 +153,6 @@ def fit_rates(posteriors: DataFrame, targets: list[float], total: float | None =
             step = step / 2
         pull, (value, slope, curvature, reached) = tried, found
     shares = (reached / max(reached.sum(), math.ulp(0))).tolist()
+    if (slope if total is None else np.abs(slope)).max(initial=0.0) > TOLERANCE * reached.sum():
+        warnings.warn(f"no rates were found that reach the shares {share.tolist()}; the mix has {shares}", stacklevel=2)
     return rates(pull)[1], shares

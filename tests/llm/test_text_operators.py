@@ -117,3 +117,13 @@ def test_scarce_domains_stay_below_their_targets(spark):
     rate, reached = fit_rates(docs, [0.94, 0.05, 0.01])
     assert docs.select(F.min(rate)).first()[0] == 1
     assert np.allclose(reached, [0.98, 0.018, 0.002])
+
+
+def test_targets_are_met_or_warned_of(spark):
+    docs = scored_documents(spark, (900, [0.995, 0.001, 0.004]), (60, [0.1, 0.85, 0.05]), (30, [0.3, 0.1, 0.6]), (10, [0.01, 0.01, 0.98]))
+    rate, reached = fit_rates(docs, [0.94, 0.05, 0.01])
+    assert np.all(np.array(reached[1:]) <= [0.0502, 0.0102])
+    assert docs.where("posteriors[0] > 0.9").select(F.min(rate)).first()[0] == 1
+    assert np.allclose(fit_rates(docs, [0.94, 0.05, 0.01], total=20_000)[1], [0.94, 0.05, 0.01], atol=1e-3)
+    with pytest.warns(UserWarning, match="no rates were found"):
+        fit_rates(scored_documents(spark, (10, [0.8, 0.2])), [0.99, 0.01])
