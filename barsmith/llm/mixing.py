@@ -11,7 +11,11 @@ from pyspark.sql import functions as F
 
 TRAINING_ROWS = 20_000
 MARKERS = 64
-FEWEST_DOCUMENTS = 20
+# The part of a domain's markers that may be there by chance.
+CHANCE = 0.05
+LEAST_EVIDENCE = 5
+# A marker's shares are drawn towards its share of all documents as if by so many documents that hold it.
+DRAWN = 2
 # A marker is at least so many times as frequent in one domain as over all.
 LIFT = 3
 # Stands for a text of which fewer than a third of the tokens differ.
@@ -40,9 +44,14 @@ class DomainModel:
     def __init__(self, domains: list[str], sizes: np.ndarray, markers: dict[str, np.ndarray]):
         self.domains = domains
         self.prior = np.log((sizes + 1) / (sizes.sum() + len(sizes)))
-        self.shares = {sign: (counts + 0.5) / (sizes + 1) for sign, counts in markers.items()}
+        self.shares = {sign: self._shares(sizes, counts) for sign, counts in markers.items()}
         self.absent = sum((np.log1p(-share) for share in self.shares.values()), self.prior)
 
+    def _shares(self, sizes: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        """The domains' shares of documents with a marker; the fewer hold it, the nearer they are to its overall share."""
+        n, prior = counts.sum(), np.exp(self.prior)
+        return np.minimum(n / sizes.sum() * (counts + DRAWN * prior) / ((n + DRAWN) * prior), 1 - 0.5 / (sizes + 1))
+
     def score(self, docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
         """Per input row its id, ``tokens`` (words and runs of symbols) and ``posteriors``, one per domain.
 
@@ -67,12 +76,23 @@ class DomainModel:
                 .select(F.col("id").alias(id_col), "tokens", F.transform("odds", lambda x: x / total).alias("posteriors")))
 
 
+def _evidence(held: Column, n: Column, share: float) -> Column:
+    """How clearly a domain with ``share`` of the documents stands out with ``held`` of the ``n`` that have a sign.
+
+    The chance of so many or more is at most exp(-evidence). Without the least lift it is 0.
+    """
+    def part(count: Column, share: float) -> Column:
+        return F.when(count > 0, count * F.log(count / (n * share))).otherwise(0.0)
+
+    return F.when(held >= LIFT * share * n, part(held, share) + part(n - held, 1 - share)).otherwise(0.0)
+
+
 def learn_domains(docs: DataFrame, labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                   domain_col: str = "domain") -> DomainModel:
     """Learn to tell domains apart from at most ``TRAINING_ROWS`` labelled documents, picked by a hash of the id.
 
-    The model looks for the ``MARKERS`` tokens that tell most. A text is judged by those it holds, or
-    by the absence of all. Null ids and domains are passed over; without any label ``ValueError`` is raised.
+    The model looks for the ``MARKERS`` tokens that tell most, among those that chance doesn't explain. A text
+    is judged by those it holds, or by the absence of all. Null ids and domains are passed over; without any label ``ValueError`` is raised.
     """
     known = (labelled.where(F.col(domain_col).isNotNull() & F.col(id_col).isNotNull()).dropDuplicates([id_col])
              .select(id_col, F.col(domain_col).cast("string").alias("domain")))
@@ -85,13 +105,19 @@ def learn_domains(docs: DataFrame, labelled: DataFrame, id_col: str = "doc_id",
     signs = (docs.select(id_col, text_col).join(sample, id_col).select("domain", _tokens(F.col(text_col)).alias("tokens"))
              .select("domain", F.explode(_signs(F.col("tokens"))).alias("sign")))
     counts = [F.count(F.when(F.col("domain") == domain, 1)).alias(f"n{i}") for i, domain in enumerate(domains)]
-    mean = (F.col("n") + 0.5) / float(sizes.sum() + 1)
-    shares = [(F.col(f"n{i}") + 0.5) / float(sizes[i] + 1) for i in range(len(domains))]
-    telling = sum((float(size) * share * F.log(share / mean) for size, share in zip(sizes, shares, strict=True)), F.lit(0.0))
-    markers = (signs.groupBy("sign").agg(F.count("*").alias("n"), *counts)
-               .where((F.col("n") >= FEWEST_DOCUMENTS) & (F.greatest(*shares, F.lit(0.0)) >= LIFT * mean))
-               .orderBy(telling.desc(), "sign").limit(MARKERS).collect())
-    return DomainModel(domains, sizes, {row["sign"]: np.array(row[2:], float) for row in markers})
+    evidence = [_evidence(F.col(f"n{i}"), F.col("n"), float(size / sizes.sum())) for i, size in enumerate(sizes) if 0 < size < sizes.sum()]
+    # Signs with some evidence are returned by name, all others as one count.
+    evident = F.when(F.col("evidence") >= LEAST_EVIDENCE, F.col("sign")).alias("sign")
+    rows = (signs.groupBy("sign").agg(F.count("*").alias("n"), *counts)
+            .withColumn("evidence", F.greatest(*evidence, F.lit(0.0), F.lit(0.0)))
+            .groupBy(evident).agg(F.count(F.when(F.col("n") > 1, 1)).alias("repeated"), F.max("evidence").alias("evidence"),
+                                  *[F.sum(f"n{i}") for i in range(len(domains))]).collect())
+    repeated = sum(row["repeated"] for row in rows)
+    found = sorted((row for row in rows if row["sign"] is not None), key=lambda row: (-row["evidence"], row["sign"]))[:MARKERS]
+    # Chance alone sets about repeated * exp(-evidence) signs apart so clearly.
+    certain = [k for k, row in enumerate(found, 1) if repeated * math.exp(-row["evidence"]) <= CHANCE * k]
+    markers = found[:max(certain, default=0)]
+    return DomainModel(domains, sizes, {row["sign"]: np.array(row[3:], float) for row in markers})
 
 
 def fit_rates(posteriors: DataFrame, targets: list[float], total: float | None = None) -> tuple[Column, list[float]]:

@@ -127,3 +127,15 @@ def test_targets_are_met_or_warned_of(spark):
     assert np.allclose(fit_rates(docs, [0.94, 0.05, 0.01], total=20_000)[1], [0.94, 0.05, 0.01], atol=1e-3)
     with pytest.warns(UserWarning, match="no rates were found"):
         fit_rates(scored_documents(spark, (10, [0.8, 0.2])), [0.99, 0.01])
+
+
+def test_markers_are_words_that_chance_does_not_explain(spark, documents):
+    rng = random.Random(5)
+
+    def learnt(n, held):
+        texts = [" ".join([invented("aa", rng), *[word for word, ids in held.items() if i in ids]]) for i in range(n)]
+        labels = spark.createDataFrame([(i, "odd" if i % 10 == 0 else "good") for i in range(n)], "doc_id long, domain string")
+        return learn_domains(documents(texts), labels).shares
+
+    assert "telling" in learnt(100, {"telling": range(0, 80, 10)})
+    assert "chance" not in learnt(400, {"chance": {*range(0, 70, 10), *range(1, 131, 10)}})
