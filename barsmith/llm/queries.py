@@ -14,6 +14,7 @@ from barsmith.llm.mixing import fit_rates, learn_domains
 from barsmith.llm.near_duplicates import near_duplicate_classes
 from barsmith.llm.personal_data import BASE_KINDS as PERSONAL_KINDS
 from barsmith.llm.personal_data import find_personal_data
+from barsmith.llm.piece_tokens import decode_pieces, encode_pieces, load_tokenizer
 from barsmith.llm.secrets import BASE_KINDS as SECRET_KINDS
 from barsmith.llm.secrets import scan_versions
 from barsmith.llm.spans import count_of, span_list
@@ -139,3 +140,15 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's class of near copies, named after its smallest id."""
     found = near_duplicate_classes(spark, _table(spark, folder, "documents"), new_run_folder(spark, "near-duplicates"))
     return found.select("doc_id", "n_shingles", "component_id")
+
+
+PIECE_MODEL = "piece_bpe_32k.model"
+
+
+def piece_round_trips(spark: SparkSession, folder: str) -> DataFrame:
+    """Number and digest of every document's piece ids, and the digest of the text that they decode to."""
+    tokenizer = load_tokenizer(spark, os.path.join(os.environ["TOKENIZER_DIR"], PIECE_MODEL))
+    encoded = encode_pieces(_table(spark, folder, "documents"), tokenizer).select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(F.array_join("ids", ","), 256).alias("ids_sha256"), "ids")
+    return decode_pieces(encoded, tokenizer).select(
+        "doc_id", "n_tokens", "ids_sha256", F.sha2("decoded", 256).alias("decoded_sha256"))
