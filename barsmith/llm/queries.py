@@ -21,6 +21,7 @@ from barsmith.llm.spans import count_of, span_list
 from barsmith.llm.token_shards import read_token_shards, write_token_shards
 from barsmith.llm.vector_search import top_k
 from barsmith.llm.warc import read_archives, write_archives
+from barsmith.llm.whitening import whiten
 from barsmith.session import new_run_folder
 
 
@@ -152,3 +153,8 @@ def piece_round_trips(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(F.array_join("ids", ","), 256).alias("ids_sha256"), "ids")
     return decode_pieces(encoded, tokenizer).select(
         "doc_id", "n_tokens", "ids_sha256", F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding's coordinates along the leading directions of variance, each scaled to variance 1."""
+    return whiten(spark, _table(spark, folder, "embeddings"), new_run_folder(spark, "whitening"))

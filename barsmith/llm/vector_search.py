@@ -24,7 +24,7 @@ def whole_vectors(rows: DataFrame, id_col: str, vector_col: str, scale: int) ->
                     F.transform(vector_col, lambda x: F.floor(x.cast("double") * scale)).alias("v")))
 
 
-def _matrix(column: pa.ListArray | pa.ChunkedArray, width: int) -> np.ndarray:
+def matrix(column: pa.ListArray | pa.ChunkedArray, width: int) -> np.ndarray:
     """Vectors as rows; shorter ones continue with zeros, which leaves inner products as they are."""
     column = column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column
     sizes = np.diff(column.offsets.to_numpy()) if len(column) else np.zeros(0, np.int64)
@@ -125,12 +125,12 @@ def top_k(rows: DataFrame, is_query: Column, k: int = 5, id_col: str = "vec_id",
     if not width:
         return spark.createDataFrame([], f"query_id long, rank int, {id_col} long, score long")
     pivots = [r["v"] for r in data.orderBy(F.xxhash64("id", "v")).limit(PIVOTS).collect()]
-    cells = Cells(_matrix(pa.array(pivots, pa.list_(pa.int64())), width), longest)
+    cells = Cells(matrix(pa.array(pivots, pa.list_(pa.int64())), width), longest)
 
     def place(query: bool):
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                cell, far = cells.nearest(_matrix(batch.column(0), width), query)
+                cell, far = cells.nearest(matrix(batch.column(0), width), query)
                 yield pa.RecordBatch.from_arrays([pa.array(cell, pa.int32()), pa.array(far)], ["cell", "far"])
         return run
 
@@ -145,7 +145,7 @@ def top_k(rows: DataFrame, is_query: Column, k: int = 5, id_col: str = "vec_id",
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            cell, far = cells.nearest(_matrix(batch.column("v"), width))
+            cell, far = cells.nearest(matrix(batch.column("v"), width))
             spread = batch.column("id").to_numpy()
             for group, parts in enumerate(blocks):
                 needed = np.flatnonzero((far >= low[cell, group]) & (far <= high[cell, group]))
@@ -157,7 +157,7 @@ def top_k(rows: DataFrame, is_query: Column, k: int = 5, id_col: str = "vec_id",
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            cell, _ = cells.nearest(_matrix(batch.column("v"), width), True)
+            cell, _ = cells.nearest(matrix(batch.column("v"), width), True)
             keys = batch.column("query").to_numpy()
             group = np.array([groups[c][0] + key % groups[c][1] for c, key in zip(cell.tolist(), keys.tolist(), strict=True)])
             for block in range(max(blocks)):
@@ -169,7 +169,7 @@ def top_k(rows: DataFrame, is_query: Column, k: int = 5, id_col: str = "vec_id",
 
     def solve(queries: pa.Table, near: pa.Table) -> pa.Table:
         near = near.sort_by("id")
-        ids, vectors, wanted = near["id"].to_numpy(), _matrix(near["v"], width), _matrix(queries["v"], width)
+        ids, vectors, wanted = near["id"].to_numpy(), matrix(near["v"], width), matrix(queries["v"], width)
         exact = float(np.abs(vectors).max(initial=0)) * float(np.abs(wanted).max(initial=0)) * width < 2 ** 53
         kind = np.float64 if exact else np.int64
         found: list[tuple] = []
