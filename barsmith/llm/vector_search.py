@@ -56,7 +56,7 @@ class Cells:
         return cell, np.sqrt(np.maximum(0, squares[np.arange(len(cell)), cell]))
 
 
-def _plan(cells: Cells, data: dict, queries: dict, k: int) -> tuple[dict, np.ndarray, np.ndarray, list[int]]:
+def _plan(cells: Cells, data: dict, queries: dict, needed: int) -> tuple[dict, np.ndarray, np.ndarray, list[int]]:
     """Groups of query cells and, per data cell and group, the distances from the pivot that a neighbour can have."""
     apart = np.sqrt(np.maximum(0, ((cells.pivots[:, None] - cells.pivots[None]) ** 2).sum(2)))
     slack = 1e-6 * (1 + np.sqrt(cells.longest))
@@ -73,11 +73,11 @@ def _plan(cells: Cells, data: dict, queries: dict, k: int) -> tuple[dict, np.nda
     blocks = [0] * len(filled)
     for cell, (first, parts) in groups.items():
         reach = queries[cell][1]
-        # The k nearest and the query itself lie within the cells whose farthest members are nearest.
+        # So many rows, the k nearest and those with the query's own id, lie within the cells whose farthest members are nearest.
         bound, held = np.inf, 0
         for upper, n in sorted((reach + apart[cell, c] + far, n) for c, (n, far) in data.items()):
             held += n
-            if held > k:
+            if held >= needed:
                 bound = upper
                 break
         for group in range(first, first + parts):
@@ -141,7 +141,8 @@ def top_k(rows: DataFrame, is_query: Column, k: int = 5, id_col: str = "vec_id",
     query_cells = summary(asked, True)
     if not query_cells:
         return spark.createDataFrame([], f"query_id long, rank int, {id_col} long, score long")
-    groups, low, high, blocks = _plan(cells, summary(data, False), query_cells, k)
+    repeats = data.groupBy("id").count().agg(F.max("count")).first()[0]
+    groups, low, high, blocks = _plan(cells, summary(data, False), query_cells, k + repeats)
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

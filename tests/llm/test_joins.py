@@ -35,6 +35,13 @@ def test_top_k_equals_a_plain_search(spark, monkeypatch, small_parts):
     assert got == sorted(expected)
 
 
+def test_rows_that_share_the_querys_id_hide_no_neighbour(spark, monkeypatch):
+    monkeypatch.setattr(vector_search, "PIVOTS", 20)
+    rows = [(0, [9.0 + i / 8, 0.0]) for i in range(8)] + [(i, [-float(i), 1.0]) for i in range(1, 30)]
+    found = top_k(spark.createDataFrame(rows, "vec_id long, embedding array<float>"), F.col("vec_id") == 0).collect()
+    assert sorted((r.rank, r.vec_id) for r in found) == sorted((rank, rank) for rank in range(1, 6) for _ in range(8))
+
+
 def test_top_k_of_few_rows(spark):
     rows = spark.createDataFrame([(0, [1.0]), (1, [2.0])], "vec_id long, embedding array<float>")
     assert [tuple(r) for r in top_k(rows, F.col("vec_id") == 0).collect()] == [(0, 1, 1, 131072)]
