@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from barsmith.llm import language
 from barsmith.llm.decontamination import find_benchmark_passages, is_contaminated
+from barsmith.llm.divergence import source_divergence
 from barsmith.llm.main_text import extract_main_text
 from barsmith.llm.mixing import fit_rates, learn_domains
 from barsmith.llm.near_duplicates import near_duplicate_classes
@@ -158,3 +159,8 @@ def piece_round_trips(spark: SparkSession, folder: str) -> DataFrame:
 def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """Every embedding's coordinates along the leading directions of variance, each scaled to variance 1."""
     return whiten(spark, _table(spark, folder, "embeddings"), new_run_folder(spark, "whitening"))
+
+
+def word_divergence(spark: SparkSession, folder: str) -> DataFrame:
+    """How the words of each language's sources differ, and the terms that set every source apart."""
+    return source_divergence(spark, _table(spark, folder, "documents"), new_run_folder(spark, "divergence"))
