@@ -7,10 +7,11 @@ each place, a table keeps each prefix's last token, and the ids are read off bac
 
 from __future__ import annotations
 
+import math
 import re
 from array import array
 from collections.abc import Iterator
-from functools import cached_property, lru_cache
+from functools import cache, cached_property, lru_cache
 from itertools import chain
 
 import ahocorasick
@@ -75,20 +76,62 @@ class PieceTokenizer:
     def words(self) -> dict[str, bytes]:
         return {}
 
+    def _best(self, parts: list[str]) -> tuple[float, int] | None:
+        """The next merge, as its negated score and place: the best score first, then the leftmost pair."""
+        return min(((-self.pieces[a + b][0], i) for i, (a, b) in enumerate(zip(parts, parts[1:])) if a + b in self.pieces), default=None)
+
     def merged(self, text: str) -> list[str]:
-        """The pieces of a short text by repeated merging: the best score first, then the leftmost pair."""
+        """The pieces of a short text by repeated merging."""
         parts = list(text)
-        while True:
-            scores = [(-self.pieces[a + b][0], i) for i, (a, b) in enumerate(zip(parts, parts[1:])) if a + b in self.pieces]
-            if not scores:
-                return parts
-            _, at = min(scores)
+        while best := self._best(parts):
+            parts[best[1]:best[1] + 2] = [parts[best[1]] + parts[best[1] + 1]]
+        return parts
+
+    def _ends(self, piece: str) -> tuple[list, list] | None:
+        """The parts that begin and that end ``piece`` while it is merged, each with the score of the merge that takes it up.
+
+        None if its merges aren't in order of their scores, as between runs of spaces.
+        """
+        parts, before, first, last = list(piece), math.inf, [], []
+        while len(parts) > 1:
+            score, at = self._best(parts)
+            if -score >= before:
+                return None
+            before = -score
+            if at == 0:
+                first.append((parts[0], before))
+            if at == len(parts) - 2:
+                last.append((parts[-1], before))
             parts[at:at + 2] = [parts[at] + parts[at + 1]]
+        return [*first, (piece, -math.inf)], [*last, (piece, -math.inf)]
+
+    def _stay_apart(self, left: str, right: str) -> bool:
+        """Whether no merge ever joins the end of ``left`` and the beginning of ``right``."""
+        ends, begins = self.ends(left), self.ends(right)
+        if ends is None or begins is None:
+            return self.merged(left + right) == [left, right]
+        ends, begins, i, j = ends[1], begins[0], 0, 0
+        while True:
+            (a, until_a), (b, until_b) = ends[i], begins[j]
+            across = self.pieces.get(a + b)
+            # Of equal merges the leftmost comes first.
+            if across is not None and until_a < across[0] >= until_b:
+                return False
+            if until_a == until_b == -math.inf:
+                return True
+            if until_a >= until_b:
+                i += 1
+            else:
+                j += 1
+
+    @cached_property
+    def ends(self):
+        return cache(self._ends)
 
     @cached_property
     def stand_together(self):
         """Whether two pieces stay as they are side by side."""
-        return lru_cache(REMEMBERED_PAIRS)(lambda left, right: self.merged(left + right) == [left, right])
+        return lru_cache(REMEMBERED_PAIRS)(self._stay_apart)
 
     def split(self, text: str) -> list[str]:
         """The pieces of ``text``; characters outside the vocabulary stand alone."""
