@@ -183,8 +183,11 @@ class SharedTokenizer:
             if len(self.words) > REMEMBERED_WORDS:
                 self.older = dict(self.words)
                 self.words.clear()
+            if self.model is not None:
+                # The tokenizer makes all letters small itself; done here, words in both cases are learnt once.
+                part = [text.lower() if text.isascii() else text for text in part]
             split = [text.replace("\n", " ").replace("\t", " ").replace("\r", " ").split(" ") for text in part]
-            missing = [word for word in dict.fromkeys(chain.from_iterable(split)) if word not in self.words]
+            missing = set(chain.from_iterable(split)).difference(self.words)
             self.words.update((word, self.older[word]) for word in missing if word in self.older)
             self._learn([word for word in missing if word not in self.older])
             for words in split:
