@@ -92,17 +92,18 @@ def _lists(parts: list[np.ndarray]) -> pa.ListArray:
 
 
 def _bitmap(spark: SparkSession, values: DataFrame, column: str) -> np.ndarray:
-    """A filter of fixed size, 2^26 bits, that passes every value of the column and few others."""
+    """A filter of fixed size, 2^26 bits in 8 MB, that passes every value of the column and few others."""
     bit = F.col(column).bitwiseAND((1 << FILTER_BITS) - 1)
     words = (values.select(F.shiftright(bit, 5).alias("at"), F.expr(f"shiftleft(1L, cast({column} & 31 as int))").alias("bit"))
              .groupBy("at").agg(F.bit_or("bit").alias("bits")).toArrow())
     out = np.zeros(1 << (FILTER_BITS - 5), np.uint32)
     out[words["at"].to_numpy()] = words["bits"].to_numpy().astype(np.uint32)
-    return np.unpackbits(out.view(np.uint8), bitorder="little")
+    return out
 
 
 def _passes(bitmap: np.ndarray, values: np.ndarray) -> np.ndarray:
-    return bitmap[(values & np.uint64((1 << FILTER_BITS) - 1)).astype(np.int64)].astype(bool)
+    bit = (values & np.uint64((1 << FILTER_BITS) - 1)).astype(np.uint32)
+    return (bitmap[bit >> 5] >> (bit & np.uint32(31)) & 1).astype(bool)
 
 
 def similar_links(sets: list[np.ndarray]) -> list[tuple[int, int]]:
@@ -187,6 +188,7 @@ def near_duplicate_classes(spark: SparkSession, docs: DataFrame, folder: str, id
 
     measured = keep(texts.mapInArrow(measure, "id long, key long, n long, need int, tokens array<long>"), "documents")
 
+    is_shared.destroy()
     held = measured.where(F.size("tokens") > 0).select("key", "need", F.explode("tokens").alias("token"))
     matched = (held.join(shared, "token").groupBy("key", "need")
                .agg(F.sort_array(F.collect_set(F.struct("texts", "token"))).alias("tokens"))
@@ -228,6 +230,7 @@ def near_duplicate_classes(spark: SparkSession, docs: DataFrame, folder: str, id
               .select("node", "root", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high")))
     sets = texts.select("key", "text").mapInArrow(whole_sets, "node long, tokens array<long>")
     links = keep(sets.join(placed, "node").groupBy("root", "low", "high").applyInArrow(compare, "a long, b long"), "links")
+    is_near.destroy()
 
     classes = connected_components(spark, links, f"{folder}/classes").withColumnsRenamed({"node": "key", "root": "class"})
     members = keep(measured.select("id", "key", "n").join(classes, "key", "left")

@@ -17,13 +17,8 @@ def _resolve(uri: str) -> tuple[pafs.FileSystem, str]:
 
 
 def write_step(spark: SparkSession, rows: DataFrame, path: str) -> DataFrame:
-    """Write an intermediate table and read it back, which cuts its lineage.
-
-    Executors keep the shuffle files of a finished step until the driver's JVM collects its
-    garbage. That is asked for here, so that a long chain of steps doesn't fill their disks.
-    """
+    """Write an intermediate table and read it back, which cuts its lineage."""
     rows.write.parquet(path)
-    spark.sparkContext._jvm.System.gc()
     return spark.read.parquet(path)
 
 
