@@ -2,17 +2,20 @@
 
 from pyspark.sql import Column, functions as F
 
-# A member whose value is a number: the quote that ends its name, the colon, and the literal.
-_NUMBER_MEMBER = (r'(?<!\\)("\s*:\s*)(-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?)(?=\s*[,}])')
+# What stands before a number, whole strings included, and the number. A match goes on where the last one ended.
+_NUMBER = (r'\G([^"0-9-]*+(?:"[^"\\]*+(?:\\.[^"\\]*+)*+"[^"0-9-]*+)*+)'
+           r'(-?(?:0|[1-9][0-9]*+)(?![0-9])(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?)')
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def json_object(text: Column, kind: str) -> Column:
     """``text`` parsed as ``kind`` (a map or struct type) if it is exactly one JSON object, else null.
 
-    Trailing text, single quotes and several values in a row are refused. Numbers are
-    quoted first, because parsing them would rewrite their literals: a quote inside a
-    string is escaped, so the pattern only meets real members.
+    Trailing text, single quotes, NaN and several values in a row are refused. Numbers are
+    quoted first, because parsing them would rewrite their literals. The text is parsed as the
+    first of two elements, so that whatever closes the list early leaves fewer, and anything more adds one.
     """
-    quoted = F.regexp_replace(text, _NUMBER_MEMBER, r'$1"$2"')
-    values = F.from_json(F.concat(F.lit("["), quoted, F.lit("]")), f"array<{kind}>", {"allowSingleQuotes": "false"})
-    return F.when((F.size(values) == 1) & F.ltrim(text).startswith("{"), F.element_at(values, 1))
+    listed = F.concat(F.lit("["), F.regexp_replace(text, _NUMBER, r'$1"$2"'), F.lit(",{}]"))
+    parsed = F.array(F.from_json(listed, f"array<{kind}>", _STRICT))
+    # As a lambda's argument the parsed list is computed once, however often it is used.
+    return F.element_at(F.transform(parsed, lambda values: F.when(F.size(values) == 2, values[0])), 1)

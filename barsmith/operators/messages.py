@@ -6,6 +6,8 @@ serves a batch over the landed log and each micro-batch of the ingest stream.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, functions as F
 
 from barsmith.functions.jsontext import json_object
@@ -98,18 +100,20 @@ def prepare(messages: DataFrame, watchlist: DataFrame, *, subscribed: bool = Tru
     return classify(with_broker_time(rows), declared_symbols(watchlist))
 
 
-def latest_versions(bars: DataFrame, priority: str | None = None) -> DataFrame:
+def latest_versions(bars: DataFrame, priority: str | None = None, within: Sequence[str] = ("symbol", "id")) -> DataFrame:
     """One row per (symbol, id): the version with the greatest (priority, v_time, v_partition, v_offset).
 
     A partial aggregation: no bar's copies are gathered before being reduced,
     and the result does not depend on arrival order, so replays and
     re-deliveries change nothing. Versions that tie in full are settled by their values.
+    ``within`` names other columns that tell bars apart.
     """
     order_cols = ([priority] if priority else []) + VERSION_COLUMNS
-    value_cols = [c for c in bars.columns if c not in ("symbol", "id")]
+    value_cols = [c for c in bars.columns if c not in within]
     rest = [c for c in value_cols if c not in order_cols]
-    agg = bars.groupBy("symbol", "id").agg(F.max(F.struct(*order_cols, *rest)).alias("_v"))
-    return agg.select("symbol", "id", *[F.col("_v")[c].alias(c) for c in value_cols])
+    agg = bars.groupBy(*within).agg(F.max(F.struct(*order_cols, *rest)).alias("_v"))
+    return agg.select("symbol", "id", *[F.col(c) if c in within else F.col("_v")[c].alias(c)
+                                        for c in bars.columns if c not in ("symbol", "id")])
 
 
 def ingest_batch(messages: DataFrame, watchlist: DataFrame) -> DataFrame:

@@ -3,12 +3,14 @@
 An upsert only adds files to the partitions it touches, and readers keep the greatest
 version of each bar. Nothing is overwritten, so a run that dies at any moment loses no bar,
 a batch that is written again changes nothing, and a bar whose time moves to another
-month still counts once.
+month still counts once. ``compact`` merges the many small files that this leaves.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from pyspark.sql import types as T
 
 from barsmith.operators.messages import latest_versions
@@ -35,11 +37,19 @@ def with_versions(bars: DataFrame) -> DataFrame:
     return bars.select(*cols)
 
 
-def read_versions(spark: SparkSession, path: str) -> DataFrame:
-    """All stored versions; empty when nothing was written yet."""
+def read_versions(spark: SparkSession, path: str, extra: Sequence[Column] = ()) -> DataFrame:
+    """All stored versions, and ``extra`` columns of the scan; empty when nothing was written yet.
+
+    Files that a compaction replaced are left out by name when the scan is planned.
+    """
     if not path_exists(spark, path):
-        return spark.createDataFrame([], STORE_SCHEMA)
-    return spark.read.schema(STORE_SCHEMA).parquet(path)
+        return spark.createDataFrame([], STORE_SCHEMA).withColumn("_metadata", F.struct(
+            F.lit("").alias("file_name"), F.lit(0).cast("bigint").alias("file_size"))).select(*STORE_SCHEMA.names, *extra)
+    rows = spark.read.schema(STORE_SCHEMA).parquet(path)
+    if path_exists(spark, retired_list(path)):
+        retired = spark.read.schema("file string").parquet(retired_list(path)).distinct()
+        rows = rows.where(~F.col("_metadata.file_name").isin([row["file"] for row in retired.toLocalIterator()]))
+    return rows.select(*STORE_SCHEMA.names, *extra)
 
 
 def stored_bars(spark: SparkSession, path: str) -> DataFrame:
@@ -68,3 +78,41 @@ def routed_tables(bars: DataFrame) -> DataFrame:
     """What each symbol table holds per month: bars and first and last bar time."""
     return (bars.groupBy(F.concat(F.lit("stock_"), F.lower("symbol")).alias("table_name"), "month")
             .agg(F.count(F.lit(1)).alias("bars"), F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts")))
+
+
+# Partitions with fewer bytes are kept as one file.
+COMPACT_BELOW = 128 * 2 ** 20
+
+
+def retired_list(path: str) -> str:
+    """Where a store names the files whose rows later, merged files hold too."""
+    return f"{path.rstrip('/')}-retired"
+
+
+def live_files(spark: SparkSession, path: str) -> DataFrame:
+    """``symbol``, ``month``, ``file`` and ``bytes`` of every data file that readers of the store open."""
+    name, size = F.col("_metadata.file_name").alias("file"), F.col("_metadata.file_size").alias("bytes")
+    return read_versions(spark, path, [name, size]).groupBy("symbol", "month", "file").agg(F.first("bytes").alias("bytes"))
+
+
+def compact(spark: SparkSession, path: str, work: str, below: int = COMPACT_BELOW) -> None:
+    """Merge the files of every partition that has several with less than ``below`` bytes in all into one.
+
+    The merged files are added first, then the old ones are listed as retired in one commit, from which on
+    readers pass them over. A run that dies in between leaves bars in two files, which readers
+    count once; bars that arrive meanwhile are in neither list and stay. Nothing is deleted, so running
+    readers finish; files on the list can be removed once no older reader is left. ``work`` is a new folder.
+    """
+    if not path_exists(spark, path):
+        return
+    files = live_files(spark, path)
+    small = files.groupBy("symbol", "month").agg(F.count("*").alias("files"), F.sum("bytes").alias("total"))
+    small = small.where((F.col("files") > 1) & (F.col("total") < below)).select("symbol", "month")
+    files.join(small, PARTITION_COLUMNS, "left_semi").write.parquet(f"{work}/merged-files")
+    merged = spark.read.schema(files.schema).parquet(f"{work}/merged-files")
+    if merged.isEmpty():
+        return
+    rows = read_versions(spark, path, [F.col("_metadata.file_name").alias("file")])
+    rows = rows.join(merged.select(*PARTITION_COLUMNS, "file"), [*PARTITION_COLUMNS, "file"], "left_semi").drop("file")
+    upsert(path, latest_versions(rows, within=["symbol", "month", "id"]))
+    merged.select("file").coalesce(1).write.mode("append").parquet(retired_list(path))

@@ -12,7 +12,7 @@ from barsmith.functions.names import table_name_for
 from barsmith.operators import bars as B
 from barsmith.operators import messages as M
 from barsmith.operators.joins import declared_topics
-from barsmith.operators.store import keep_newer, routed_tables, stored_bars, upsert
+from barsmith.operators.store import compact, keep_newer, live_files, routed_tables, stored_bars, upsert
 from barsmith.plans import params as P
 from barsmith.plans.feed import payload_bars, publish_payloads
 from barsmith.plans.topic_log import ingested_bars
@@ -112,6 +112,37 @@ def upsert_by_id(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored_bars(spark, store)
 
 
+COMPACTED_UPSERTS = 5
+
+
+def store_month_compaction(spark: SparkSession, data_dir: str, upserts: int = COMPACTED_UPSERTS) -> DataFrame:
+    """Merge the topic log into the store in several upserts, compact the store and report each partition's files.
+
+    Returns per (symbol, month) its bars, read after the compaction, and its data files before and
+    after it. Bars that differ from those before raise ``RuntimeError``.
+    """
+    run = new_run_folder(spark, "store_month_compaction")
+    store = f"{run}/store"
+    upsert(store, _initial_store(spark, data_dir))
+    log, wl = tables.bar_messages(spark, data_dir), tables.watchlist(spark, data_dir)
+    for part in range(upserts):
+        upsert(store, M.ingest_batch(log.where(F.pmod(F.hash("topic", "partition", "offset"), F.lit(upserts)) == part), wl))
+
+    def state() -> tuple:
+        return tuple(stored_bars(spark, store).agg(F.count("*"), F.sum(F.xxhash64(*STORED_BAR_COLUMNS).cast("decimal(38,0)"))).first())
+
+    def count_files(name: str) -> DataFrame:
+        live_files(spark, store).groupBy("symbol", "month").agg(F.count("*").alias(name)).write.parquet(f"{run}/{name}")
+        return spark.read.parquet(f"{run}/{name}")
+
+    held, before = state(), count_files("files_before")
+    compact(spark, store, f"{run}/compaction")
+    if state() != held:
+        raise RuntimeError("the compaction changed stored bars")
+    bars = stored_bars(spark, store).groupBy("symbol", "month").agg(F.count("*").alias("bars"))
+    return bars.join(before, ["symbol", "month"]).join(count_files("files_after"), ["symbol", "month"])
+
+
 def feed_to_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the landed documents' bars to their topics and ingest those topics into a store.
 
