@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 from pyspark.sql import types as T
 
 from barsmith.operators.messages import latest_versions
@@ -116,3 +116,26 @@ def compact(spark: SparkSession, path: str, work: str, below: int = COMPACT_BELO
     rows = rows.join(merged.select(*PARTITION_COLUMNS, "file"), [*PARTITION_COLUMNS, "file"], "left_semi").drop("file")
     upsert(path, latest_versions(rows, within=["symbol", "month", "id"]))
     merged.select("file").coalesce(1).write.mode("append").parquet(retired_list(path))
+
+
+def version_history(stored: DataFrame, accepted: DataFrame) -> DataFrame:
+    """Every version of each (symbol, id) that changed it, with the time from which and until which it was valid.
+
+    ``stored`` are bars from before any message, with no ``valid_from``; ``accepted`` are messages as bars. Of
+    messages of one instant the last counts, and a version equal to the one before adds nothing. Versions are
+    ordered within one bar only, and messages that repeat are reduced before that.
+    """
+    values = [c for c in STORED_BAR_COLUMNS if c not in ("symbol", "id", "month")]
+    sent = accepted.groupBy("symbol", "id", "v_time").agg(F.max_by(F.struct(*values), F.struct("v_partition", "v_offset")).alias("bar"))
+    versions = stored.select("symbol", "id", F.lit(None).cast("timestamp").alias("v_time"), F.struct(*values).alias("bar")).unionByName(sent)
+    order = Window.partitionBy("symbol", "id").orderBy(F.asc_nulls_first("v_time"))
+    number = F.row_number().over(order)
+    changed = versions.withColumn("same", (number > 1) & F.col("bar").eqNullSafe(F.lag("bar").over(order))).where("not same")
+    return changed.select("symbol", "id", number.cast("bigint").alias("version"), F.col("v_time").alias("valid_from"),
+                          F.lead("v_time").over(order).alias("valid_to"), "bar.*")
+
+
+def bars_as_of(history: DataFrame, moment: Column) -> DataFrame:
+    """The store as it stood after all messages up to ``moment``."""
+    since, until = F.col("valid_from"), F.col("valid_to")
+    return history.where((since.isNull() | (since <= moment)) & (until.isNull() | (until > moment))).drop("version", "valid_from", "valid_to")

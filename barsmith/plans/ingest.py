@@ -12,7 +12,7 @@ from barsmith.functions.names import table_name_for
 from barsmith.operators import bars as B
 from barsmith.operators import messages as M
 from barsmith.operators.joins import declared_topics
-from barsmith.operators.store import compact, keep_newer, live_files, routed_tables, stored_bars, upsert
+from barsmith.operators.store import compact, keep_newer, live_files, routed_tables, stored_bars, upsert, version_history
 from barsmith.plans import params as P
 from barsmith.plans.feed import payload_bars, publish_payloads
 from barsmith.plans.topic_log import ingested_bars
@@ -143,6 +143,14 @@ def store_month_compaction(spark: SparkSession, data_dir: str, upserts: int = CO
     return bars.join(before, ["symbol", "month"]).join(count_files("files_after"), ["symbol", "month"])
 
 
+def store_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of each stored bar, written as a history table from which the store can be read as of any time."""
+    run = new_run_folder(spark, "store_history")
+    accepted = M.accepted_bars(M.prepare(tables.bar_messages(spark, data_dir), tables.watchlist(spark, data_dir)))
+    version_history(_initial_store(spark, data_dir), accepted).write.parquet(f"{run}/history")
+    return spark.read.parquet(f"{run}/history")
+
+
 def feed_to_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the landed documents' bars to their topics and ingest those topics into a store.
 

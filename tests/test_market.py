@@ -47,6 +47,43 @@ def test_average_crossings(store, bars):
     assert len(want) > 100 and len(got ^ want) <= 0.002 * len(want)
 
 
+def test_crossing_backtest(store, bars):
+    want = {}
+    crossings = MK.average_crossings(store.where("close > 0")).toPandas().sort_values(["ts", "id"])
+    for symbol, own in bars[bars.close > 0].groupby("symbol"):
+        closes = own.close.tolist()
+        if len(closes) < 20:
+            continue
+        bought, trades = None, []
+        for _, row in crossings[crossings.symbol == symbol].iterrows():
+            if row.direction == "up":
+                bought = row.close
+            elif bought is not None:
+                trades.append(row.close / bought)
+                bought = None
+        trades += [closes[-1] / bought] if bought is not None else []
+        want[symbol] = (len(trades), sum(t > 1 for t in trades), np.prod(trades) - 1 if trades else 0.0, closes[-1] / closes[19] - 1)
+    got = {r.symbol: tuple(r)[1:] for r in MK.crossing_backtest(store).collect()}
+    assert got.keys() == want.keys() and len(want) > 5
+    assert all(got[symbol] == pytest.approx(want[symbol]) for symbol in want)
+
+
+def test_correlations_in_small_tiles(spark, store, sf_dir):
+    wl = spark.read.parquet(f"{sf_dir}/watchlist.parquet")
+    whole = {tuple(r)[:3]: r.correlation for r in MK.symbol_correlation(store, wl).collect()}
+    tiled = {tuple(r)[:3]: r.correlation for r in MK.symbol_correlation(store, wl, tile_symbols=3).collect()}
+    assert whole == pytest.approx(tiled) and len(whole) > 10
+
+
+def test_equal_returns_have_no_correlation(spark):
+    rows = [(symbol, str(day), dt.datetime(2024, 1, day, 5), 1.0, 1.0, 1.0, close, 1.0) for symbol, closes in
+            {"A": [1, 2, 4, 8], "B": [1, 3, 4, 9], "C": [3, 9, 12, 27], "D": [1, 0, 1, 1]}.items() for day, close in enumerate(map(float, closes), 1)]
+    bars = spark.createDataFrame(rows, "symbol string, id string, ts timestamp_ntz, open double, high double, low double, close double, volume double")
+    wl = spark.createDataFrame([("a",), ("B",), ("C",), ("D",)], "symbol string")
+    got = sorted(tuple(r) for r in MK.symbol_correlation(bars, wl).collect())
+    assert got == [("A", "B", 3, None), ("A", "C", 3, None), ("B", "C", 3, pytest.approx(1.0))]
+
+
 def test_local_times_meet_on_one_timeline(spark):
     schema = "symbol string, id string, ts timestamp_ntz, time_zone string, open double, close double, volume double"
     rows = [("A", "1", dt.datetime(2024, 11, 3, 1, 30), "us/eastern", 10.0, 11.0, 1.0),
