@@ -56,12 +56,19 @@ def _publish(args) -> None:
 
 
 def _fetch(args) -> None:
-    from barsmith.plans.fetch import run_fetch, service_source
+    from barsmith.operators.market import refetch_plan
+    from barsmith.operators.store import stored_bars
+    from barsmith.plans.fetch import planned_requests, run_fetch, service_source
 
     spark = build_session(args.master)
     while True:
         day = dt.date.today()
-        report = run_fetch(spark, fetch_requests(spark.read.parquet(args.watchlist), (args.first_month, args.last_month), args.interval),
+        watchlist, months = spark.read.parquet(args.watchlist), (args.first_month, args.last_month)
+        if args.store:
+            requests = planned_requests(refetch_plan(stored_bars(spark, args.store), watchlist, months), watchlist, args.interval)
+        else:
+            requests = fetch_requests(watchlist, months, args.interval)
+        report = run_fetch(spark, requests,
                            service_source(args.url, os.environ[args.key_variable], args.tasks, args.pause),
                            f"{args.landing}/{day}-{uuid.uuid4().hex}", args.topics)
         report.groupBy("status").agg(F.count("*").alias("requests"), F.sum("published").alias("published")).show()
@@ -100,6 +107,7 @@ def main(argv: list[str] | None = None) -> None:
     fetch.add_argument("--first-month", required=True)
     fetch.add_argument("--last-month", required=True)
     fetch.add_argument("--interval", default="60min")
+    fetch.add_argument("--store", help="request only symbols and months that this bar store lacks or holds damaged")
     fetch.add_argument("--landing", required=True)
     fetch.add_argument("--topics", required=True)
     fetch.add_argument("--tasks", type=int, default=1, help="requests made at the same time")

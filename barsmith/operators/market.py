@@ -76,17 +76,17 @@ def market_hours_utc(bars: DataFrame) -> DataFrame:
                                           F.sum("volume").alias("volume"))
 
 
-def refetch_plan(bars: DataFrame, watchlist: DataFrame) -> DataFrame:
-    """Declared symbols and months without bars or with damaged ones, over all months of the store.
+def refetch_plan(bars: DataFrame, watchlist: DataFrame, months: tuple[str, str] | None = None) -> DataFrame:
+    """Declared symbols and months without bars or with damaged ones, from the first to the last of ``months`` (default: of the store).
 
     A bar is damaged if one of its prices is 0, or if its high or low contradicts the others.
     """
     held = bar_health(bars)
-    first, last = bars.agg(F.min("month"), F.max("month")).first()
+    first, last = months or bars.agg(F.min("month"), F.max("month")).first()
     if first is None:
         return held
-    months = F.sequence(F.to_date(F.lit(f"{first}-01")), F.to_date(F.lit(f"{last}-01")), F.expr("interval 1 month"))
-    texts = F.transform(months, lambda m: F.date_format(m, "yyyy-MM"))
+    each = F.sequence(F.to_date(F.lit(f"{first}-01")), F.to_date(F.lit(f"{last}-01")), F.expr("interval 1 month"))
+    texts = F.transform(each, lambda m: F.date_format(m, "yyyy-MM"))
     wanted = declared_symbols(watchlist).select(F.col("declared_symbol").alias("symbol"), F.explode(texts).alias("month"))
     return (wanted.join(held, ["symbol", "month"], "left").na.fill(0, ["bars", "zero_price", "contradictory"])
             .where("bars = 0 or zero_price > 0 or contradictory > 0"))

@@ -6,9 +6,12 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
+from barsmith.operators import market as MK
 from barsmith.operators import payloads as PL
+from barsmith.operators.store import read_versions, stored_bars, upsert
 from barsmith.plans import params as P
-from barsmith.plans.feed import fetch_requests, publish_payloads
+from barsmith.plans.feed import checked_entries, fetch_requests, payload_bars_from, payload_quarantine, publish_payloads
+from barsmith.plans.ingest import fill_store
 from barsmith.session import apply_runtime_conf, new_run_folder
 from barsmith.sources import tables
 from barsmith.sources.quote_service import fetch_documents, http_fetcher
@@ -38,30 +41,44 @@ def archive_source(archive: DataFrame) -> Source:
     return answer
 
 
-def run_fetch(spark: SparkSession, requests: DataFrame, source: Source, landing: str, topics: str,
-              attempts: int = ATTEMPTS) -> DataFrame:
-    """Request every row of ``requests`` until a usable document comes, at most ``attempts`` times.
+REQUEST = ["request_symbol", "month", "bar_interval"]
+
+
+def land_documents(spark: SparkSession, requests: DataFrame, source: Source, landing: str, attempts: int = ATTEMPTS) -> DataFrame:
+    """Request every row of ``requests`` until a usable document comes, at most ``attempts`` times, and return what landed.
 
     All open requests are made in one round, spread over tasks, and each document is landed once before
-    it is looked at, so later steps never fetch again. Usable documents are published to ``topics``.
-    Returns per request its attempts, documents received, status (``ok``, the last
-    document's fault, or ``no_response``) and the number of bars published.
+    it is looked at, so later steps never fetch again.
     """
-    apply_runtime_conf(spark)
-    key = ["request_symbol", "month", "bar_interval"]
-    waiting = requests.select("symbol", "month", "bar_interval").distinct()
-    asked, landed = waiting.withColumnRenamed("symbol", "request_symbol"), None
+    waiting, landed = requests.select("symbol", "month", "bar_interval").distinct(), None
     for attempt in range(1, attempts + 1):
         source(waiting, attempt).write.parquet(f"{landing}/{attempt}")
         received = spark.read.parquet(f"{landing}/{attempt}").withColumn("attempt", F.lit(attempt))
         landed = received if landed is None else landed.unionByName(received)
         ok = PL.validate(received).where("status = 'ok'").select(F.col("request_symbol").alias("symbol"), "month", "bar_interval")
         waiting = waiting.join(ok, ["symbol", "month", "bar_interval"], "left_anti")
-    publish_payloads(spark, landed.drop("attempt"), topics)
-    kept = PL.entry_counts(landed).groupBy(*key).agg(F.sum("kept").alias("published"))
-    seen = PL.validate(landed).groupBy(*key).agg(
+    return landed
+
+
+def request_outcomes(landed: DataFrame) -> DataFrame:
+    """Per request with documents: their number, the last one's status and its attempt."""
+    return PL.validate(landed).groupBy(*REQUEST).agg(
         F.count("*").alias("documents"), F.max_by("status", "attempt").alias("status"), F.max("attempt").alias("last"))
-    report = asked.join(seen, key, "left").join(kept, key, "left")
+
+
+def run_fetch(spark: SparkSession, requests: DataFrame, source: Source, landing: str, topics: str,
+              attempts: int = ATTEMPTS) -> DataFrame:
+    """Land the documents of all requests and publish the usable ones' bars to ``topics``.
+
+    Returns per request its attempts, documents received, status (``ok``, the last
+    document's fault, or ``no_response``) and the number of bars published.
+    """
+    apply_runtime_conf(spark)
+    landed = land_documents(spark, requests, source, landing, attempts)
+    publish_payloads(spark, landed.drop("attempt"), topics)
+    kept = PL.entry_counts(landed).groupBy(*REQUEST).agg(F.sum("kept").alias("published"))
+    asked = requests.select(F.col("symbol").alias("request_symbol"), "month", "bar_interval").distinct()
+    report = asked.join(request_outcomes(landed), REQUEST, "left").join(kept, REQUEST, "left")
     return report.select(
         F.col("request_symbol").alias("symbol"), "month",
         F.when(F.col("status") == "ok", F.col("last")).otherwise(attempts).cast("bigint").alias("attempts"),
@@ -69,6 +86,47 @@ def run_fetch(spark: SparkSession, requests: DataFrame, source: Source, landing:
         F.coalesce("published", F.lit(0)).alias("published"))
 
 
+def planned_requests(plan: DataFrame, watchlist: DataFrame, bar_interval: str = P.BAR_INTERVAL) -> DataFrame:
+    """The symbols and months of a refetch plan as requests, each symbol as it was declared."""
+    declared = watchlist.select("symbol", F.upper("symbol").alias("stored")).where("symbol is not null").distinct()
+    return plan.withColumnRenamed("symbol", "stored").join(declared, "stored").withColumn("bar_interval", F.lit(bar_interval))
+
+
+def repair_store(spark: SparkSession, store: str, watchlist: DataFrame, months: tuple[str, str], source: Source, work: str) -> DataFrame:
+    """Request the symbols and months that the store lacks or holds damaged, and merge what comes into it.
+
+    Received bars become the newest versions of theirs, so they replace stored ones and no other bar changes. Rejected
+    documents and entries go to ``quarantine`` in ``work``, a new folder. Returns per request its status and the
+    stored and damaged bars of its symbol and month before and after.
+    """
+    plan = planned_requests(MK.refetch_plan(stored_bars(spark, store), watchlist, months), watchlist)
+    plan.write.parquet(f"{work}/requests")
+    plan = spark.read.parquet(f"{work}/requests")
+    landed = land_documents(spark, plan, source, f"{work}/landing")
+    checked = checked_entries(landed, watchlist)
+    payload_quarantine(landed, checked).write.parquet(f"{work}/quarantine")
+    # Later than every stored version, also where clocks differ.
+    newest = read_versions(spark, store).agg(F.unix_micros(F.max("v_time"))).first()[0] or 0
+    moment = F.greatest(F.current_timestamp(), F.timestamp_micros(F.lit(newest + 1)))
+    upsert(store, payload_bars_from(checked).withColumn("v_time", moment))
+    after = MK.bar_health(stored_bars(spark, store)).withColumnsRenamed({"symbol": "stored", "bars": "bars_after"}).select(
+        "stored", "month", "bars_after", (F.col("zero_price") + F.col("contradictory")).alias("damaged_after"))
+    outcomes = request_outcomes(landed).withColumnRenamed("request_symbol", "symbol").drop("bar_interval")
+    report = plan.join(outcomes, ["symbol", "month"], "left").join(after, ["stored", "month"], "left")
+    return report.select(
+        "symbol", "month", F.coalesce("status", F.lit("no_response")).alias("status"), F.col("bars").alias("bars_before"),
+        (F.col("zero_price") + F.col("contradictory")).alias("damaged_before"), F.coalesce("bars_after", F.lit(0)).alias("bars_after"),
+        F.coalesce("damaged_after", F.lit(0)).alias("damaged_after"))
+
+
+def store_repair_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repair the store after the topic log was merged into it, with landed documents answering the requests."""
+    run = new_run_folder(spark, "repair")
+    fill_store(spark, data_dir, f"{run}/store")
+    return repair_store(spark, f"{run}/store", tables.watchlist(spark, data_dir), P.REPLAY_MONTHS,
+                        archive_source(tables.feed_payloads(spark, data_dir)), f"{run}/repair")
+
+
 def daily_fetch_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scheduled fetch with landed documents answering in place of the quote service."""
     run = new_run_folder(spark, "fetch")

@@ -97,18 +97,20 @@ def _initial_store(spark: SparkSession, data_dir: str) -> DataFrame:
                       F.date_format("_v.ts", "yyyy-MM").alias("month"))
 
 
+def fill_store(spark: SparkSession, data_dir: str, store: str) -> None:
+    """Load the existing store into the folder ``store`` and merge the accepted topic-log bars into it."""
+    apply_runtime_conf(spark)
+    upsert(store, _initial_store(spark, data_dir))
+    upsert(store, M.ingest_batch(tables.bar_messages(spark, data_dir), tables.watchlist(spark, data_dir)))
+
+
 def upsert_by_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the accepted topic-log bars into the existing store by (symbol, id).
 
-    The existing store is loaded into a store folder, then the ingested bars
-    are upserted, adding files only to the (symbol, month) partitions they touch.
+    The merge adds files only to the (symbol, month) partitions that it touches.
     """
-    apply_runtime_conf(spark)
-    run = new_run_folder(spark, "upsert_by_id")
-    store = f"{run}/store"
-    upsert(store, _initial_store(spark, data_dir))
-    upsert(store, M.ingest_batch(tables.bar_messages(spark, data_dir),
-                                        tables.watchlist(spark, data_dir)))
+    store = new_run_folder(spark, "upsert_by_id") + "/store"
+    fill_store(spark, data_dir, store)
     return stored_bars(spark, store)
 
 
