@@ -37,18 +37,23 @@ def with_versions(bars: DataFrame) -> DataFrame:
     return bars.select(*cols)
 
 
+def _file() -> Column:
+    """A data file's path below the store. Files of different partitions may have the same name."""
+    return F.substring_index("_metadata.file_path", "/", -len(PARTITION_COLUMNS) - 1)
+
+
 def read_versions(spark: SparkSession, path: str, extra: Sequence[Column] = ()) -> DataFrame:
     """All stored versions, and ``extra`` columns of the scan; empty when nothing was written yet.
 
-    Files that a compaction replaced are left out by name when the scan is planned.
+    Files that a compaction replaced are left out when the scan is planned.
     """
     if not path_exists(spark, path):
         return spark.createDataFrame([], STORE_SCHEMA).withColumn("_metadata", F.struct(
-            F.lit("").alias("file_name"), F.lit(0).cast("bigint").alias("file_size"))).select(*STORE_SCHEMA.names, *extra)
+            F.lit("").alias("file_path"), F.lit(0).cast("bigint").alias("file_size"))).select(*STORE_SCHEMA.names, *extra)
     rows = spark.read.schema(STORE_SCHEMA).parquet(path)
     if path_exists(spark, retired_list(path)):
         retired = spark.read.schema("file string").parquet(retired_list(path)).distinct()
-        rows = rows.where(~F.col("_metadata.file_name").isin([row["file"] for row in retired.toLocalIterator()]))
+        rows = rows.where(~_file().isin([row["file"] for row in retired.toLocalIterator()]))
     return rows.select(*STORE_SCHEMA.names, *extra)
 
 
@@ -91,8 +96,7 @@ def retired_list(path: str) -> str:
 
 def live_files(spark: SparkSession, path: str) -> DataFrame:
     """``symbol``, ``month``, ``file`` and ``bytes`` of every data file that readers of the store open."""
-    name, size = F.col("_metadata.file_name").alias("file"), F.col("_metadata.file_size").alias("bytes")
-    return read_versions(spark, path, [name, size]).groupBy("symbol", "month", "file").agg(F.first("bytes").alias("bytes"))
+    return read_versions(spark, path, [_file().alias("file"), F.col("_metadata.file_size").alias("bytes")]).groupBy("symbol", "month", "file").agg(F.first("bytes").alias("bytes"))
 
 
 def compact(spark: SparkSession, path: str, work: str, below: int = COMPACT_BELOW) -> None:
@@ -112,7 +116,7 @@ def compact(spark: SparkSession, path: str, work: str, below: int = COMPACT_BELO
     merged = spark.read.schema(files.schema).parquet(f"{work}/merged-files")
     if merged.isEmpty():
         return
-    rows = read_versions(spark, path, [F.col("_metadata.file_name").alias("file")])
+    rows = read_versions(spark, path, [_file().alias("file")])
     rows = rows.join(merged.select(*PARTITION_COLUMNS, "file"), [*PARTITION_COLUMNS, "file"], "left_semi").drop("file")
     upsert(path, latest_versions(rows, within=["symbol", "month", "id"]))
     merged.select("file").coalesce(1).write.mode("append").parquet(retired_list(path))

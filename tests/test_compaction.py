@@ -42,6 +42,16 @@ def test_small_partitions_become_one_file(spark, tmp_path, store):
     assert set(state(spark, store)[1].values()) == {1}
 
 
+def test_files_of_equal_names_are_told_apart(spark, tmp_path):
+    """One task writes files of the same name into several partitions, of which only some are merged."""
+    path, rows = f"{tmp_path}/store", bars(spark, 1)
+    rows.coalesce(1).write.partitionBy("symbol", "month").parquet(path)
+    S.upsert(path, bars(spark, 2).where("symbol = 'A'"))
+    held, _ = state(spark, path)
+    S.compact(spark, path, f"{tmp_path}/1")
+    assert state(spark, path)[0] == held and set(state(spark, path)[1].values()) == {1}
+
+
 def test_large_partitions_stay(spark, tmp_path, store):
     before = state(spark, store)
     S.compact(spark, store, f"{tmp_path}/1", below=10)

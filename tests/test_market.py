@@ -1,15 +1,17 @@
 """Whole-market views against plain pandas computations."""
 
 import datetime as dt
+import uuid
 
 import numpy as np
 import pandas as pd
 import pytest
 
 from barsmith.operators import market as MK
-from barsmith.operators.store import STORE_SCHEMA, stored_bars, upsert
+from barsmith.operators.store import STORE_SCHEMA, upsert
 from barsmith.plans import market
-from barsmith.plans.ingest import full_store_refresh
+from barsmith.plans import symbol_catalog as SC
+from barsmith.plans.ingest import catalog_identifier, full_store_refresh
 
 
 @pytest.fixture(scope="module")
@@ -104,17 +106,27 @@ def test_refetch_plan(spark):
                    ("B", "2024-03", 0, 0, 0)]
 
 
-def test_dashboard_shows_newly_ingested_bars(spark, tmp_path):
-    wl = spark.createDataFrame([("A",), ("E",)], "symbol string")
+def test_symbol_tables_show_newly_ingested_bars(spark, tmp_path):
+    """Invented symbols, one with a quote in its name."""
+    wl, store, space = spark.createDataFrame([("A",), ("e.l",)], "symbol string"), f"{tmp_path}/store", f"bars_{uuid.uuid4().hex}"
 
-    def bar(hour, close):
-        return ("A", f"{hour}", dt.datetime(2024, 1, hour, 0), "UTC", 1.0, close, 1.0, close, 1.0, "2024-01", None, 0, hour)
+    def bar(symbol, hour, close, version=0):
+        return (symbol, f"{hour}", dt.datetime(2024, 1, hour, 0), "UTC", 1.0, close, 1.0, close, 1.0, "2024-01", None, 0, version)
 
-    def shown():
-        return {r.symbol: (r.table_name, r.stored_bars, r.current_price) for r in
-                market.store_dashboard(stored_bars(spark, f"{tmp_path}/store"), wl).collect()}
+    def ingest(*bars):
+        upsert(store, spark.createDataFrame(bars, STORE_SCHEMA))
+        SC.refresh_symbol_tables(spark, space)
 
-    upsert(f"{tmp_path}/store", spark.createDataFrame([bar(1, 5.0)], STORE_SCHEMA))
-    assert shown() == {"A": ("stock_a", 1, 5.0), "E": ("stock_e", 0, None)}
-    upsert(f"{tmp_path}/store", spark.createDataFrame([bar(2, 7.0)], STORE_SCHEMA))
-    assert shown()["A"] == ("stock_a", 2, 7.0)
+    def shown():
+        board = market.store_dashboard(SC.read_symbol_tables(spark, space), SC.list_symbol_tables(spark, space))
+        return {r.symbol: (r.table_name, r.stored_bars, r.current_price) for r in board.collect()}
+
+    SC.create_symbol_tables(spark, space, store, wl)
+    assert shown() == {"A": ("stock_a", 0, None), "E.L": ("stock_e.l", 0, None)}
+    ingest(bar("A", 1, 5.0), bar("O'K", 1, 2.0))
+    assert shown()["A"] == ("stock_a", 1, 5.0)
+    ingest(bar("A", 2, 7.0), bar("A", 1, 6.0, 1))
+    SC.create_symbol_tables(spark, space, store, SC.read_symbol_tables(spark, space))
+    assert shown() == {"A": ("stock_a", 2, 7.0), "E.L": ("stock_e.l", 0, None), "O'K": ("stock_o'k", 1, 2.0)}
+    assert sorted(r.close for r in spark.table(f"{space}.stock_a").collect()) == [6.0, 7.0]
+    assert [r.close for r in spark.table(f"{space}.{catalog_identifier("stock_o'k")}").collect()] == [2.0]
