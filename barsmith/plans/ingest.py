@@ -12,6 +12,7 @@ from barsmith.functions.names import table_name_for
 from barsmith.operators import bars as B
 from barsmith.operators import messages as M
 from barsmith.operators.joins import declared_topics
+from barsmith.operators.live_averages import live_averages, update_averages
 from barsmith.operators.store import compact, keep_newer, live_files, routed_tables, stored_bars, upsert, version_history
 from barsmith.plans import params as P
 from barsmith.plans.feed import payload_bars, publish_payloads
@@ -114,6 +115,24 @@ def upsert_by_id(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored_bars(spark, store)
 
 
+AVERAGED_BATCHES = 5
+
+
+def live_indicators(spark: SparkSession, data_dir: str, batches: int = AVERAGED_BATCHES) -> DataFrame:
+    """Stream the topic log into the existing store, keep its moving averages up to date with every micro-batch, and return them.
+
+    The log is landed in parts first, since a file is the least that a micro-batch takes.
+    """
+    run = new_run_folder(spark, "live_indicators")
+    paths, averages = IngestPaths(f"{run}/ingest"), f"{run}/averages"
+    tables.bar_messages(spark, data_dir).repartition(batches).write.parquet(f"{run}/log")
+    upsert(paths.store, _initial_store(spark, data_dir))
+    update_averages(spark, paths.store, averages, stored_bars(spark, paths.store).select("symbol", "id"), -1)
+    run_ingest(spark, f"{run}/log", tables.watchlist(spark, data_dir), paths, max_files_per_trigger=1,
+               on_stored=lambda bars, batch: update_averages(spark, paths.store, averages, bars, batch))
+    return live_averages(spark, averages)
+
+
 COMPACTED_UPSERTS = 5
 
 
