@@ -16,9 +16,9 @@ def is_finite(value: Column | str) -> Column:
     return v.isNotNull() & ~F.isnan(v) & (F.abs(v) != F.lit(float("inf")))
 
 
-# White space removed around number texts: space, tab, line feed, vertical tab,
-# form feed and carriage return.
-WHITESPACE = " \t\n\u000b\f\r"
+# White space removed around number texts: that of ASCII with its four separators, and of Unicode.
+WHITESPACE = (" \t\n\u000b\f\r\u001c\u001d\u001e\u001f\u0085\u00a0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008"
+              "\u2009\u200a\u2028\u2029\u202f\u205f\u3000")
 
 
 def trimmed(text: Column | str) -> Column:
