@@ -26,6 +26,9 @@ FURNITURE = frozenset("ad ads advert adverts advertisement advertising banner br
                       "cookie cookies disqus footer header login masthead menu modal nav navbar navigation newsletter notice "
                       "notices popup promo promoted related respond share sharing sidebar signup social sponsor sponsored "
                       "subscribe toolbar widget".split())
+# Words that say nothing of the content beside them, as in "ad-slot" but not in "ad-hoc".
+LAYOUT = frozenset("area bar block bottom box button buttons container content form group inner item items label left link links "
+                   "list module outer panel post posts right row section slot text title top unit wrap wrapper".split())
 # An open element of the first kind ends when one of the second kind begins.
 BLOCKS = frozenset("address article aside blockquote div dl fieldset figure footer form h1 h2 h3 h4 h5 h6 header hr main nav "
                    "ol p pre section table ul".split())
@@ -91,7 +94,11 @@ class PageTree(HTMLParser):
             return UNLESS_ARTICLE
         if tag in WHOLE or tag == "body":
             return 0
-        marked = words & FURNITURE - ({"header"} if inside else set())
+        marked = words & FURNITURE
+        if marked and inside:
+            # In an article "market-share" or "related-work" names a topic.
+            names = [set(re.findall("[a-z]+", name)) for name in f"{named.get('class', '')} {named.get('id', '')}".split()]
+            marked = any(name & FURNITURE - {"header"} and name <= FURNITURE | LAYOUT for name in names)
         return UNLESS_MOST if marked or tag == "form" or named.get("role") in ROLES else 0
 
     def _close(self) -> None:

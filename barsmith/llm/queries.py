@@ -38,9 +38,9 @@ def _digest_columns(kinds: tuple[str, ...]) -> list:
 
 
 def personal_data(spark: SparkSession, folder: str) -> DataFrame:
-    """Counts, digest and positions of personal data in every document."""
+    """Counts, digest, positions and scores of personal data in every document; a related word nearby raises a score."""
     found = find_personal_data(_table(spark, folder, "documents"))
-    return found.select("doc_id", *_digest_columns(PERSONAL_KINDS))
+    return found.select("doc_id", *_digest_columns(PERSONAL_KINDS), F.col("findings.score").alias("scores"))
 
 
 def secrets(spark: SparkSession, folder: str) -> DataFrame:

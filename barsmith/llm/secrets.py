@@ -65,7 +65,8 @@ def scan_versions(spark: SparkSession, versions: DataFrame, ledger: str, path_co
      .write.mode("append").parquet(ledger))
 
     paths = versions.select(F.col(path_col), F.sha2(content, 256).alias("blob"))
-    known = scanned().select("blob", "findings").where(F.size("findings") > 0)
+    # Runs at the same time may each have scanned a content.
+    known = scanned().select("blob", "findings").where(F.size("findings") > 0).dropDuplicates(["blob"])
     nothing = F.expr("cast(array() as array<struct<start:int,kind_order:int,end:int,kind:string>>)")
     return (paths.join(known, "blob", "left")
             .select(F.col(path_col), F.coalesce(F.col("findings"), nothing).alias("findings")))

@@ -46,6 +46,13 @@ def test_marked_wrappers_keep_the_article(wrapper):
         assert main_text(page(f"{wrapper}<p>The text of the page.</p>{end}")) == "The text of the page."
 
 
+@pytest.mark.parametrize("name, kept", [("market-share", True), ("ad-hoc wide", True), ("related-work", True), ("entry-header", True),
+                                        ("ad", False), ("ad-slot", False), ("wide related_posts", False), ("share-buttons", False)])
+def test_names_of_topics_are_no_furniture(name, kept):
+    html = page(f"<article><p>The text of the article, which is long.</p><div class='{name}'>More</div></article>")
+    assert main_text(html) == "The text of the article, which is long." + " More" * kept
+
+
 def test_every_row_is_returned(spark):
     rows = [(1, "u", page("<p>a</p>")), (1, "u", page("<p>a</p>")), (None, None, None)]
     pages = spark.createDataFrame(rows, "page_id long, url string, html string").withColumnRenamed("none", "id")
