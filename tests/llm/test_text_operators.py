@@ -7,8 +7,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from barsmith.llm import language
-from barsmith.llm.decontamination import PassageIndex, find_benchmark_passages
+from barsmith.llm import decontamination, language
+from barsmith.llm.decontamination import PassageIndex, describe, find_benchmark_passages
 from barsmith.llm.mixing import fit_rates, learn_domains
 
 SYLLABLES = {"aa": ["ka", "to", "mi", "ru"], "bb": ["schl", "und", "ich", "ter"], "cc": ["eau", "oux", "que", "ent"]}
@@ -75,11 +75,28 @@ def test_passages_match_a_plain_scan():
     index = PassageIndex(items, window=4)
     for _ in range(200):
         text = "".join(word() + rng.choice([" ", ", ", "\n", "-"]) for _ in range(rng.randint(0, 25)))
-        n_words, n_hit, met, passages = index.scan(text)
+        runs, met = index.find(text)
+        n_words, n_hit, passages = describe(text, runs)
         assert (n_words, n_hit, met) == plain_scan(text, items, 4)
         assert sum(plain_scan(text[p["start"]:p["end"]], [], 4)[0] for p in passages) == n_hit
 
 
+def test_a_benchmark_dealt_to_several_automata_gives_the_same_rows(spark, documents, monkeypatch):
+    rng = random.Random(4)
+
+    def words(n):
+        return " ".join(rng.choice(["a", "B", "É", "c3", "d"]) for _ in range(n))
+
+    items = [(str(i), words(rng.randint(0, 30))) for i in range(20)] + [("long", words(200))]
+    docs = documents([None, "", *[words(rng.randint(0, 60)) for _ in range(60)], items[-1][1], items[-1][1]])
+    benchmark = spark.createDataFrame(items, "item_id string, text string")
+    whole = find_benchmark_passages(docs, benchmark, window=5).orderBy("doc_id").collect()
+    monkeypatch.setattr(decontamination, "AUTOMATON_BYTES", 400)
+    monkeypatch.setattr(decontamination, "PIECE_WINDOWS", 7)
+    assert find_benchmark_passages(docs, benchmark, window=5).orderBy("doc_id").collect() == whole
+    assert [(row.n_words, row.n_hit, row["items"]) for row in whole] == [plain_scan(r.text, items, 5) for r in docs.orderBy("doc_id").collect()]
+
+
 def test_contamination_of_odd_rows(spark, documents):
     benchmark = spark.createDataFrame([(1, "one two three"), (1, "one two three"), (2, None), (3, "...")], "item_id long, text string")
     got = {r.doc_id: r for r in find_benchmark_passages(documents([None, "", "say: One, TWO three!", "one two"]), benchmark).collect()}
