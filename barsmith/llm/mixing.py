@@ -20,11 +20,11 @@ DRAWN = 2
 LIFT = 3
 # Stands for a text of which fewer than a third of the tokens differ.
 REPEATS = " repeats"
-MOST_STEPS = 100
-MOST_HALVINGS = 30
+MOST_STEPS = 50
+MOST_HALVINGS = 10
+# A step that lowers the squares by less than this part is halved.
+LEAST_GAIN = 1e-3
 TOLERANCE = 1e-4
-# How strongly a domain above its target can lower the rates of documents; at the limit those a hundredth above it are left out.
-MOST_PULL = 100.0
 
 
 def _tokens(text: Column) -> Column:
@@ -120,65 +120,76 @@ def learn_domains(docs: DataFrame, labelled: DataFrame, id_col: str = "doc_id",
     return DomainModel(domains, sizes, {row["sign"]: np.array(row[3:], float) for row in markers})
 
 
+def _least_pull(miss: np.ndarray, reach: np.ndarray, signed: bool) -> np.ndarray:
+    """How hard to pull at each domain to undo ``miss``, if a unit of pull moves the totals by ``reach``.
+
+    Unless ``signed``, domains are only pulled down. Found by Gauss-Seidel steps on a few numbers.
+    """
+    pull = np.zeros(len(miss))
+    for _ in range(1000):
+        for k in range(len(miss)):
+            pull[k] += (miss[k] - reach[k] @ pull) / reach[k, k]
+            if not signed:
+                pull[k] = max(0.0, pull[k])
+    return pull
+
+
 def fit_rates(posteriors: DataFrame, targets: list[float], total: float | None = None) -> tuple[Column, list[float]]:
     """A column with each document's nonnegative rate, and the shares reached.
 
     The domain with the largest target is the base of the mix. Documents that most likely belong to it
     keep rate 1, and the other domains are held down to their targets; one that is too scarce for its
     target stays below it, since no document repeats. With ``total``, the wanted number of tokens, every
-    domain is brought to its target instead, and documents may repeat. Among all rates that do so, those
-    nearest to 1 are taken. Targets are scaled to sum to 1. Shares that can't be reached are warned of.
-
-    The rates follow from one number per limited domain, found by Newton steps. Every step is one
-    distributed sum over ``posteriors``; only a few numbers per domain and pair of domains return.
+    domain is brought to its target instead, and documents may repeat. Targets are scaled to sum to 1.
+    Shares that can't be reached are warned of.
+
+    The rates minimise the squares by which the domains miss their targets, by projected gradient steps that
+    start from rate 1. A step lowers each document's rate by its posteriors times one number per domain and
+    projects it back to the range allowed. These numbers are the gradient, scaled by how far the rates that can
+    still fall move each domain. Every step is one distributed sum over ``posteriors``; only a few numbers per
+    domain and pair of domains return.
     """
     n = len(targets)
     share = np.array(targets, float) / sum(targets)
     p = [F.col("posteriors")[k] for k in range(n)]
-    tokens = F.col("tokens").cast("double")
     base = int(share.argmax())
     limited = [k for k in range(n) if total is not None or k != base]
     excess = [p[k] - float(share[k]) if total is None else p[k] for k in limited]
-    lowest, highest = (0.0, MOST_PULL) if total is None else (-np.inf, np.inf)
     kept = p[base] >= F.greatest(*p, F.lit(0.0)) if total is None else F.lit(False)
 
-    def rates(pull: np.ndarray) -> tuple[Column, Column]:
-        level = 1 - sum((x * float(by) for x, by in zip(excess, pull, strict=True)), F.lit(0.0))
-        rate = F.greatest(F.lit(0.0), level)
-        return level, rate if total is not None else F.when(kept, 1.0).otherwise(F.least(F.lit(1.0), rate))
-
-    def measure(pull: np.ndarray) -> tuple[float, np.ndarray, np.ndarray, np.ndarray]:
-        """The dual value, its slope and curvature, and the domains' expected totals."""
-        level, rate = rates(pull)
-        moves = F.when(~kept & (level >= 0) & ((level <= 1) | F.lit(total is not None)), tokens).otherwise(0.0)
-        row = posteriors.select(tokens.alias("t"), rate.alias("r"), level.alias("l"), moves.alias("m"), "posteriors", "tokens").agg(
-            F.sum(F.col("t") * ((F.col("r") - 1) ** 2 / 2 + F.col("r") * (1 - F.col("l")))),
-            *[F.sum(F.col("t") * F.col("r") * x) for x in p],
-            *[F.sum(F.col("m") * x * y) for x in excess for y in excess]).first()
-        value, *sums = [x or 0.0 for x in row]
-        reached = np.array(sums[:n])
-        slope = (reached - share * (reached.sum() if total is None else total))[limited]
-        return value - (0.0 if total is None else float(pull @ share) * total), slope, np.array(sums[n:]).reshape(len(limited), -1), reached
-
-    pull = np.zeros(len(limited))
-    value, slope, curvature, reached = measure(pull)
+    def step_from(rate: Column, pull: np.ndarray) -> Column:
+        lowered = F.greatest(F.lit(0.0), rate - sum((x * float(by) for x, by in zip(excess, pull, strict=True)), F.lit(0.0)))
+        return lowered if total is not None else F.when(kept, 1.0).otherwise(F.least(F.lit(1.0), lowered))
+
+    def measure(rate: Column) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """By how many tokens the limited domains miss their targets, how far rates move them, and all domains' totals."""
+        tokens = F.col("tokens").cast("double")
+        free = F.when(~kept & (F.col("rate") > 0), tokens).otherwise(0.0)
+        sums = np.array([x or 0.0 for x in posteriors.select("posteriors", "tokens", rate.alias("rate")).agg(
+            *[F.sum(tokens * F.col("rate") * x) for x in p], *[F.sum(free * x * y) for x in excess for y in excess]).first()])
+        reached = sums[:n]
+        miss = (reached - share * (reached.sum() if total is None else total))[limited]
+        return np.maximum(miss, 0.0) if total is None else miss, sums[n:].reshape(len(limited), -1), reached
+
+    rate = F.lit(1.0)
+    miss, reach, reached = measure(rate)
     size = reached.sum()
     if not size:
-        return F.lit(1.0), [0.0] * n
+        return rate, [0.0] * n
     for _ in range(MOST_STEPS):
-        free = ((pull > lowest) | (slope > 0)) & ((pull < highest) | (slope < 0))
-        if np.abs(slope[free]).max(initial=0.0) <= TOLERANCE * reached.sum():
+        if np.abs(miss).max(initial=0.0) <= TOLERANCE * reached.sum():
             break
-        step = np.zeros(len(limited))
-        step[free] = np.linalg.solve(curvature[np.ix_(free, free)] + 1e-6 * size * np.eye(free.sum()), slope[free])
+        pull = _least_pull(miss, reach + 1e-6 * size * np.eye(len(limited)), total is not None)
         for _ in range(MOST_HALVINGS):
-            tried = np.clip(pull + step, lowest, highest)
+            tried = step_from(rate, pull)
             found = measure(tried)
-            if found[0] >= value + 1e-4 * float(slope @ (tried - pull)):
+            if np.square(found[0]).sum() < (1 - LEAST_GAIN) * np.square(miss).sum():
                 break
-            step = step / 2
-        pull, (value, slope, curvature, reached) = tried, found
+            pull = pull / 2
+        else:
+            break
+        rate, (miss, reach, reached) = tried, found
     shares = (reached / max(reached.sum(), math.ulp(0))).tolist()
-    if (slope if total is None else np.abs(slope)).max(initial=0.0) > TOLERANCE * reached.sum():
+    if np.abs(miss).max(initial=0.0) > TOLERANCE * reached.sum():
         warnings.warn(f"no rates were found that reach the shares {share.tolist()}; the mix has {shares}", stacklevel=2)
-    return rates(pull)[1], shares
+    return rate, shares

@@ -118,15 +118,17 @@ def labelled_domains(labels: DataFrame) -> DataFrame:
     return labels.select("doc_id", domain.alias("domain"))
 
 
-def fitted_rates(spark: SparkSession, docs: DataFrame, folder: str, id_col: str = "doc_id") -> tuple[DataFrame, list[str]]:
-    """Every document's ``id_col``, tokens, posteriors and the ``rate`` that fits the targets, and the domains' names.
+def fitted_rates(spark: SparkSession, docs: DataFrame, folder: str, whole_rows: bool = False) -> tuple[DataFrame, list[str]]:
+    """Every document's doc_id, tokens, posteriors and the ``rate`` that fits the targets, and the domains' names.
+
+    With ``whole_rows`` all columns of a document stand in ``row`` instead of its doc_id.
 
     Texts are scored once: the scores are written, and all later steps read only them.
     """
     model = learn_domains(docs, labelled_domains(_table(spark, folder, "labels")))
     work = new_run_folder(spark, "domain-posteriors")
-    rows = docs if id_col in docs.columns else docs.select(F.struct("*").alias(id_col), "text")
-    model.score(rows, id_col).write.parquet(work)
+    rows = docs.select(F.struct("*").alias("row"), "text") if whole_rows else docs
+    model.score(rows, "row" if whole_rows else "doc_id").write.parquet(work)
     scores = spark.read.parquet(work)
     return scores.withColumn("rate", fit_rates(scores, [DOMAIN_TARGETS[domain] for domain in model.domains])[0]), model.domains
 
