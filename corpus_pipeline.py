@@ -40,7 +40,7 @@ def mixed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
     A document stays if a number derived from its id and text, even over 0 to 1, is below its rate.
     """
-    scores, _ = queries.fitted_rates(spark, docs, folder, id_col="row")
+    scores, _ = queries.fitted_rates(spark, docs, folder, whole_rows=True)
     draw = F.pmod(F.xxhash64("row.doc_id", "row.text"), F.lit(1 << 30)) / (1 << 30)
     return scores.where(draw < F.col("rate")).select("row.*")
 
