@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
+import codecs
 import os
+import re
 import struct
 import unicodedata
 from array import array
 from collections.abc import Iterator
 from functools import cached_property
-from itertools import chain
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 import zstandard
 from pyspark import TaskContext
@@ -25,16 +28,19 @@ SEEK_TABLE_FRAME = 0x184D2A5E
 DOCUMENTS_FRAME = 0x184D2A50
 FOOTER = 0x8F92EAB1
 CHECKSUMS = 0x80
-ENCODE_AT_ONCE = 64
+TEXT_AT_ONCE = 2**23
+DOCUMENTS_AT_ONCE = 64
 WORDS_AT_ONCE = 1024
 REMEMBERED_WORDS = 250_000
 MARK = "\x01"
-POINTS = ("", ".", ",")
+POINTS = (".", ",")
 PROBE = ("The", "QUICK", "brown", "foxes", "jumpoverthelazydog", "zyxwvutsrqponmlkjihgfedcba", "s", "ll",
          "Größe", "ÉLÈVE", "Жизнь")
 # Byte-level vocabularies write each byte as a letter: visible Latin-1 characters as themselves, all others from 256 on.
 _HIDDEN = [b for b in range(256) if not (33 <= b <= 126 or 161 <= b <= 172 or b >= 174)]
-BYTE_LETTERS = {b: 256 + i for i, b in enumerate(_HIDDEN)}
+BYTE_LETTERS = "".join(chr(256 + _HIDDEN.index(b) if b in _HIDDEN else b) for b in range(256))
+# Words of Latin letters up to U+017F, but for the dotted I, are always composed and have small forms of one letter each.
+LATIN = re.compile("[A-Za-z\u00C0-\u00D6\u00D8-\u00F6\u00F8-\u012F\u0131-\u017F]+").fullmatch
 
 
 class ShardWriter:
@@ -97,7 +103,9 @@ class ShardReader:
 
 def _is_plain(word: str) -> bool:
     """Composed letters of the older alphabets, whose lower case is letters too and doesn't depend on their neighbours."""
-    return max(word) < "\u2000" and "Σ" not in word and word.lower().isalpha() and unicodedata.is_normalized("NFC", word)
+    return LATIN(word) is not None or (
+        word.isalpha() and max(word) < "\u2000" and "Σ" not in word and word.lower().isalpha()
+        and unicodedata.is_normalized("NFC", word))
 
 
 class SharedTokenizer:
@@ -127,7 +135,7 @@ class SharedTokenizer:
 
     @cached_property
     def words(self) -> dict[str, bytes] | None:
-        mark, text = self._ids([MARK, f" one\n two\t,{MARK} \r\n3 "])
+        mark, text = self._ids([MARK, f" one\n two\t,{MARK} \r\n\v\f3 "])
         apart = b"".join(self._ids(["one", "two", f",{MARK}", "3"]))
         return {} if len(mark) == 4 and text == apart else None
 
@@ -135,19 +143,23 @@ class SharedTokenizer:
         """Ids of each text as little-endian 32-bit integers."""
         return [np.array(x.ids, "<u4").tobytes() for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
+    @cached_property
+    def points(self) -> dict[str, bytes]:
+        return dict(zip(POINTS, self._ids(list(POINTS)), strict=True))
+
     @cached_property
     def model(self):
         """The tokenizer's model, if it alone gives the ids of lower-cased words; points and commas stand apart then."""
         model = self.tokenizer.model
-        whole = self._ids([f"{word}{end}" for word in PROBE for end in POINTS])
-        parts = [self._word_ids(model, word) + ids for word in PROBE for ids in self._ids(list(POINTS))]
+        whole = self._ids([f"{word}{end}" for word in PROBE for end in ("", *POINTS)])
+        parts = [self._word_ids(model, word) + end for word in PROBE for end in (b"", *self.points.values())]
         return model if whole == parts else None
 
     @staticmethod
     def _word_ids(model, word: str) -> bytes:
         text = word.lower()
         if not text.isascii():
-            text = text.encode().decode("latin-1").translate(BYTE_LETTERS)
+            text = codecs.charmap_decode(text.encode(), "strict", BYTE_LETTERS)[0]
         return array("I", [token.id for token in model.tokenize(text)]).tobytes()
 
     def _learn(self, words: list[str]) -> None:
@@ -156,12 +168,10 @@ class SharedTokenizer:
         Plain words go to the model directly. The others are encoded together, joined
         by a mark that none of them holds, and their ids are cut at the marks.
         """
-        rest, points = [], dict(zip(POINTS, self._ids(list(POINTS)), strict=True))
+        rest = []
         for word in words:
-            end = word[-1:] if word[-1:] in points else ""
-            body = word[:-1] if end else word
-            if self.model is not None and body.isalpha() and (body.isascii() or _is_plain(body)):
-                self.words[word] = self._word_ids(self.model, body) + points[end]
+            if self.model is not None and _is_plain(word):
+                self.words[word] = self._word_ids(self.model, word)
             else:
                 rest.append(word)
         plain = [word for word in rest if MARK not in word]
@@ -175,23 +185,50 @@ class SharedTokenizer:
                 self.words[word] = ids[begin:end]
 
     def encode(self, texts: pa.Array) -> Iterator[bytes]:
-        for at in range(0, len(texts), ENCODE_AT_ONCE):
-            part = texts[at:at + ENCODE_AT_ONCE].to_pylist()
-            if self.words is None:
-                yield from self._ids(part)
-                continue
-            if len(self.words) > REMEMBERED_WORDS:
-                self.older = dict(self.words)
-                self.words.clear()
-            if self.model is not None:
-                # The tokenizer makes all letters small itself; done here, words in both cases are learnt once.
-                part = [text.lower() if text.isascii() else text for text in part]
-            split = [text.replace("\n", " ").replace("\t", " ").replace("\r", " ").split(" ") for text in part]
-            missing = set(chain.from_iterable(split)).difference(self.words)
-            self.words.update((word, self.older[word]) for word in missing if word in self.older)
-            self._learn([word for word in missing if word not in self.older])
-            for words in split:
-                yield b"".join(map(self.words.__getitem__, words))
+        """The ids of each text; texts are taken together until they hold ``TEXT_AT_ONCE`` bytes."""
+        group = np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False), dtype=np.int64) // TEXT_AT_ONCE
+        cuts = [0, *(np.flatnonzero(np.diff(group)) + 1).tolist(), len(texts)]
+        for begin, end in pairwise(cuts):
+            part = texts[begin:end]
+            yield from self._ids(part.to_pylist()) if self.words is None else self._encode_words(part)
+
+    def _encode_words(self, texts: pa.Array) -> Iterator[bytes]:
+        """Look up each different word once, then lay out the ids of all words in order."""
+        if self.model is not None:
+            # The tokenizer makes all letters small itself; done here, words in both cases are learnt once.
+            texts = pc.if_else(pc.string_is_ascii(texts), pc.ascii_lower(texts), texts)
+        split = pc.ascii_split_whitespace(texts)
+        words = split.flatten().dictionary_encode()
+        known = self._look_up(words.dictionary.to_numpy(zero_copy_only=False).tolist())
+        sizes = np.fromiter(map(len, known), np.int64, len(known)) // 4
+        ids, starts = np.frombuffer(b"".join(known), "<u4"), np.cumsum(sizes) - sizes
+        word = words.indices.to_numpy()
+        length = sizes[word]
+        ends = np.concatenate(([0], np.cumsum(length)))
+        laid = ids[np.repeat(starts[word] - ends[:-1], length) + np.arange(ends[-1])].tobytes()
+        for begin, end in pairwise((4 * ends[split.offsets.to_numpy()]).tolist()):
+            yield laid[begin:end]
+
+    def _look_up(self, words: list[str]) -> list[bytes]:
+        """Ids of different words. Points behind plain words are looked up apart, so that such words are learnt once."""
+        if len(self.words) > REMEMBERED_WORDS:
+            self.older = dict(self.words)
+            self.words.clear()
+        ends = {}
+        if self.model is not None:
+            words = list(words)
+            for at, word in enumerate(words):
+                if word[-1:] in self.points and _is_plain(word[:-1]):
+                    words[at], ends[at] = word[:-1], self.points[word[-1]]
+        known = list(map(self.words.get, words))
+        missing = [at for at, ids in enumerate(known) if ids is None]
+        self.words.update((words[at], self.older[words[at]]) for at in missing if words[at] in self.older)
+        self._learn(list({words[at] for at in missing if words[at] not in self.words}))
+        for at in missing:
+            known[at] = self.words[words[at]]
+        for at, end in ends.items():
+            known[at] += end
+        return known
 
 
 def write_token_shards(spark: SparkSession, docs: DataFrame, folder: str, tokenizer_file: str, end_id: int,
@@ -242,8 +279,8 @@ def read_token_shards(manifest: DataFrame, id_col: str = "doc_id") -> DataFrame:
             for row in batch.to_pylist():
                 with open_seekable(row["uri"]) as file:
                     shard, start = ShardReader(file), row["tokens_before"]
-                    for at in range(0, len(shard.documents), ENCODE_AT_ONCE):
-                        names = shard.documents[at:at + ENCODE_AT_ONCE]
+                    for at in range(0, len(shard.documents), DOCUMENTS_AT_ONCE):
+                        names = shard.documents[at:at + DOCUMENTS_AT_ONCE]
                         ids = [shard.read(at + i) for i in range(len(names))]
                         ends = start + np.cumsum([0, *[len(x) // 4 for x in ids]])
                         yield pa.RecordBatch.from_arrays(
