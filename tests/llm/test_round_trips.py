@@ -4,14 +4,17 @@ import base64
 import hashlib
 import io
 import os
+import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import zstandard
 from tokenizers import Tokenizer
 
-from barsmith.llm.token_shards import ShardReader, ShardWriter, read_token_shards, write_token_shards
+from barsmith.llm import token_shards
+from barsmith.llm.token_shards import ShardReader, SharedTokenizer, ShardWriter, read_token_shards, write_token_shards
 from barsmith.llm.warc import encode_record, read_archives, read_records, write_archives
 
 
@@ -39,6 +42,18 @@ def test_shard_frames_are_read_alone_and_checked():
         reader.read(0)
 
 
+def test_words_looked_up_once_keep_the_tokenizers_ids(monkeypatch):
+    """Small blocks and a short memory, so that words are forgotten, met again and cut off at block borders."""
+    monkeypatch.setattr(token_shards, "TEXT_AT_ONCE", 500)
+    monkeypatch.setattr(token_shards, "REMEMBERED_WORDS", 100)
+    path, rng = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), random.Random(6)
+    texts = ["".join(rng.choices("aAbBéÉ.,'! \n\t\v\fJ\u030cΣσ12İß\x01", k=rng.randint(0, 40))) for _ in range(2000)]
+    with open(path, encoding="utf-8") as file:
+        got = SharedTokenizer(file.read()).encode(pa.array(texts))
+    expected = Tokenizer.from_file(path).encode_batch(texts, add_special_tokens=False)
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in got] == [x.ids for x in expected]
+
+
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
 def test_token_shards(spark, documents, folder, name):
     path = os.path.join(os.environ["TOKENIZER_DIR"], name)
