@@ -25,9 +25,15 @@ from barsmith.llm.components import connected_components
 from barsmith.llm.storage import write_step
 
 WORDS = 5
+# Shingles in more texts than this, and than one text of so many, are frequent.
 FREQUENT = 1000
-BLOCK_SETS = 1024
-FILTER_BITS = 26
+FREQUENT_SHARE = 256
+# Neighbourhoods with more sets or more shingles are compared block by block, and every block meets all others.
+BLOCK_SETS = 1 << 14
+BLOCK_SHINGLES = 1 << 21
+# Filters have 2^26 to 2^29 bits (8 to 64 MB), as their values need.
+FILTER_BITS = range(26, 30)
+BITS_A_VALUE = 8
 WORDS_AT_ONCE = 1 << 16
 
 _LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
@@ -92,25 +98,27 @@ def _lists(parts: list[np.ndarray]) -> pa.ListArray:
 
 
 def _bitmap(spark: SparkSession, values: DataFrame, column: str) -> np.ndarray:
-    """A filter of fixed size, 2^26 bits in 8 MB, that passes every value of the column and few others."""
-    bit = F.col(column).bitwiseAND((1 << FILTER_BITS) - 1)
+    """A filter that passes every value of the column and few others. It grows with the number of values."""
+    size = min(max((BITS_A_VALUE * values.count()).bit_length(), FILTER_BITS[0]), FILTER_BITS[-1])
+    bit = F.col(column).bitwiseAND((1 << size) - 1)
     words = (values.select(F.shiftright(bit, 5).alias("at"), F.expr(f"shiftleft(1L, cast({column} & 31 as int))").alias("bit"))
              .groupBy("at").agg(F.bit_or("bit").alias("bits")).toArrow())
-    out = np.zeros(1 << (FILTER_BITS - 5), np.uint32)
+    out = np.zeros(1 << (size - 5), np.uint32)
     out[words["at"].to_numpy()] = words["bits"].to_numpy().astype(np.uint32)
     return out
 
 
 def _passes(bitmap: np.ndarray, values: np.ndarray) -> np.ndarray:
-    bit = (values & np.uint64((1 << FILTER_BITS) - 1)).astype(np.uint32)
+    bit = (values & np.uint64(32 * len(bitmap) - 1)).astype(np.uint32)
     return (bitmap[bit >> 5] >> (bit & np.uint32(31)) & 1).astype(bool)
 
 
 def similar_links(sets: list[np.ndarray]) -> list[tuple[int, int]]:
     """Links between positions that join exactly the sets connected by similarities of at least 0.8.
 
-    Sets outside the largest group so far are compared with all others, until none is
-    left that has not been; sets within one group need no further comparison.
+    Sets outside the largest group so far look for similar ones until none is left that has not;
+    sets within one group need no further comparison. A similar set holds one of the rarest fifth of a set's
+    shingles, so that only holders of those are compared in full.
     """
     n = len(sets)
     sizes = np.array([len(s) for s in sets])
@@ -123,6 +131,12 @@ def similar_links(sets: list[np.ndarray]) -> list[tuple[int, int]]:
     label, done, links = np.arange(n), matched * 10 < 8 * sizes, []
     # A set that shares most of its tokens is likely to be the one that the others were copied from.
     central = np.argsort(sizes - np.bincount(owners, weights=counts[token] - 1, minlength=n) / n, kind="stable")
+    token = token[np.lexsort((counts[token], owners))]
+    own = np.zeros(len(counts), bool)
+
+    def ranges(first: np.ndarray, length: np.ndarray) -> np.ndarray:
+        return np.repeat(first - np.concatenate(([0], np.cumsum(length)[:-1])), length) + np.arange(length.sum())
+
     while True:
         largest = np.bincount(label, minlength=n).argmax()
         waiting = central[~done[central] & (label[central] != largest)]
@@ -130,16 +144,34 @@ def similar_links(sets: list[np.ndarray]) -> list[tuple[int, int]]:
             return links
         for x in waiting[:16]:
             done[x] = True
-            own = token[bounds[x]:bounds[x + 1]]
-            length = counts[own]
-            spread = np.repeat(starts[own] - np.concatenate(([0], np.cumsum(length)[:-1])), length) + np.arange(length.sum())
-            both = np.bincount(holders[spread], minlength=n)
-            for y in np.flatnonzero((180 * both >= 80 * (sizes[x] + sizes)) & (label != label[x])):
+            held = token[bounds[x]:bounds[x + 1]]
+            rare = held[:sizes[x] + 1 - -(-8 * sizes[x] // 10)]
+            near = np.unique(holders[ranges(starts[rare], counts[rare])])
+            near = near[(label[near] != label[x]) & (10 * np.minimum(sizes[near], sizes[x]) >= 8 * np.maximum(sizes[near], sizes[x]))]
+            if not len(near):
+                continue
+            own[held] = True
+            both = np.add.reduceat(own[token[ranges(bounds[near], sizes[near])]], np.cumsum(sizes[near]) - sizes[near], dtype=np.int64)
+            own[held] = False
+            for y in near[180 * both >= 80 * (sizes[x] + sizes[near])]:
                 if label[y] != label[x]:
                     links.append((int(x), int(y)))
                     label[label == label[y]] = label[x]
 
 
+def block_places(nodes: DataFrame) -> DataFrame:
+    """The pairs of blocks in which each ``node`` of a neighbourhood ``root`` is compared; one for all but very large ones.
+
+    ``n`` is the number of a node's shingles. A set is sent once for every block of its neighbourhood.
+    """
+    blocks = nodes.groupBy("root").agg(
+        F.ceil(F.greatest(F.count("*") / BLOCK_SETS, F.sum("n") / BLOCK_SHINGLES)).cast("int").alias("blocks"))
+    placed = nodes.join(blocks, "root").withColumn("own", F.pmod(F.hash("node"), "blocks"))
+    other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+    return (placed.select("node", "root", "own", other.alias("other"))
+            .select("node", "root", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high")))
+
+
 def near_duplicate_classes(spark: SparkSession, docs: DataFrame, folder: str, id_col: str = "doc_id",
                            text_col: str = "text") -> DataFrame:
     """Per input row its id, n_shingles and component_id, the smallest id reachable through similar texts.
@@ -193,9 +225,11 @@ def near_duplicate_classes(spark: SparkSession, docs: DataFrame, folder: str, id
     matched = (held.join(shared, "token").groupBy("key", "need")
                .agg(F.sort_array(F.collect_set(F.struct("texts", "token"))).alias("tokens"))
                .where(F.size("tokens") >= F.col("need")))
+    # In proportion to the texts, so that the number of pairs is as well.
+    often = max(FREQUENT, measured.count() // FREQUENT_SHARE)
     spare = F.size("tokens") - F.col("need")
-    single = F.filter(F.slice("tokens", 1, spare + 1), lambda t: (t["texts"] <= FREQUENT) | (F.col("need") == 1))
-    frequent = F.filter(F.slice("tokens", 1, spare + 2), lambda t: t["texts"] > FREQUENT)
+    single = F.filter(F.slice("tokens", 1, spare + 1), lambda t: (t["texts"] <= often) | (F.col("need") == 1))
+    frequent = F.filter(F.slice("tokens", 1, spare + 2), lambda t: t["texts"] > often)
     pairs = F.flatten(F.transform("frequent", lambda a, i: F.transform(
         F.slice("frequent", i + 2, F.size("frequent")), lambda b: F.xxhash64(a["token"], b["token"]))))
     index = keep(matched.select("key", F.transform(single, lambda t: t["token"]).alias("single"), frequent.alias("frequent"))
@@ -223,11 +257,8 @@ def near_duplicate_classes(spark: SparkSession, docs: DataFrame, folder: str, id
         a, b = np.array(links, np.int64).reshape(-1, 2).T
         return pa.table([pa.array(keys[a]), pa.array(keys[b])], ["a", "b"])
 
-    blocks = areas.groupBy("root").agg(F.ceil(F.count("*") / BLOCK_SETS).cast("int").alias("blocks"))
-    placed = areas.join(blocks, "root").withColumn("own", F.pmod(F.hash("node"), "blocks"))
-    other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    placed = (placed.select("node", "root", "own", other.alias("other"))
-              .select("node", "root", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high")))
+    sizes = measured.groupBy(F.col("key").alias("node")).agg(F.first("n").alias("n"))
+    placed = block_places(areas.join(sizes, "node"))
     sets = texts.select("key", "text").mapInArrow(whole_sets, "node long, tokens array<long>")
     links = keep(sets.join(placed, "node").groupBy("root", "low", "high").applyInArrow(compare, "a long, b long"), "links")
     is_near.destroy()

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from barsmith.llm import near_duplicates, vector_search
 from barsmith.llm.components import connected_components
-from barsmith.llm.near_duplicates import near_duplicate_classes, one_of_each_class, shingle_hashes, similar_links
+from barsmith.llm.near_duplicates import block_places, near_duplicate_classes, one_of_each_class, shingle_hashes, similar_links
 from barsmith.llm.vector_search import top_k
 
 
@@ -113,6 +113,19 @@ def test_links_join_chains_of_similar_sets():
     assert len(set(label)) == 2
 
 
+def test_sets_of_a_large_neighbourhood_are_sent_once_while_they_fit(spark):
+    nodes = spark.range(5000).select(F.col("id").alias("node"), F.lit(0).cast("long").alias("root"), F.lit(100).cast("long").alias("n"))
+    assert block_places(nodes).count() == 5000
+    assert block_places(nodes.withColumn("n", F.lit(1000).cast("long"))).count() == 3 * 5000
+
+
+def test_filters_grow_with_their_values(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "FILTER_BITS", range(10, 20))
+    values = spark.range(5000).select(F.xxhash64("id").alias("token"))
+    others = np.random.default_rng(9).integers(0, 2 ** 63, 100_000, np.uint64)
+    assert near_duplicates._passes(near_duplicates._bitmap(spark, values, "token"), others).mean() < 0.15
+
+
 def test_components(spark, folder):
     rng = random.Random(8)
     chain = [(i, i + 1) for i in range(0, 60)] + [(100, 100)] + [(200, 200 + i) for i in range(1, 30)]
