@@ -1,8 +1,10 @@
 """Compaction of the bar store, finished and interrupted."""
 
 import datetime as dt
+import time
 
 import pytest
+from pyspark.sql import functions as F
 
 from barsmith.operators import store as S
 
@@ -78,3 +80,25 @@ def test_an_interrupted_run_changes_no_bar(spark, tmp_path, store, monkeypatch):
 def test_store_without_files(spark, tmp_path):
     S.compact(spark, f"{tmp_path}/none", f"{tmp_path}/1")
     assert S.live_files(spark, f"{tmp_path}/none").count() == 0
+
+
+def test_many_replaced_files_are_passed_over_quickly(spark, store):
+    names = [f"symbol=S{i}/month=2024-01/part-0.parquet" for i in range(5000)]
+    spark.createDataFrame([(name,) for name in names], "file string").coalesce(1).write.parquet(S.retired_list(store))
+    assert S.stored_bars(spark, store).count() == 6
+    start = time.perf_counter()
+    S.read_versions(spark, store)
+    took = time.perf_counter() - start
+    start = time.perf_counter()
+    F.col("file").isin(names)
+    assert took < time.perf_counter() - start
+
+
+def test_symbols_with_quotes_are_compacted(spark, tmp_path):
+    path = f"{tmp_path}/store"
+    for version in (1, 2):
+        S.upsert(path, bars(spark, version).withColumn("symbol", F.lit("O'X\\")))
+    held, _ = state(spark, path)
+    S.compact(spark, path, f"{tmp_path}/1")
+    after, files = state(spark, path)
+    assert after == held and set(files.values()) == {1}
