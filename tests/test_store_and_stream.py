@@ -321,3 +321,11 @@ def test_restarted_ingest_writes_each_partition_once(spark):
     assert store.count() == 160
     # One topic at most lies in both halves of the log.
     assert 16 <= len(store.inputFiles()) <= 17
+
+
+def test_only_rejected_messages_keep_their_text(spark):
+    t0 = dt.datetime(2026, 3, 1, tzinfo=dt.timezone.utc)
+    messages = spark.createDataFrame([_msg(SAMPLE, 0, t0), _msg(dict(SAMPLE, close="abc"), 1, t0)], MESSAGE_SCHEMA)
+    kept = M.to_keep(M.prepare(messages, spark.createDataFrame([("IBM",)], "symbol string")))
+    assert not {"value", "key", "close_text"} & set(kept.columns)
+    assert [(r["reason"], r["value_text"] is None) for r in kept.orderBy("offset").collect()] == [(None, True), ("bad_number", False)]
