@@ -1,6 +1,7 @@
 """Whole-market views against plain pandas computations."""
 
 import datetime as dt
+import threading
 import uuid
 
 import numpy as np
@@ -130,3 +131,17 @@ def test_symbol_tables_show_newly_ingested_bars(spark, tmp_path):
     assert shown() == {"A": ("stock_a", 2, 7.0), "E.L": ("stock_e.l", 0, None), "O'K": ("stock_o'k", 1, 2.0)}
     assert sorted(r.close for r in spark.table(f"{space}.stock_a").collect()) == [6.0, 7.0]
     assert [r.close for r in spark.table(f"{space}.{catalog_identifier("stock_o'k")}").collect()] == [2.0]
+
+
+def test_symbol_tables_are_created_several_at_a_time(spark, tmp_path, monkeypatch):
+    both, run = threading.Barrier(2, timeout=30), type(spark).sql
+
+    def sql(session, statement, *args, **kwargs):
+        if statement.startswith("CREATE VIEW"):
+            both.wait()
+        return run(session, statement, *args, **kwargs)
+
+    monkeypatch.setattr(type(spark), "sql", sql)
+    space = f"t_{uuid.uuid4().hex}"
+    SC.create_symbol_tables(spark, space, f"{tmp_path}/store", spark.createDataFrame([("A",), ("B",)], "symbol string"))
+    assert SC.list_symbol_tables(spark, space).count() == 2
