@@ -8,8 +8,9 @@ when that prefix is extended by a tenth of the set. The join narrows down in ste
 2. drop texts with fewer than ``need`` such shingles;
 3. order each text's remaining shingles from rare to frequent and index its shortest sufficient prefix:
    rare shingles alone, frequent ones in pairs;
-4. texts that share an index entry, directly or through others, form a neighbourhood; compare whole
-   sets within neighbourhoods, in blocks of bounded size.
+4. texts that share an index entry, directly or through others, form a neighbourhood;
+5. take neighbourhoods apart that passages of many texts hold together, by the rarest fifth of their whole sets;
+6. compare whole sets within neighbourhoods, in blocks of bounded size.
 """
 
 from __future__ import annotations
@@ -159,14 +160,69 @@ def similar_links(sets: list[np.ndarray]) -> list[tuple[int, int]]:
                     label[label == label[y]] = label[x]
 
 
+def _different_sets(batches: Iterator[pa.RecordBatch], chosen) -> Iterator[tuple[int, np.ndarray]]:
+    """Key and shingles of each different text (``key``, ``text``) whose key passes the broadcast filter ``chosen``."""
+    seen: set[int] = set()
+    for batch in batches:
+        keys = batch.column(0).to_numpy()
+        for row in np.flatnonzero(_passes(chosen.value, keys.view(np.uint64))).tolist():
+            if (key := int(keys[row])) not in seen:
+                seen.add(key)
+                yield key, shingle_hashes(batch.column(1)[row].as_py())
+
+
+def _neighbours(index: DataFrame) -> DataFrame:
+    """Links ``a``, ``b`` that join all keys with a common index entry."""
+    leads = index.groupBy("entry").agg(F.min("key").alias("lead"), F.max("key").alias("last")).where("lead <> last")
+    return index.join(leads.select("entry", "lead"), "entry").select(F.col("key").alias("a"), F.col("lead").alias("b"))
+
+
+def _blocks(nodes: DataFrame) -> DataFrame:
+    """``root`` and the number of ``blocks`` of each neighbourhood."""
+    return nodes.groupBy("root").agg(
+        F.ceil(F.greatest(F.count("*") / BLOCK_SETS, F.sum("n") / BLOCK_SHINGLES)).cast("int").alias("blocks"))
+
+
+def closer_neighbourhoods(spark: SparkSession, texts: DataFrame, crowded: DataFrame, folder: str) -> DataFrame:
+    """``node`` and ``root`` of the smaller neighbourhoods into which the texts of ``crowded`` (``node``) fall.
+
+    Similar sets share four fifths of either. Sets of which other texts hold less are left out, as are most
+    that only have a common passage. Ordered from rare to frequent, the others' shared shingles up to the last
+    four fifths of the set are their index, so a passage of many texts links only texts that consist of it.
+    """
+    is_crowded = spark.sparkContext.broadcast(_bitmap(spark, crowded, "node"))
+
+    def shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for key, hashes in _different_sets(batches, is_crowded):
+            yield pa.RecordBatch.from_arrays([pa.array(np.full(len(hashes), key)), pa.array(hashes.view(np.int64))], ["key", "token"])
+
+    held = texts.select("key", "text").mapInArrow(shingles, "key long, token long").groupBy("token").agg(
+        F.count("*").alias("texts"), F.min("key").alias("least"), F.max("key").alias("last"))
+    shared = write_step(spark, held.where("least <> last").select("token", "texts"), f"{folder}/shared-shingles")
+    is_shared = spark.sparkContext.broadcast(_bitmap(spark, shared, "token"))
+
+    def matched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for key, hashes in _different_sets(batches, is_crowded):
+            need, passing = -(-8 * len(hashes) // 10), hashes[_passes(is_shared.value, hashes)]
+            if len(passing) >= need:
+                yield pa.RecordBatch.from_arrays([pa.array([key]), pa.array([need]), _lists([passing])], ["key", "need", "tokens"])
+
+    rows = texts.select("key", "text").mapInArrow(matched, "key long, need long, tokens array<long>")
+    ordered = (rows.select("key", "need", F.explode("tokens").alias("token")).join(shared, "token").groupBy("key", "need")
+               .agg(F.sort_array(F.collect_set(F.struct("texts", "token"))).alias("tokens")).where("size(tokens) >= need"))
+    entries = F.expr("slice(tokens, 1, cast(size(tokens) - need + 1 as int)).token")
+    index = write_step(spark, ordered.select("key", F.explode(entries).alias("entry")), f"{folder}/index")
+    is_crowded.destroy()
+    is_shared.destroy()
+    return connected_components(spark, _neighbours(index), f"{folder}/areas")
+
+
 def block_places(nodes: DataFrame) -> DataFrame:
     """The pairs of blocks in which each ``node`` of a neighbourhood ``root`` is compared; one for all but very large ones.
 
     ``n`` is the number of a node's shingles. A set is sent once for every block of its neighbourhood.
     """
-    blocks = nodes.groupBy("root").agg(
-        F.ceil(F.greatest(F.count("*") / BLOCK_SETS, F.sum("n") / BLOCK_SHINGLES)).cast("int").alias("blocks"))
-    placed = nodes.join(blocks, "root").withColumn("own", F.pmod(F.hash("node"), "blocks"))
+    placed = nodes.join(_blocks(nodes), "root").withColumn("own", F.pmod(F.hash("node"), "blocks"))
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
     return (placed.select("node", "root", "own", other.alias("other"))
             .select("node", "root", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high")))
@@ -234,20 +290,18 @@ def near_duplicate_classes(spark: SparkSession, docs: DataFrame, folder: str, id
         F.slice("frequent", i + 2, F.size("frequent")), lambda b: F.xxhash64(a["token"], b["token"]))))
     index = keep(matched.select("key", F.transform(single, lambda t: t["token"]).alias("single"), frequent.alias("frequent"))
                  .select("key", F.explode(F.concat("single", pairs)).alias("entry")), "index")
-    leads = index.groupBy("entry").agg(F.min("key").alias("lead"), F.max("key").alias("last")).where("lead <> last")
-    near = index.join(leads.select("entry", "lead"), "entry").select(F.col("key").alias("a"), F.col("lead").alias("b"))
-    areas = keep(connected_components(spark, near, f"{folder}/areas"), "neighbourhoods")
-    is_near = spark.sparkContext.broadcast(_bitmap(spark, areas, "node"))
+    areas = keep(connected_components(spark, _neighbours(index), f"{folder}/areas"), "neighbourhoods")
+    sizes = measured.groupBy(F.col("key").alias("node")).agg(F.first("n").alias("n"))
+    nodes = keep(areas.join(sizes, "node"), "nodes")
+    crowded = keep(nodes.join(_blocks(nodes).where("blocks > 1"), "root", "left_semi").select("node", "n"), "crowded")
+    if not crowded.isEmpty():
+        closer = closer_neighbourhoods(spark, texts, crowded, f"{folder}/closer").join(crowded, "node")
+        nodes = keep(nodes.join(crowded, "node", "left_anti").unionByName(closer), "closer-nodes")
+    is_near = spark.sparkContext.broadcast(_bitmap(spark, nodes, "node"))
 
     def whole_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen: set[int] = set()
-        for batch in batches:
-            keys = batch.column(0).to_numpy()
-            for row in np.flatnonzero(_passes(is_near.value, keys.view(np.uint64))).tolist():
-                if (key := int(keys[row])) not in seen:
-                    seen.add(key)
-                    tokens = _lists([shingle_hashes(batch.column(1)[row].as_py())])
-                    yield pa.RecordBatch.from_arrays([pa.array([key], pa.int64()), tokens], ["node", "tokens"])
+        for key, hashes in _different_sets(batches, is_near):
+            yield pa.RecordBatch.from_arrays([pa.array([key], pa.int64()), _lists([hashes])], ["node", "tokens"])
 
     def compare(block: pa.Table) -> pa.Table:
         keys, first = np.unique(block["node"].to_numpy(), return_index=True)
@@ -257,8 +311,7 @@ def near_duplicate_classes(spark: SparkSession, docs: DataFrame, folder: str, id
         a, b = np.array(links, np.int64).reshape(-1, 2).T
         return pa.table([pa.array(keys[a]), pa.array(keys[b])], ["a", "b"])
 
-    sizes = measured.groupBy(F.col("key").alias("node")).agg(F.first("n").alias("n"))
-    placed = block_places(areas.join(sizes, "node"))
+    placed = block_places(nodes)
     sets = texts.select("key", "text").mapInArrow(whole_sets, "node long, tokens array<long>")
     links = keep(sets.join(placed, "node").groupBy("root", "low", "high").applyInArrow(compare, "a long, b long"), "links")
     is_near.destroy()

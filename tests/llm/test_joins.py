@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from barsmith.llm import near_duplicates, vector_search
 from barsmith.llm.components import connected_components
-from barsmith.llm.near_duplicates import block_places, near_duplicate_classes, one_of_each_class, shingle_hashes, similar_links
+from barsmith.llm.near_duplicates import block_places, closer_neighbourhoods, near_duplicate_classes, one_of_each_class, shingle_hashes, similar_links
 from barsmith.llm.vector_search import top_k
 
 
@@ -119,6 +119,17 @@ def test_sets_of_a_large_neighbourhood_are_sent_once_while_they_fit(spark):
     assert block_places(nodes.withColumn("n", F.lit(1000).cast("long"))).count() == 3 * 5000
 
 
+def test_a_common_passage_holds_no_neighbourhood_together(spark, folder):
+    """Invented texts that end with one passage; every tenth has a near copy."""
+    def text(i, last):
+        return " ".join([*(f"w{i}x{j}" for j in range(30)), last, *(f"common{j}" for j in range(12))])
+
+    rows = [(i, text(i, "a")) for i in range(100)] + [(1000 + i, text(i, "b")) for i in range(0, 100, 10)]
+    texts = spark.createDataFrame(rows, "key long, text string")
+    found = closer_neighbourhoods(spark, texts, texts.select(F.col("key").alias("node")), folder).collect()
+    assert sorted((r.root, r.node) for r in found) == sorted((i, i + more) for i in range(0, 100, 10) for more in (0, 1000))
+
+
 def test_filters_grow_with_their_values(spark, monkeypatch):
     monkeypatch.setattr(near_duplicates, "FILTER_BITS", range(10, 20))
     values = spark.range(5000).select(F.xxhash64("id").alias("token"))
