@@ -77,6 +77,16 @@ def test_an_interrupted_run_changes_no_bar(spark, tmp_path, store, monkeypatch):
     assert state(spark, store)[0] == held and set(state(spark, store)[1].values()) == {1}
 
 
+def test_files_of_a_store_by_month_do_not_grow_with_the_symbols(spark, tmp_path):
+    path = f"{tmp_path}/store"
+    for version in (1, 3, 2):
+        many = bars(spark, version).coalesce(1).withColumn("symbol", F.explode(F.transform(F.sequence(F.lit(1), F.lit(30)), lambda i: F.concat("symbol", i.cast("string")))))
+        S.upsert(path, many, by_month=True)
+    assert len(spark.read.parquet(path).inputFiles()) == 3 * 2
+    stored = S.stored_bars(spark, path)
+    assert stored.count() == 60 * 2 * 3 and {r.close for r in stored.select("close").distinct().collect()} == {3.0}
+
+
 def test_store_without_files(spark, tmp_path):
     S.compact(spark, f"{tmp_path}/none", f"{tmp_path}/1")
     assert S.live_files(spark, f"{tmp_path}/none").count() == 0
