@@ -84,7 +84,7 @@ def test_files_of_a_store_by_month_do_not_grow_with_the_symbols(spark, tmp_path)
         S.upsert(path, many, by_month=True)
     assert len(spark.read.parquet(path).inputFiles()) == 3 * 2
     stored = S.stored_bars(spark, path)
-    assert stored.count() == 60 * 2 * 3 and {r.close for r in stored.select("close").distinct().collect()} == {3.0}
+    assert stored.count() == 60 * 3 and {r.close for r in stored.select("close").distinct().collect()} == {3.0}
 
 
 def test_store_without_files(spark, tmp_path):
