@@ -24,7 +24,8 @@ from pyspark.sql.types import StringType, StructField, StructType
 from barsmith.llm.schemas import with_id
 
 SPACE = "▁"
-REMEMBERED_WORDS = 500_000
+REMEMBERED_WORDS = 300_000
+REMEMBERED_PIECES = 1 << 16
 REMEMBERED_PAIRS = 1 << 18
 TEXTS_AT_ONCE = 64
 
@@ -61,20 +62,23 @@ class PieceTokenizer:
         automaton.make_automaton()
         return automaton
 
-    @cached_property
-    def touching(self) -> set[tuple[str, str]]:
-        """Characters that stand side by side in some piece; between all others a text can be cut."""
-        return {pair for piece in self.pieces for pair in zip(piece, piece[1:])}
-
     @cached_property
     def words_apart(self) -> re.Pattern:
-        """Words with the spaces before them, or whole texts if some piece goes on after a word's end."""
-        goes_on = any(right == SPACE != left for left, right in self.touching)
-        return re.compile(r"(?s).+" if goes_on else f"{SPACE}*[^{SPACE}]+|{SPACE}+")
+        """Stretches of a text that no piece reaches out of, each with the spaces before it.
 
-    @cached_property
-    def words(self) -> dict[str, bytes]:
-        return {}
+        These are runs of characters that pieces connect, such as those of one script, and single other characters.
+        If some piece has a space after another character, a text stays whole.
+        """
+        groups = {}
+        for left, right in {pair for piece in self.pieces for pair in zip(piece, piece[1:])}:
+            if right == SPACE != left:
+                return re.compile(r"(?s).+")
+            if left != SPACE:
+                group = groups.get(left, {left}) | groups.get(right, {right})
+                groups.update(dict.fromkeys(group, group))
+        runs = sorted({"".join(sorted(group)) for group in groups.values()}, key=len, reverse=True)
+        one = "|".join([*[f"[{re.escape(run)}]+" for run in runs], f"[^{SPACE}]"])
+        return re.compile(f"(?s){SPACE}*+(?:{one})|{SPACE}+")
 
     def _best(self, parts: list[str]) -> tuple[float, int] | None:
         """The next merge, as its negated score and place: the best score first, then the leftmost pair."""
@@ -153,32 +157,29 @@ class PieceTokenizer:
             end -= len(last[end])
         return found[::-1]
 
-    def _ids(self, piece: str) -> list[int]:
+    def _piece_ids(self, piece: str) -> bytes:
         if piece in self.pieces:
-            return [self.pieces[piece][1]]
-        # A character outside the vocabulary: its bytes, where the model has them.
-        return [self.library.piece_to_id(f"<0x{byte:02X}>") for byte in piece.encode()]
-
-    def _learn(self, word: str) -> bytes:
-        """Ids of a new word, put together from those of its parts between which no piece reaches."""
-        cuts = [at for at, pair in enumerate(zip(word, word[1:]), 1) if pair not in self.touching]
-        found = []
-        for begin, end in zip([0, *cuts], [*cuts, len(word)]):
-            part = word[begin:end]
-            if part not in self.words:
-                self.words[part] = array("i", [i for piece in self.split(part) for i in self._ids(piece)]).tobytes()
-            found.append(self.words[part])
-        return b"".join(found)
+            found = [self.pieces[piece][1]]
+        else:
+            # A character outside the vocabulary: its bytes, where the model has them.
+            found = [self.library.piece_to_id(f"<0x{byte:02X}>") for byte in piece.encode()]
+        return array("i", found).tobytes()
+
+    @cached_property
+    def piece_ids(self):
+        return lru_cache(REMEMBERED_PIECES)(self._piece_ids)
+
+    def _word_ids(self, word: str) -> bytes:
+        return b"".join(map(self.piece_ids, self.split(word)))
+
+    @cached_property
+    def word_ids(self):
+        """Ids of one word. Those of the words that were used last are remembered."""
+        return lru_cache(REMEMBERED_WORDS)(self._word_ids)
 
     def encode(self, text: str) -> bytes:
-        """Ids as 32-bit integers. Every different word is encoded once while it is remembered."""
-        words = self.words
-        if len(words) > REMEMBERED_WORDS:
-            words.clear()
-        split = self.words_apart.findall(self.library.normalize(text))
-        for word in set(split).difference(words):
-            words[word] = self._learn(word)
-        return b"".join(map(words.__getitem__, split))
+        """Ids as 32-bit integers."""
+        return b"".join(map(self.word_ids, self.words_apart.findall(self.library.normalize(text))))
 
 
 def load_tokenizer(spark: SparkSession, model_file: str):
@@ -218,7 +219,9 @@ def decode_pieces(rows: DataFrame, tokenizer, ids_col: str = "ids", text_col: st
         for batch in batches:
             for at in range(0, len(batch), TEXTS_AT_ONCE):
                 part = batch.slice(at, TEXTS_AT_ONCE)
-                texts = [tokenizer.value.library.decode(ids or []) for ids in part.column(len(others)).to_pylist()]
+                ids = part.column(len(others))
+                ends = np.cumsum(ids.value_lengths().fill_null(0))
+                texts = [tokenizer.value.library.decode(own.tolist()) for own in np.split(ids.flatten().to_numpy(), ends[:-1])]
                 yield pa.RecordBatch.from_arrays([*part.columns[:-1], pa.array(texts, pa.string())], [*others, text_col])
 
     schema = StructType([*[rows.schema[c] for c in others], StructField(text_col, StringType())])

@@ -38,6 +38,16 @@ def test_ids_equal_the_librarys(library, monkeypatch, remembered):
         assert own_ids(tokenizer, text) == library.encode(text)
 
 
+def test_common_words_stay_remembered(monkeypatch):
+    monkeypatch.setattr(piece_tokens, "REMEMBERED_WORDS", 10)
+    tokenizer = PieceTokenizer(open(MODEL, "rb").read())
+    taken_apart, split = [], tokenizer.split
+    monkeypatch.setattr(tokenizer, "split", lambda word: taken_apart.append(word) or split(word))
+    for other in "abcdefghijklmnopqrstuvwxyz":
+        tokenizer.encode(f"common {other}{other}, common.\ncommon")
+    assert taken_apart.count("▁common") == 1
+
+
 def test_long_runs(library):
     tokenizer = PieceTokenizer(open(MODEL, "rb").read())
     for text in ("a" * 100_000, " " * 50_001 + "b", "<s></s><unk><0x0A>", "12,345.67 ▁▁x"):
